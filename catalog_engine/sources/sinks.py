@@ -44,8 +44,8 @@ def append_rows(df: DataFrame, target: str, schema=None, key: list[str] | None =
     """Append rows to a Parquet table by column name.
 
     ``schema`` is the target's schema (read from the target when it exists).
-    With ``key``, rows whose key is already stored are skipped, which makes a
-    repeated run of the same job append nothing twice.
+    With ``key``, rows whose key (compared NULL-safely) is already stored are
+    skipped, which makes a repeated run of the same job append nothing twice.
     """
     spark = df.sparkSession
     exists = path_exists(spark, target) and path_exists(spark, target.rstrip("/") + "/_SUCCESS")
@@ -54,7 +54,12 @@ def append_rows(df: DataFrame, target: str, schema=None, key: list[str] | None =
         schema = schema or stored.schema
     out = align_to_schema(df, schema) if schema is not None else df
     if exists and key:
-        out = out.join(stored.select(*key).distinct(), on=key, how="left_anti")
+        seen = stored.select(*[F.col(k).alias(f"_seen_{k}") for k in key]).distinct()
+        cond = None
+        for k in key:
+            c = F.col(k).eqNullSafe(F.col(f"_seen_{k}"))
+            cond = c if cond is None else cond & c
+        out = out.join(seen, cond, how="left_anti")
     out.write.mode("append").parquet(target)
 
 
