@@ -28,19 +28,19 @@ def parse_count(c, remove_commas: bool = True) -> Column:
     s = _col(c)
     if remove_commas:
         s = F.regexp_replace(s, ",", "")
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("int"))
 
 
 def parse_score(c) -> Column:
     """Double from a score text with digits and at most one dot ('8.25', '8.', '.5'); else NULL."""
     s = _col(c)
-    return F.when(s.rlike(r"^[0-9]*\.?[0-9]*$") & s.rlike("[0-9]"), s.try_cast("double"))
+    return F.when(s.rlike(r"^[0-9]*\.?[0-9]*\z") & s.rlike("[0-9]"), s.try_cast("double"))
 
 
 def parse_rank(c) -> Column:
     """Integer from a text of ASCII digits only; else NULL."""
     s = _col(c)
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("int"))
 
 
 def duration_minutes(c) -> Column:
@@ -52,11 +52,11 @@ def duration_minutes(c) -> Column:
     Anything else (``Unknown``, ``1 hr 30 min``, ``24min``, NULL) gives NULL.
     """
     s = _col(c)
-    hr_min = r"(?i)^([0-9]+) hr\. ([0-9]+) min\.$"
-    per_ep = r"(?i)^([0-9]+) min\. per ep\.$"
-    mins = r"(?is)^([0-9]+) min\.?( .*)?$"
-    hrs = r"(?i)^([0-9]+) hr\.?$"
-    secs = r"(?i)^([0-9]+) sec\.?$"
+    hr_min = r"(?i)^([0-9]+) hr\. ([0-9]+) min\.\z"
+    per_ep = r"(?i)^([0-9]+) min\. per ep\.\z"
+    mins = r"(?is)^([0-9]+) min\.?( .*)?\z"
+    hrs = r"(?i)^([0-9]+) hr\.?\z"
+    secs = r"(?i)^([0-9]+) sec\.?\z"
 
     def grp(pattern: str, idx: int = 1) -> Column:
         return F.regexp_extract(s, pattern, idx).try_cast("long")

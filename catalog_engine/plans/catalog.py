@@ -160,3 +160,148 @@ def latest_crawl_per_item(spark: SparkSession, base_dir: str) -> DataFrame:
     path = write_version(merged, root)
     return spark.read.schema(RAW_TITLE_SCHEMA).parquet(path).select(
         "item_id", "name", "score", "members", "favorites", "load_batch", "crawled_at")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the stored tables registered as views by name).
+# Independent statements of what the jobs above return, used by the tests.
+
+DURATION_MINUTES_EXPR = r"""
+CASE
+  WHEN regexp_matches(duration, '(?i)^([0-9]+) hr\. ([0-9]+) min\.$')
+    THEN CAST(TRY_CAST(regexp_extract(duration, '(?i)^([0-9]+) hr\. ([0-9]+) min\.$', 1) AS BIGINT) * 60
+              + TRY_CAST(regexp_extract(duration, '(?i)^([0-9]+) hr\. ([0-9]+) min\.$', 2) AS BIGINT) AS DOUBLE)
+  WHEN regexp_matches(duration, '(?i)^([0-9]+) min\. per ep\.$')
+    THEN CAST(TRY_CAST(regexp_extract(duration, '(?i)^([0-9]+) min\. per ep\.$', 1) AS BIGINT) AS DOUBLE)
+  WHEN regexp_matches(duration, '(?is)^([0-9]+) min\.?( .*)?$')
+    THEN CAST(TRY_CAST(regexp_extract(duration, '(?is)^([0-9]+) min\.?( .*)?$', 1) AS BIGINT) AS DOUBLE)
+  WHEN regexp_matches(duration, '(?i)^([0-9]+) hr\.?$')
+    THEN CAST(TRY_CAST(regexp_extract(duration, '(?i)^([0-9]+) hr\.?$', 1) AS BIGINT) * 60 AS DOUBLE)
+  WHEN regexp_matches(duration, '(?i)^([0-9]+) sec\.?$')
+    THEN ((TRY_CAST(regexp_extract(duration, '(?i)^([0-9]+) sec\.?$', 1) AS BIGINT) * 200 + 60) // 120) / 100.0
+END
+"""
+
+RATING_EXPR = """
+CASE WHEN rating LIKE '%-%' THEN
+  CASE WHEN lower(rating) LIKE 'g%' THEN 'G'
+       WHEN lower(rating) LIKE 'pg-13%' THEN 'PG-13'
+       WHEN lower(rating) LIKE 'r+%' THEN 'R+'
+       WHEN lower(rating) LIKE 'pg%' THEN 'PG'
+       WHEN lower(rating) LIKE 'none%' THEN 'None'
+       ELSE 'R-17+' END
+ELSE rating END
+"""
+
+BREAKS_SCORE = "coalesce(score < 0 OR score > 10, false)"
+BREAKS_RANKING = "coalesce(ranking <= 0, false)"
+BREAKS_COUNTS = "coalesce(members < 0 OR favorites < 0, false)"
+
+DROP_BLANK_NAMES_SQL = """
+SELECT item_id, name, load_batch, crawled_at FROM anime_raw
+WHERE name IS NOT NULL AND regexp_matches(name, '[^ ]')
+"""
+
+TRIM_STUDIO_SQL = "SELECT item_id, load_batch, crawled_at, trim(studio, ' ') AS studio FROM anime_raw"
+
+REPLACE_SENTINELS_SQL = """
+SELECT item_id, load_batch, crawled_at,
+       CASE WHEN premiered IS NULL OR premiered = '?' THEN 'N/A' ELSE premiered END AS premiered,
+       CASE WHEN studio IS NULL OR lower(trim(studio, ' ')) = 'none found, add some' THEN 'N/A'
+            ELSE trim(studio, ' ') END AS studio
+FROM anime_raw
+"""
+
+FILL_DEFAULT_EPISODES_SQL = "SELECT item_id, load_batch, crawled_at, coalesce(episodes, 1) AS episodes FROM anime_raw"
+
+DURATION_MINUTES_SQL = f"""
+SELECT item_id, load_batch, crawled_at, duration, {DURATION_MINUTES_EXPR} AS duration_min FROM anime_raw
+"""
+
+NORMALIZE_RATING_SQL = f"SELECT item_id, load_batch, crawled_at, {RATING_EXPR} AS rating FROM anime_raw"
+
+IMPUTED_ROWS_SQL = f"""
+WITH base AS (
+  SELECT *, coalesce(episodes, 1) AS episodes_filled, {DURATION_MINUTES_EXPR} AS duration_min
+  FROM anime_raw WHERE name IS NOT NULL AND regexp_matches(name, '[^ ]')
+), peers AS (
+  SELECT episodes_filled, sum(CAST(round(duration_min * 100) AS BIGINT)) AS sh, count(*) AS n
+  FROM base WHERE duration_min IS NOT NULL GROUP BY episodes_filled
+)
+SELECT base.* EXCLUDE (episodes, duration_min, episodes_filled), base.episodes_filled AS episodes,
+       coalesce(base.duration_min, ((2 * peers.sh + peers.n) // (2 * peers.n)) / 100.0) AS duration_min
+FROM base LEFT JOIN peers ON base.episodes_filled = peers.episodes_filled
+"""
+
+IMPUTE_DURATION_SQL = f"""
+SELECT item_id, load_batch, crawled_at, episodes, duration_min FROM ({IMPUTED_ROWS_SQL})
+"""
+
+CLEAN_CATALOG_SQL = f"""
+WITH imputed AS ({IMPUTED_ROWS_SQL}),
+kept AS (
+  SELECT * REPLACE (
+    CASE WHEN premiered IS NULL OR premiered = '?' THEN 'N/A' ELSE premiered END AS premiered,
+    CASE WHEN studio IS NULL OR lower(trim(studio, ' ')) = 'none found, add some' THEN 'N/A'
+         ELSE trim(studio, ' ') END AS studio,
+    {RATING_EXPR} AS rating)
+  FROM imputed
+  WHERE NOT {BREAKS_SCORE} AND NOT {BREAKS_RANKING} AND NOT {BREAKS_COUNTS}
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY load_batch, crawled_at, name, score, ranking,
+                                                             members, favorites) AS rn
+  FROM kept
+)
+SELECT item_id, name, score, ranking, genres, item_type, studio, premiered, synopsis, episodes, status, duration,
+       duration_min, popularity, rating, members, favorites, crawler, load_batch, crawled_at
+FROM ranked WHERE rn = 1
+"""
+
+RELEASE_YEAR_SQL = f"""
+SELECT item_id, premiered, CASE WHEN premiered = 'N/A' THEN premiered ELSE right(premiered, 4) END AS year
+FROM ({CLEAN_CATALOG_SQL})
+"""
+
+DEDUP_BY_ITEM_ID_SQL = """
+SELECT item_id, name, members, load_batch, crawled_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY load_batch, crawled_at, name, members) AS rn
+  FROM anime_raw) WHERE rn = 1
+"""
+
+VALIDATE_LOAD_BATCHES_SQL = f"""
+SELECT load_batch, count(*) AS rows,
+       count(*) FILTER (WHERE {BREAKS_SCORE} OR {BREAKS_RANKING} OR {BREAKS_COUNTS}) AS violations,
+       count(*) FILTER (WHERE {BREAKS_SCORE} OR {BREAKS_RANKING} OR {BREAKS_COUNTS}) = 0 AS accepted,
+       CASE WHEN bool_or({BREAKS_SCORE}) THEN 'score' WHEN bool_or({BREAKS_RANKING}) THEN 'ranking'
+            WHEN bool_or({BREAKS_COUNTS}) THEN 'counts' END AS first_rule
+FROM anime_raw GROUP BY load_batch
+"""
+
+LOAD_BATCH_QUALITY_SQL = f"""
+WITH d AS (SELECT load_batch, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM anime_raw) GROUP BY load_batch)
+SELECT r.load_batch, count(*) AS rows, count(DISTINCT item_id) AS distinct_items,
+       count(*) - any_value(d.distinct_rows) AS repeated_rows,
+       count(*) FILTER (WHERE name IS NULL OR NOT regexp_matches(name, '[^ ]')) AS blank_names,
+       count(*) FILTER (WHERE duration IS NOT NULL AND ({DURATION_MINUTES_EXPR}) IS NULL) AS unreadable_duration,
+       count(*) FILTER (WHERE {BREAKS_SCORE} OR {BREAKS_RANKING} OR {BREAKS_COUNTS}) AS violations
+FROM anime_raw r JOIN d ON r.load_batch = d.load_batch GROUP BY r.load_batch
+"""
+
+INSERT_NEW_TITLES_SQL = """
+WITH last AS (SELECT max(load_batch) AS b FROM anime_raw),
+arriving AS (SELECT * FROM anime_raw WHERE load_batch = (SELECT b FROM last)),
+stored AS (SELECT DISTINCT name FROM anime_raw WHERE load_batch < (SELECT b FROM last) AND name IS NOT NULL),
+fresh AS (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY crawled_at, item_id) AS rn
+  FROM arriving WHERE name IS NOT NULL AND name NOT IN (SELECT name FROM stored))
+SELECT item_id, name, load_batch, crawled_at FROM fresh WHERE rn = 1
+UNION ALL
+SELECT item_id, name, load_batch, crawled_at FROM arriving WHERE name IS NULL
+"""
+
+LATEST_CRAWL_PER_ITEM_SQL = """
+SELECT item_id, name, score, members, favorites, load_batch, crawled_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY load_batch DESC, crawled_at DESC, name DESC,
+                                                             score DESC, members DESC) AS rn
+  FROM anime_raw) WHERE rn = 1
+"""
