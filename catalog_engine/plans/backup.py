@@ -40,3 +40,37 @@ def restore_from_backup(spark: SparkSession, base_dir: str) -> DataFrame:
     restored = snapshot_restore(read_table(spark, base_dir, "catalog_backup"), diff)
     path = write_version(restored, f"{job_dir(spark, 'backup', base_dir)}/restored")
     return spark.read.schema(RAW_TITLE_SCHEMA).parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).  Sets of distinct rows per item_id are compared with
+# IS NOT DISTINCT FROM on every column.
+
+_ALL = ", ".join(RAW_TITLE_COLUMNS)
+_SAME = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in RAW_TITLE_COLUMNS)
+
+BACKUP_FULL_SNAPSHOT_SQL = f"SELECT {_ALL} FROM anime_raw"
+
+BACKUP_DIFFERENTIAL_SQL = f"""
+WITH cur AS (SELECT DISTINCT {_ALL} FROM anime_raw),
+old AS (SELECT DISTINCT {_ALL} FROM catalog_backup),
+cur_only AS (SELECT DISTINCT item_id FROM cur a WHERE NOT EXISTS (SELECT 1 FROM old b WHERE {_SAME})),
+old_only AS (SELECT DISTINCT item_id FROM old a WHERE NOT EXISTS (SELECT 1 FROM cur b WHERE {_SAME})),
+changed AS (SELECT item_id FROM cur_only UNION SELECT item_id FROM old_only),
+ops AS (
+  SELECT c.item_id,
+         CASE WHEN c.item_id NOT IN (SELECT item_id FROM old) THEN 'insert'
+              WHEN c.item_id NOT IN (SELECT item_id FROM cur) THEN 'delete' ELSE 'update' END AS op
+  FROM changed c)
+SELECT ops.op, cur.* FROM ops JOIN cur ON ops.item_id = cur.item_id WHERE ops.op <> 'delete'
+UNION ALL
+SELECT 'delete', item_id, {", ".join("NULL" for _ in RAW_TITLE_COLUMNS[1:])} FROM ops WHERE op = 'delete'
+"""
+
+RESTORE_FROM_BACKUP_SQL = f"""
+WITH diff AS ({BACKUP_DIFFERENTIAL_SQL})
+SELECT DISTINCT * FROM (
+  SELECT {_ALL} FROM catalog_backup WHERE item_id NOT IN (SELECT item_id FROM diff)
+  UNION ALL
+  SELECT {_ALL} FROM diff WHERE op <> 'delete')
+"""

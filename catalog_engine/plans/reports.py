@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalog_engine.functions.parsers import half_up_div, release_year
-from catalog_engine.plans.catalog import clean_titles
+from catalog_engine.plans.catalog import CLEAN_CATALOG_SQL, clean_titles
 from catalog_engine.plans.star import star_tables
 from catalog_engine.session import job_dir
 from catalog_engine.sources.sinks import write_version
@@ -230,3 +230,122 @@ def chart_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
         stored = spark.read.parquet(path)
         out = stored if out is None else out.unionByName(stored)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports, built on the clean-catalog SQL.
+
+_CLEAN = f"clean AS ({CLEAN_CATALOG_SQL})"
+_GENRE_LINKS = """genre_links AS (
+  SELECT item_id, trim(unnest(string_split(genres, ',')), ' ') AS genre FROM clean WHERE genres IS NOT NULL)"""
+_STUDIO_LINKS = """studio_links AS (
+  SELECT item_id, trim(unnest(string_split(studio, ',')), ' ') AS studio FROM clean WHERE studio IS NOT NULL)"""
+_YEAR = "CASE WHEN premiered = 'N/A' THEN premiered ELSE right(premiered, 4) END"
+
+
+def _share_sql(n: str = "n") -> str:
+    return f"((2 * 1000 * {n} + sum({n}) OVER ()) // (2 * sum({n}) OVER ())) / 10.0"
+
+
+COUNT_BY_GENRE_SQL = f"""
+WITH {_CLEAN}, {_GENRE_LINKS}
+SELECT genre, count(*) AS n FROM genre_links GROUP BY genre
+"""
+
+COUNT_BY_STUDIO_SQL = f"""
+WITH {_CLEAN}, {_STUDIO_LINKS}
+SELECT studio, count(*) AS n FROM studio_links GROUP BY studio
+"""
+
+STATUS_SHARES_SQL = f"""
+WITH {_CLEAN}, c AS (SELECT status, count(*) AS n FROM clean GROUP BY status)
+SELECT status, n, {_share_sql()} AS share FROM c
+"""
+
+RATING_SHARES_SQL = f"""
+WITH {_CLEAN}, c AS (SELECT rating, count(*) AS n FROM clean WHERE rating IS NOT NULL GROUP BY rating)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, rating) AS INTEGER) AS rank, rating, n, {_share_sql()} AS share
+FROM c
+"""
+
+COUNT_BY_YEAR_SQL = f"""
+WITH {_CLEAN}, c AS (
+  SELECT {_YEAR} AS year, count(*) AS n FROM clean
+  WHERE premiered IS NOT NULL AND {_YEAR} <> 'N/A' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY year) AS INTEGER) AS rank, year, n FROM c
+"""
+
+TYPE_SHARES_SQL = f"""
+WITH {_CLEAN}, c AS (SELECT item_type, count(name) AS n FROM clean WHERE item_type IS NOT NULL GROUP BY item_type)
+SELECT item_type, n, {_share_sql()} AS share FROM c
+"""
+
+
+def _word_weights_sql(counts_sql: str, label: str) -> str:
+    return f"""
+WITH counts AS ({counts_sql}),
+top AS (SELECT * FROM counts ORDER BY n DESC, {label} LIMIT 200)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, {label}) AS INTEGER) AS rank, {label}, n,
+       n / max(n) OVER () AS weight
+FROM top
+"""
+
+
+GENRE_WORD_WEIGHTS_SQL = _word_weights_sql(COUNT_BY_GENRE_SQL, "genre")
+STUDIO_WORD_WEIGHTS_SQL = _word_weights_sql(COUNT_BY_STUDIO_SQL, "studio")
+
+TOP_BY_MEMBERS_SQL = f"""
+WITH {_CLEAN}
+SELECT CAST(row_number() OVER (ORDER BY members DESC, item_id) AS INTEGER) AS rank, item_id, name, members
+FROM clean WHERE members IS NOT NULL ORDER BY members DESC, item_id LIMIT 10
+"""
+
+SCORE_HISTOGRAM_SQL = f"""
+WITH {_CLEAN}, s AS (SELECT score FROM clean WHERE score IS NOT NULL),
+r AS (SELECT CASE WHEN min(score) = max(score) THEN min(score) - 0.5 ELSE min(score) END AS lo,
+             CASE WHEN min(score) = max(score) THEN max(score) + 0.5 ELSE max(score) END AS hi,
+             count(*) AS n FROM s),
+b AS (SELECT CAST(least(floor((s.score - r.lo) / ((r.hi - r.lo) / 10)) + 1, 10) AS INTEGER) AS bin, count(*) AS n
+      FROM s, r GROUP BY 1),
+g AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 11))
+SELECT g.bin, r.lo + (g.bin - 1) * ((r.hi - r.lo) / 10) AS lower, r.lo + g.bin * ((r.hi - r.lo) / 10) AS upper,
+       coalesce(b.n, 0) AS n
+FROM g CROSS JOIN r LEFT JOIN b ON g.bin = b.bin
+WHERE r.n > 0
+"""
+
+SCORE_DENSITY_SQL = f"""
+WITH {_CLEAN}, s AS (SELECT score FROM clean WHERE score IS NOT NULL),
+r AS (SELECT count(*) AS n, min(score) AS lo, max(score) AS hi,
+             stddev_samp(score) * pow(count(*), -0.2) AS h FROM s),
+g AS (SELECT CAST(range AS INTEGER) AS point FROM range(1, 201))
+SELECT g.point, r.lo + (g.point - 1) * (r.hi - r.lo) / 199 AS x,
+       sum(exp(-pow((r.lo + (g.point - 1) * (r.hi - r.lo) / 199 - s.score) / r.h, 2) / 2))
+         / (r.n * r.h * sqrt(2 * pi())) AS density,
+       sum(exp(-pow((r.lo + (g.point - 1) * (r.hi - r.lo) / 199 - s.score) / r.h, 2) / 2))
+         / (r.n * r.h * sqrt(2 * pi())) * r.n * (r.hi - r.lo) / 10 AS scaled
+FROM g CROSS JOIN r CROSS JOIN s
+WHERE r.n >= 2 AND r.h > 0
+GROUP BY g.point, r.lo, r.hi, r.n, r.h
+"""
+
+GENRE_SCORE_SUMMARY_SQL = f"""
+WITH {_CLEAN}, {_GENRE_LINKS}, links AS (SELECT DISTINCT item_id, genre FROM genre_links)
+SELECT l.genre, count(*) AS titles, count(c.score) AS scored, avg(c.score) AS mean_score,
+       min(c.score) AS min_score, max(c.score) AS max_score
+FROM links l JOIN clean c ON l.item_id = c.item_id GROUP BY l.genre
+"""
+
+GENRES_BY_YEAR_SQL = f"""
+WITH {_CLEAN}, {_GENRE_LINKS}
+SELECT {_YEAR} AS year, g.genre, count(*) AS n
+FROM genre_links g JOIN clean c ON g.item_id = c.item_id
+WHERE c.premiered IS NOT NULL AND {_YEAR} <> 'N/A' GROUP BY 1, 2
+"""
+
+STUDIO_MEMBER_TOTALS_SQL = f"""
+WITH {_CLEAN}, {_STUDIO_LINKS}, links AS (SELECT DISTINCT item_id, studio FROM studio_links)
+SELECT l.studio, count(*) AS titles, CAST(sum(c.members) AS BIGINT) AS members_total,
+       sum(c.members) / count(c.members) AS members_mean
+FROM links l JOIN clean c ON l.item_id = c.item_id GROUP BY l.studio
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catalog_engine.operators import normalize as N
-from catalog_engine.plans.catalog import clean_titles, raw_titles
+from catalog_engine.plans.catalog import CLEAN_CATALOG_SQL, clean_titles, raw_titles
 from catalog_engine.session import job_dir
 from catalog_engine.sources.sinks import write_version
 
@@ -82,3 +82,104 @@ def denormalized_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def collapsed(spark: SparkSession, base_dir: str) -> DataFrame:
     return N.collapse_catalog(star_tables(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the star schema, built on the clean-catalog SQL.
+
+
+_CLEAN = f"clean AS ({CLEAN_CATALOG_SQL})"
+
+STATISTICS_TABLE_SQL = f"""
+WITH {_CLEAN}
+SELECT row_number() OVER (ORDER BY item_id) AS statistic_id, ranking, favorites, score, popularity, members
+FROM clean
+"""
+
+PREMIERES_DIMENSION_SQL = f"""
+WITH {_CLEAN}
+SELECT row_number() OVER (ORDER BY premiered) AS premiered_id, premiered
+FROM (SELECT DISTINCT premiered FROM clean WHERE premiered IS NOT NULL)
+"""
+
+RATINGS_DIMENSION_SQL = f"""
+WITH {_CLEAN}
+SELECT row_number() OVER (ORDER BY rating) AS rating_id, rating
+FROM (SELECT DISTINCT rating FROM clean WHERE rating IS NOT NULL)
+"""
+
+ITEM_TYPES_DIMENSION_SQL = f"""
+WITH {_CLEAN}
+SELECT row_number() OVER (ORDER BY item_type) AS item_type_id, item_type
+FROM (SELECT DISTINCT item_type FROM clean WHERE item_type IS NOT NULL)
+"""
+
+
+def _tokens_sql(column: str, label: str) -> str:
+    return f"""tokens AS (
+  SELECT item_id, pos, trim(tok, ' ') AS {label}
+  FROM (SELECT item_id, unnest(string_split({column}, ',')) AS tok,
+               generate_subscripts(string_split({column}, ','), 1) AS pos
+        FROM clean WHERE {column} IS NOT NULL))"""
+
+
+GENRES_DIMENSION_SQL = f"""
+WITH {_CLEAN}, {_tokens_sql('genres', 'genre')}
+SELECT row_number() OVER (ORDER BY genre) AS genre_id, genre FROM (SELECT DISTINCT genre FROM tokens)
+"""
+
+STUDIOS_DIMENSION_SQL = f"""
+WITH {_CLEAN}, {_tokens_sql('studio', 'studio')}
+SELECT row_number() OVER (ORDER BY studio) AS studio_id, studio FROM (SELECT DISTINCT studio FROM tokens)
+"""
+
+ITEM_GENRES_BRIDGE_SQL = f"""
+WITH {_CLEAN}, {_tokens_sql('genres', 'genre')},
+dim AS (SELECT row_number() OVER (ORDER BY genre) AS genre_id, genre FROM (SELECT DISTINCT genre FROM tokens))
+SELECT row_number() OVER (ORDER BY t.item_id, t.pos) AS item_genre_id, t.item_id, d.genre_id
+FROM tokens t JOIN dim d ON t.genre = d.genre
+"""
+
+ITEM_STUDIOS_BRIDGE_SQL = f"""
+WITH {_CLEAN}, {_tokens_sql('studio', 'studio')},
+dim AS (SELECT row_number() OVER (ORDER BY studio) AS studio_id, studio FROM (SELECT DISTINCT studio FROM tokens))
+SELECT row_number() OVER (ORDER BY t.item_id, t.pos) AS item_studio_id, t.item_id, d.studio_id
+FROM tokens t JOIN dim d ON t.studio = d.studio
+"""
+
+NORMALIZE_CATALOG_SQL = f"""
+WITH {_CLEAN},
+p AS (SELECT row_number() OVER (ORDER BY premiered) AS premiered_id, premiered
+      FROM (SELECT DISTINCT premiered FROM clean WHERE premiered IS NOT NULL)),
+r AS (SELECT row_number() OVER (ORDER BY rating) AS rating_id, rating
+      FROM (SELECT DISTINCT rating FROM clean WHERE rating IS NOT NULL)),
+t AS (SELECT row_number() OVER (ORDER BY item_type) AS item_type_id, item_type
+      FROM (SELECT DISTINCT item_type FROM clean WHERE item_type IS NOT NULL))
+SELECT c.item_id, c.name, c.duration_min, c.synopsis, c.episodes, c.status,
+       row_number() OVER (ORDER BY c.item_id) AS statistic_id, p.premiered_id, r.rating_id, t.item_type_id
+FROM clean c LEFT JOIN p ON c.premiered = p.premiered LEFT JOIN r ON c.rating = r.rating
+LEFT JOIN t ON c.item_type = t.item_type
+"""
+
+DENORMALIZED_CATALOG_SQL = f"""
+WITH {_CLEAN}, {_tokens_sql('genres', 'genre')},
+studio_tokens AS (
+  SELECT item_id, trim(unnest(string_split(studio, ',')), ' ') AS studio FROM clean WHERE studio IS NOT NULL)
+SELECT c.item_id, c.name, c.synopsis, c.episodes, c.status, c.duration_min, g.genre, s.studio, c.rating,
+       c.premiered, c.item_type, c.ranking, c.popularity
+FROM clean c JOIN tokens g ON c.item_id = g.item_id JOIN studio_tokens s ON c.item_id = s.item_id
+WHERE c.rating IS NOT NULL AND c.premiered IS NOT NULL AND c.item_type IS NOT NULL
+"""
+
+COLLAPSED_CATALOG_SQL = f"""
+WITH denorm AS ({DENORMALIZED_CATALOG_SQL})
+SELECT min(item_id) AS item_id, name, synopsis, episodes, status, duration_min, rating, premiered, item_type,
+       ranking, popularity,
+       array_to_string(list_sort(list_distinct(list(genre))), ', ') AS genres,
+       array_to_string(list_sort(list_distinct(list(studio))), ', ') AS studios
+FROM denorm
+WHERE name IS NOT NULL AND synopsis IS NOT NULL AND episodes IS NOT NULL AND status IS NOT NULL
+  AND duration_min IS NOT NULL AND rating IS NOT NULL AND premiered IS NOT NULL AND item_type IS NOT NULL
+  AND ranking IS NOT NULL AND popularity IS NOT NULL
+GROUP BY name, synopsis, episodes, status, duration_min, rating, premiered, item_type, ranking, popularity
+"""
