@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalog_engine.functions.parsers import strip_ws
+from catalog_engine.functions.stopwords import ENGLISH_STOP_WORDS
 from catalog_engine.operators import text_vectors as V
 from catalog_engine.operators.similarity import top_k_cosine
-from catalog_engine.plans.star import collapsed
+from catalog_engine.plans.star import COLLAPSED_CATALOG_SQL, collapsed
 from catalog_engine.session import job_dir
 from catalog_engine.sources.sinks import export_csv, read_csv, write_version
 from catalog_engine.sources.tables import read_table
@@ -228,3 +229,118 @@ def approx_title_watchers(spark: SparkSession, base_dir: str, lg_config_k: int =
     watch = read_table(spark, base_dir, "watch_lists").filter(F.col("title").isNotNull())
     return watch.groupBy("title").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("users_estimate"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).  The similarity queries compare every pair by brute
+# force (a cross join), which is what the blocked products compute; it is only
+# meant for test-sized tables.
+
+
+_STOP_LIST = "[" + ", ".join(f"'{w}'" for w in sorted(ENGLISH_STOP_WORDS)) + "]"
+
+EXPORT_CATALOG_CSV_SQL = COLLAPSED_CATALOG_SQL
+
+CATALOG_DESCRIPTIONS_SQL = f"""
+SELECT item_id, name,
+       concat_ws(' ', replace(lower(studios), ',', ' '), premiered, CAST(ranking AS VARCHAR),
+                 replace(lower(genres), ',', ' '), CAST(episodes AS VARCHAR), status, CAST(duration_min AS VARCHAR),
+                 CAST(popularity AS VARCHAR), rating) AS description,
+       synopsis
+FROM ({COLLAPSED_CATALOG_SQL})
+"""
+
+DESCRIPTION_TOKENS_SQL = f"""
+WITH d AS ({CATALOG_DESCRIPTIONS_SQL}),
+k AS (SELECT item_id, list_filter(regexp_extract_all(lower(description), '[\\p{{L}}\\p{{N}}_]{{2,}}'),
+                                  lambda x: NOT list_contains({_STOP_LIST}, x)) AS kept FROM d)
+SELECT item_id, CAST(generate_subscripts(kept, 1) AS INTEGER) AS position, unnest(kept) AS term FROM k
+"""
+
+VOCABULARY_SQL = f"""
+WITH t AS ({DESCRIPTION_TOKENS_SQL}),
+c AS (SELECT term, count(*) AS total, count(DISTINCT item_id) AS items FROM t GROUP BY term
+      ORDER BY total DESC, term LIMIT 1500)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, term) AS INTEGER) AS rank, term, total, items FROM c
+"""
+
+TFIDF_VECTORS_SQL = f"""
+WITH t AS ({DESCRIPTION_TOKENS_SQL}),
+v AS ({VOCABULARY_SQL}),
+n AS (SELECT count(*) AS n FROM ({COLLAPSED_CATALOG_SQL})),
+tf AS (SELECT t.item_id, t.term, count(*) * (ln((1 + any_value(n.n)) / (1 + any_value(v.items))) + 1) AS w
+       FROM t JOIN v ON t.term = v.term CROSS JOIN n GROUP BY t.item_id, t.term)
+SELECT item_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY item_id)) AS weight FROM tf
+"""
+
+_INDEX = f"idx AS (SELECT name, min(item_id) AS item_id FROM ({COLLAPSED_CATALOG_SQL}) GROUP BY name)"
+
+RESOLVE_TITLES_SQL = f"""
+WITH {_INDEX}
+SELECT r.request_id, r.title, idx.item_id FROM seed_requests r LEFT JOIN idx ON r.title = idx.name
+"""
+
+TITLE_WATCH_COUNTS_SQL = f"""
+WITH {_INDEX},
+c AS (SELECT idx.item_id, any_value(idx.name) AS name, count(*) AS entries, count(DISTINCT w.user_id) AS users
+      FROM watch_lists w JOIN idx ON w.title = idx.name GROUP BY idx.item_id)
+SELECT row_number() OVER (ORDER BY entries DESC, item_id) AS rank, item_id, name, entries, users FROM c
+"""
+
+UNRESOLVED_WATCH_TITLES_SQL = f"""
+WITH names AS (SELECT DISTINCT name FROM ({COLLAPSED_CATALOG_SQL})),
+loose AS (SELECT DISTINCT lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS k FROM names)
+SELECT w.title, count(*) AS entries, count(DISTINCT w.user_id) AS users,
+       bool_or(lower(regexp_replace(w.title, '^\\s+|\\s+$', '', 'g')) IN (SELECT k FROM loose)) AS loose_match
+FROM watch_lists w WHERE w.title IS NOT NULL AND w.title NOT IN (SELECT name FROM names)
+GROUP BY w.title
+"""
+
+USER_PROFILES_SQL = f"""
+WITH {_INDEX}, vec AS ({TFIDF_VECTORS_SQL}),
+m AS (SELECT w.user_id, idx.item_id FROM watch_lists w JOIN idx ON w.title = idx.name),
+e AS (SELECT user_id, count(*) AS entries FROM m GROUP BY user_id),
+s AS (SELECT m.user_id, vec.term, sum(vec.weight) AS sw FROM m JOIN vec ON m.item_id = vec.item_id
+      GROUP BY m.user_id, vec.term)
+SELECT s.user_id, s.term, s.sw / e.entries AS weight, e.entries FROM s JOIN e ON s.user_id = e.user_id
+WHERE s.sw <> 0
+"""
+
+SIMILAR_ITEMS_TOPK_SQL = f"""
+WITH items AS ({COLLAPSED_CATALOG_SQL}), vec AS ({TFIDF_VECTORS_SQL}),
+dots AS (SELECT a.item_id AS i, b.item_id AS j, sum(a.weight * b.weight) AS dot
+         FROM vec a JOIN vec b ON a.term = b.term AND a.item_id <> b.item_id GROUP BY 1, 2),
+pairs AS (SELECT x.item_id, y.item_id AS other_id, y.name AS other_name, round(coalesce(d.dot, 0), 9) AS similarity
+          FROM items x JOIN items y ON x.item_id <> y.item_id
+          LEFT JOIN dots d ON d.i = x.item_id AND d.j = y.item_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, other_name, other_id) AS rank
+           FROM pairs)
+SELECT item_id, CAST(rank AS INTEGER) AS rank, other_id, other_name, similarity FROM ranked WHERE rank <= 10
+"""
+
+RECOMMEND_SIMILAR_TITLES_SQL = f"""
+WITH {_INDEX}, top AS ({SIMILAR_ITEMS_TOPK_SQL}), items AS ({COLLAPSED_CATALOG_SQL})
+SELECT r.request_id, top.rank, top.other_id AS item_id, top.other_name AS name, items.synopsis, top.similarity
+FROM seed_requests r JOIN idx ON r.title = idx.name JOIN top ON top.item_id = idx.item_id
+JOIN items ON items.item_id = top.other_id
+"""
+
+RECOMMEND_FOR_WATCH_LISTS_SQL = f"""
+WITH {_INDEX}, items AS ({COLLAPSED_CATALOG_SQL}), vec AS ({TFIDF_VECTORS_SQL}),
+m AS (SELECT w.user_id, idx.item_id, w.title FROM watch_lists w JOIN idx ON w.title = idx.name),
+e AS (SELECT user_id, count(*) AS entries FROM m GROUP BY user_id),
+p AS (SELECT m.user_id, vec.term, sum(vec.weight) / any_value(e.entries) AS weight
+      FROM m JOIN vec ON m.item_id = vec.item_id JOIN e ON e.user_id = m.user_id GROUP BY m.user_id, vec.term),
+pn AS (SELECT user_id, sqrt(sum(weight * weight)) AS norm FROM p GROUP BY user_id),
+dots AS (SELECT p.user_id, vec.item_id, sum(p.weight * vec.weight) AS dot FROM p JOIN vec ON p.term = vec.term
+         GROUP BY 1, 2),
+cand AS (SELECT e.user_id, i.item_id, i.name, i.synopsis FROM e CROSS JOIN items i
+         WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.user_id = e.user_id AND m.title = i.name)),
+scored AS (SELECT c.*, round(CASE WHEN pn.norm IS NULL OR pn.norm = 0 THEN 0
+                                  ELSE coalesce(d.dot, 0) / pn.norm END, 9) AS similarity
+           FROM cand c LEFT JOIN pn ON pn.user_id = c.user_id
+           LEFT JOIN dots d ON d.user_id = c.user_id AND d.item_id = c.item_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, name, item_id) AS rank
+           FROM scored)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, name, synopsis, similarity FROM ranked WHERE rank <= 10
+"""

@@ -110,6 +110,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    # NULL gets its own marker so that an empty string (written quoted) reads back as ''.
+    "nullValue": "\\N",
 }
 
 
