@@ -95,7 +95,11 @@ def impute_group_mean(df: DataFrame, column: str, by: str) -> DataFrame:
 
 
 def pick_per_key(df: DataFrame, key: list[str], order_by: list[str], latest: bool = False) -> DataFrame:
-    """One row per ``key``: the smallest (or largest) by ``order_by``, other columns breaking ties."""
+    """One row per ``key``: the smallest (or largest) by ``order_by``.
+
+    Remaining ties are broken by the other columns in the frame's column order
+    (NULL before any value), so the survivor is the same on every run.
+    """
     rest = [c for c in df.columns if c not in key and c not in order_by]
     packed = F.struct(*[F.col(c) for c in order_by + rest])
     agg = F.max(packed) if latest else F.min(packed)
@@ -135,6 +139,8 @@ def clean_catalog(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
                 .withColumnRenamed("_rule", "rule"))
     kept = staged.filter(F.col("_rule").isNull()).drop("_rule")
     kept = kept.withColumn("rating", normalize_rating("rating"))
+    # Ties on (load_batch, crawled_at) fall to the remaining columns in table order.
+    kept = kept.select(*[c for c in raw.columns], "duration_min")
     clean = dedup_by_key(kept)
     columns = ["item_id", "name", "score", "ranking", "genres", "item_type", "studio", "premiered", "synopsis",
                "episodes", "status", "duration", "duration_min", "popularity", "rating", "members", "favorites",

@@ -193,6 +193,12 @@ CASE WHEN rating LIKE '%-%' THEN
 ELSE rating END
 """
 
+# Tie-break of the one-row-per-item_id picks: the remaining raw columns in table
+# order, NULL first (the order of a struct comparison).
+_REST = [c for c in RAW_TITLE_SCHEMA.fieldNames() if c not in ("item_id", "load_batch", "crawled_at")]
+EARLIEST_FIRST = ", ".join(["load_batch", "crawled_at"] + [f"{c} NULLS FIRST" for c in _REST])
+LATEST_FIRST = ", ".join(["load_batch DESC", "crawled_at DESC"] + [f"{c} DESC NULLS LAST" for c in _REST])
+
 BREAKS_SCORE = "coalesce(score < 0 OR score > 10, false)"
 BREAKS_RANKING = "coalesce(ranking <= 0, false)"
 BREAKS_COUNTS = "coalesce(members < 0 OR favorites < 0, false)"
@@ -248,8 +254,7 @@ kept AS (
   FROM imputed
   WHERE NOT {BREAKS_SCORE} AND NOT {BREAKS_RANKING} AND NOT {BREAKS_COUNTS}
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY load_batch, crawled_at, name, score, ranking,
-                                                             members, favorites) AS rn
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY {EARLIEST_FIRST}, duration_min NULLS FIRST) AS rn
   FROM kept
 )
 SELECT item_id, name, score, ranking, genres, item_type, studio, premiered, synopsis, episodes, status, duration,
@@ -262,9 +267,9 @@ SELECT item_id, premiered, CASE WHEN premiered = 'N/A' THEN premiered ELSE right
 FROM ({CLEAN_CATALOG_SQL})
 """
 
-DEDUP_BY_ITEM_ID_SQL = """
+DEDUP_BY_ITEM_ID_SQL = f"""
 SELECT item_id, name, members, load_batch, crawled_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY load_batch, crawled_at, name, members) AS rn
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY {EARLIEST_FIRST}) AS rn
   FROM anime_raw) WHERE rn = 1
 """
 
@@ -299,9 +304,8 @@ UNION ALL
 SELECT item_id, name, load_batch, crawled_at FROM arriving WHERE name IS NULL
 """
 
-LATEST_CRAWL_PER_ITEM_SQL = """
+LATEST_CRAWL_PER_ITEM_SQL = f"""
 SELECT item_id, name, score, members, favorites, load_batch, crawled_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY load_batch DESC, crawled_at DESC, name DESC,
-                                                             score DESC, members DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY {LATEST_FIRST}) AS rn
   FROM anime_raw) WHERE rn = 1
 """

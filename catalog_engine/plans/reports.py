@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalog_engine.functions.parsers import half_up_div, release_year
-from catalog_engine.plans.catalog import CLEAN_CATALOG_SQL, clean_titles
+from catalog_engine.operators import normalize as N
+from catalog_engine.plans.catalog import CLEAN_CATALOG_SQL
 from catalog_engine.plans.star import star_tables
 from catalog_engine.session import job_dir
 from catalog_engine.sources.sinks import write_version
@@ -28,45 +29,49 @@ def share_of_total(counts: DataFrame, n: str = "n", places: int = 1) -> Column:
     return (half_up_div(F.col(n) * (100 * scale), total) / float(scale)).cast("double")
 
 
-def count_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+def count_by_genre(spark: SparkSession, base_dir: str, tables: N.StarSchema | None = None) -> DataFrame:
     """Title-genre links per genre (repeated tokens count twice)."""
-    t = star_tables(spark, base_dir)
+    t = tables or star_tables(spark, base_dir)
     return t["genre_links"].groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
 
 
-def count_by_studio(spark: SparkSession, base_dir: str) -> DataFrame:
+def count_by_studio(spark: SparkSession, base_dir: str, tables: N.StarSchema | None = None) -> DataFrame:
     """Title-studio links per studio, 'N/A' included."""
-    t = star_tables(spark, base_dir)
+    t = tables or star_tables(spark, base_dir)
     return t["studio_links"].groupBy("studio").agg(F.count(F.lit(1)).alias("n"))
 
 
-def status_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+def status_shares(spark: SparkSession, base_dir: str, tables: N.StarSchema | None = None) -> DataFrame:
     """Titles per airing status (NULL is a group) with percentage shares."""
-    counts = clean_titles(spark, base_dir).groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    t = tables or star_tables(spark, base_dir)
+    counts = t.clean.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
     return counts.select("status", "n", share_of_total(counts).alias("share"))
 
 
-def rating_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+def rating_shares(spark: SparkSession, base_dir: str, tables: N.StarSchema | None = None) -> DataFrame:
     """Titles per age rating, largest first, with percentage shares."""
+    t = tables or star_tables(spark, base_dir)
     # An item has a rating key exactly when its rating is not NULL, so the
     # dimension join reduces to a filter.
-    counts = (clean_titles(spark, base_dir).filter(F.col("rating").isNotNull())
+    counts = (t.clean.filter(F.col("rating").isNotNull())
               .groupBy("rating").agg(F.count(F.lit(1)).alias("n")))
     ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("rating"))))
     return ranked.select("rank", "rating", "n", share_of_total(counts).alias("share"))
 
 
-def count_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+def count_by_year(spark: SparkSession, base_dir: str, tables: N.StarSchema | None = None) -> DataFrame:
     """Titles per release year, oldest first; 'N/A' years excluded, empty years not filled in."""
-    years = (clean_titles(spark, base_dir).filter(F.col("premiered").isNotNull())
+    t = tables or star_tables(spark, base_dir)
+    years = (t.clean.filter(F.col("premiered").isNotNull())
              .select(release_year("premiered").alias("year")).filter(F.col("year") != "N/A"))
     counts = years.groupBy("year").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(F.row_number().over(Window.orderBy("year")).alias("rank"), "year", "n")
 
 
-def type_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+def type_shares(spark: SparkSession, base_dir: str, tables: N.StarSchema | None = None) -> DataFrame:
     """Named titles per type with percentage shares."""
-    counts = (clean_titles(spark, base_dir).filter(F.col("item_type").isNotNull())
+    t = tables or star_tables(spark, base_dir)
+    counts = (t.clean.filter(F.col("item_type").isNotNull())
               .groupBy("item_type").agg(F.count("name").alias("n")))
     return counts.select("item_type", "n", share_of_total(counts).alias("share"))
 
@@ -79,25 +84,28 @@ def frequency_weights(counts: DataFrame, label: str, max_words: int = 200) -> Da
                       (F.col("n") / F.max("n").over(Window.partitionBy())).alias("weight"))
 
 
-def genre_word_weights(spark: SparkSession, base_dir: str) -> DataFrame:
-    return frequency_weights(count_by_genre(spark, base_dir), "genre")
+def genre_word_weights(spark: SparkSession, base_dir: str, tables: N.StarSchema | None = None) -> DataFrame:
+    t = tables or star_tables(spark, base_dir)
+    return frequency_weights(count_by_genre(spark, base_dir, t), "genre")
 
 
-def studio_word_weights(spark: SparkSession, base_dir: str) -> DataFrame:
-    return frequency_weights(count_by_studio(spark, base_dir), "studio")
+def studio_word_weights(spark: SparkSession, base_dir: str, tables: N.StarSchema | None = None) -> DataFrame:
+    t = tables or star_tables(spark, base_dir)
+    return frequency_weights(count_by_studio(spark, base_dir, t), "studio")
 
 
-def top_by_members(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+def top_by_members(spark: SparkSession, base_dir: str, n: int = 10, tables: N.StarSchema | None = None) -> DataFrame:
     """The ``n`` titles with the most members; ties by item_id."""
-    top = (clean_titles(spark, base_dir).filter(F.col("members").isNotNull())
+    t = tables or star_tables(spark, base_dir)
+    top = (t.clean.filter(F.col("members").isNotNull())
            .select("item_id", "name", "members")
            .orderBy(F.desc("members"), F.asc("item_id")).limit(n))
     return top.select(F.row_number().over(Window.orderBy(F.desc("members"), F.asc("item_id"))).alias("rank"),
                       "item_id", "name", "members")
 
 
-def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_titles(spark, base_dir).select("score").filter(F.col("score").isNotNull())
+def _scores(t: N.StarSchema) -> DataFrame:
+    return t.clean.select("score").filter(F.col("score").isNotNull())
 
 
 def histogram(scores: DataFrame, column: str = "score", bins: int = 10) -> DataFrame:
@@ -121,9 +129,10 @@ def histogram(scores: DataFrame, column: str = "score", bins: int = 10) -> DataF
             .filter(lo_raw.isNotNull()))
 
 
-def score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_histogram(spark: SparkSession, base_dir: str, tables: N.StarSchema | None = None) -> DataFrame:
     """Distribution of clean title scores in ten equal-width bins."""
-    return histogram(_scores(spark, base_dir))
+    t = tables or star_tables(spark, base_dir)
+    return histogram(_scores(t))
 
 
 def kernel_density(values: DataFrame, column: str = "score", points: int = 200, bins: int = 10) -> DataFrame:
@@ -162,14 +171,15 @@ def kernel_density(values: DataFrame, column: str = "score", points: int = 200,
     )
 
 
-def score_density(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_density(spark: SparkSession, base_dir: str, tables: N.StarSchema | None = None) -> DataFrame:
     """Smoothed score distribution: Gaussian kernel density at 200 points."""
-    return kernel_density(_scores(spark, base_dir))
+    t = tables or star_tables(spark, base_dir)
+    return kernel_density(_scores(t))
 
 
-def genre_score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def genre_score_summary(spark: SparkSession, base_dir: str, tables: N.StarSchema | None = None) -> DataFrame:
     """Per genre: titles carrying it (once each) and their score count, mean, min and max."""
-    t = star_tables(spark, base_dir)
+    t = tables or star_tables(spark, base_dir)
     links = t["genre_links"].select("item_id", "genre").distinct()
     scored = links.join(t.clean.select("item_id", "score"), "item_id")
     return scored.groupBy("genre").agg(
@@ -177,18 +187,18 @@ def genre_score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("score").alias("min_score"), F.max("score").alias("max_score"))
 
 
-def genres_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+def genres_by_year(spark: SparkSession, base_dir: str, tables: N.StarSchema | None = None) -> DataFrame:
     """Genre link counts per release year (repeats counted), 'N/A' years excluded."""
-    t = star_tables(spark, base_dir)
+    t = tables or star_tables(spark, base_dir)
     years = t.clean.select("item_id", release_year("premiered").alias("year")).filter(
         F.col("year").isNotNull() & (F.col("year") != "N/A"))
     return (t["genre_links"].join(years, "item_id")
             .groupBy("year", "genre").agg(F.count(F.lit(1)).alias("n")))
 
 
-def studio_member_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def studio_member_totals(spark: SparkSession, base_dir: str, tables: N.StarSchema | None = None) -> DataFrame:
     """Per studio: its titles (once each) and their total and mean members."""
-    t = star_tables(spark, base_dir)
+    t = tables or star_tables(spark, base_dir)
     links = t["studio_links"].select("item_id", "studio").distinct()
     joined = links.join(t.clean.select("item_id", "members"), "item_id")
     return joined.groupBy("studio").agg(
@@ -205,22 +215,24 @@ def _chart(df: DataFrame, chart: str, label: Column, value: Column, order: list[
 def chart_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
     """The data of all eight catalog charts as one long (chart, position, label, value) table.
 
-    Each chart is also written as its own table below the working folder.
+    Each chart is also written as its own table below the working folder.  All
+    eight derive from one stored copy of the clean table.
     """
+    t = star_tables(spark, base_dir, materialize=True)
     charts = {
-        "genre": _chart(count_by_genre(spark, base_dir), "genre", F.col("genre"), F.col("n"),
+        "genre": _chart(count_by_genre(spark, base_dir, tables=t), "genre", F.col("genre"), F.col("n"),
                         [F.asc_nulls_first("genre")]),
-        "studio": _chart(count_by_studio(spark, base_dir), "studio", F.col("studio"), F.col("n"),
+        "studio": _chart(count_by_studio(spark, base_dir, tables=t), "studio", F.col("studio"), F.col("n"),
                          [F.asc_nulls_first("studio")]),
-        "status": _chart(status_shares(spark, base_dir), "status", F.col("status"), F.col("n"),
+        "status": _chart(status_shares(spark, base_dir, tables=t), "status", F.col("status"), F.col("n"),
                          [F.asc_nulls_first("status")]),
-        "rating": _chart(rating_shares(spark, base_dir), "rating", F.col("rating"), F.col("n"), [F.asc("rank")]),
-        "year": _chart(count_by_year(spark, base_dir), "year", F.col("year"), F.col("n"), [F.asc("rank")]),
-        "type": _chart(type_shares(spark, base_dir), "type", F.col("item_type"), F.col("n"),
+        "rating": _chart(rating_shares(spark, base_dir, tables=t), "rating", F.col("rating"), F.col("n"), [F.asc("rank")]),
+        "year": _chart(count_by_year(spark, base_dir, tables=t), "year", F.col("year"), F.col("n"), [F.asc("rank")]),
+        "type": _chart(type_shares(spark, base_dir, tables=t), "type", F.col("item_type"), F.col("n"),
                        [F.asc_nulls_first("item_type")]),
-        "top_members": _chart(top_by_members(spark, base_dir), "top_members", F.col("name"), F.col("members"),
+        "top_members": _chart(top_by_members(spark, base_dir, tables=t), "top_members", F.col("name"), F.col("members"),
                               [F.asc("rank")]),
-        "score_histogram": _chart(score_histogram(spark, base_dir), "score_histogram", F.col("bin"), F.col("n"),
+        "score_histogram": _chart(score_histogram(spark, base_dir, tables=t), "score_histogram", F.col("bin"), F.col("n"),
                                   [F.asc("bin")]),
     }
     root = job_dir(spark, "chart_datasets", base_dir)

@@ -10,9 +10,17 @@ from catalog_engine.session import job_dir
 from catalog_engine.sources.sinks import write_version
 
 
-def star_tables(spark: SparkSession, base_dir: str) -> N.StarSchema:
-    """The nine normalized tables, lazily, from the raw table."""
-    return N.normalize_catalog(clean_titles(spark, base_dir))
+def star_tables(spark: SparkSession, base_dir: str, materialize: bool = False) -> N.StarSchema:
+    """The nine normalized tables, built lazily from the raw table.
+
+    With ``materialize`` the clean table is written once and read back, so a job
+    with many outputs derives all of them from one stored copy instead of
+    repeating the cleaning lineage per output.
+    """
+    clean = clean_titles(spark, base_dir)
+    if materialize:
+        clean = spark.read.parquet(write_version(clean, f"{job_dir(spark, 'clean_snapshot', base_dir)}/clean"))
+    return N.normalize_catalog(clean)
 
 
 def statistics_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,25 +58,27 @@ def item_studios_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key violations of the raw table's item_id and of every normalized table."""
-    return N.key_violations(star_tables(spark, base_dir), raw=raw_titles(spark, base_dir))
+    return N.key_violations(write_star_schema(spark, base_dir), raw=raw_titles(spark, base_dir))
 
 
 class KeyViolationError(RuntimeError):
     pass
 
 
+def write_star_schema(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Write all nine tables (from one stored clean table) and return them as read back."""
+    tables = star_tables(spark, base_dir, materialize=True)
+    root = job_dir(spark, "star_schema", base_dir)
+    return {name: spark.read.parquet(write_version(df, f"{root}/{name}")) for name, df in tables.items()}
+
+
 def normalize_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write all nine tables as one version, check every key on what was written, return ``items``.
+    """Write all nine tables, check every key on what was written, return ``items``.
 
     The check reads the written tables back, so it verifies what readers will
     see; any violation fails the job.
     """
-    tables = star_tables(spark, base_dir)
-    root = job_dir(spark, "star_schema", base_dir)
-    written = {}
-    for name, df in tables.items():  # builds each table once
-        path = write_version(df, f"{root}/{name}")
-        written[name] = spark.read.parquet(path)
+    written = write_star_schema(spark, base_dir)
     violations = N.key_violations(written).limit(5).collect()
     if violations:
         raise KeyViolationError(f"star schema key violations: {violations}")
