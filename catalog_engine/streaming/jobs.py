@@ -67,6 +67,9 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
      .partitionBy(*partition_by).parquet(path))
 
 
+REJECTS_SCHEMA = "rule string, message string, rows long, violations long, batch_id int, load_batch int"
+
+
 def run_validate_stream(spark: SparkSession, source_dir: str, schema: T.StructType, output_dir: str,
                         rejects_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Commit or reject each arriving crawl run (load_batch) as a whole by the range rules.
