@@ -108,6 +108,15 @@ def similar_items_topk(spark: SparkSession, base_dir: str, k: int = 10) -> DataF
                       F.col("name").alias("other_name"), "similarity")
 
 
+def approx_similar_items_topk(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Approximate ``k`` nearest titles for every title by random-hyperplane hashing (exact similarities)."""
+    from catalog_engine.operators.approx_similarity import approx_top_k_cosine
+
+    top = approx_top_k_cosine(Features(spark, base_dir).packed_items(), k=k)
+    return top.select(F.col("qid").alias("item_id"), "rank", F.col("cid").alias("other_id"),
+                      F.col("name").alias("other_name"), "similarity")
+
+
 def resolve(requests: DataFrame, index: DataFrame, title: str = "title") -> DataFrame:
     """Left join of requests to the exact-name index: item_id is NULL for unknown or NULL titles."""
     return requests.join(index.withColumnRenamed("name", title), title, "left")
