@@ -91,3 +91,26 @@ def test_vectors_have_unit_norm(spark, data_root):
     feats = Features(spark, os.path.join(data_root, "sf0.001"))
     norms = feats.vectors.groupBy("item_id").agg(F.sum(F.col("weight") * F.col("weight")).alias("n")).collect()
     assert norms and all(abs(r.n - 1.0) < 1e-9 for r in norms)
+
+
+def test_approximate_top_k_contract(spark, data_root):
+    from catalog_engine.operators.approx_similarity import approx_top_k_cosine
+    from catalog_engine.plans.recommend import Features
+
+    feats = Features(spark, os.path.join(data_root, "sf0.01"))
+    items = feats.packed_items().cache()
+    queries = items.select(F.col("cid").alias("qid"), "idx", "val")
+    exact = top_k_cosine(queries, items, k=10, exclude_self=True)
+    # A window much smaller than the catalog, so the result really is approximate.
+    approx = approx_top_k_cosine(items, k=10, tables=24, window=128).cache()
+    per_item = approx.groupBy("qid").agg(F.count(F.lit(1)).alias("c"), F.count_distinct("cid").alias("d"),
+                                         F.max((F.col("qid") == F.col("cid")).cast("int")).alias("self"))
+    assert per_item.count() == items.count()
+    assert per_item.filter("c != 10 OR d != 10 OR self = 1").count() == 0
+    vec = {r.cid: dict(zip(r.idx, r.val)) for r in items.collect()}
+    for r in approx.limit(200).collect():
+        a, b = vec[r.qid], vec[r.cid]
+        assert abs(sum(w * b.get(t, 0.0) for t, w in a.items()) - r.similarity) < 1e-6
+    kth = exact.groupBy("qid").agg(F.min("similarity").alias("kth"))
+    hits = approx.join(kth, "qid").filter(F.col("similarity") >= F.col("kth") - 1e-9).count()
+    assert hits / approx.count() >= 0.9
