@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from catalog_engine.functions.parsers import blank_name, duration_minutes, normalize_rating, release_year
 from catalog_engine.operators import cleaning as C
 from catalog_engine.session import job_dir
-from catalog_engine.sources.sinks import append_rows, write_version
-from catalog_engine.sources.tables import RAW_TITLE_SCHEMA, read_table
+from catalog_engine.sources.sinks import append_rows, input_fingerprint, stored, write_version
+from catalog_engine.sources.tables import RAW_TITLE_SCHEMA, read_table, table_path
 
 ROW_ID = ["item_id", "load_batch", "crawled_at"]
 
@@ -25,11 +25,21 @@ def raw_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_titles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean catalog (one validated row per item_id), computed lazily from the raw table."""
+    """The clean catalog (one validated row per item_id), lazily from the raw table."""
     clean, _ = C.clean_catalog(raw_titles(spark, base_dir))
     return clean
 
 
+def stored_clean_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean catalog as a stored table, rebuilt only when the raw table's files change.
+
+    Every report, the star schema and the recommender read this one copy.
+    """
+    fingerprint = input_fingerprint(spark, [table_path(base_dir, "anime_raw")])
+    return stored(spark, f"{job_dir(spark, 'clean_snapshot', base_dir)}", fingerprint,
+                  lambda: clean_titles(spark, base_dir))
+
+
 def drop_blank_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw rows whose title is present and not only spaces."""
     return C.drop_blank_rows(raw_titles(spark, base_dir)).select("item_id", "name", "load_batch", "crawled_at")
@@ -118,12 +128,23 @@ def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean table written as a new version, rejected rows quarantined with their rule; returns the table."""
-    clean, rejected = C.clean_catalog(raw_titles(spark, base_dir))
-    root = job_dir(spark, "clean_catalog", base_dir)
-    write_version(rejected, f"{root}/quarantine")
-    path = write_version(clean, f"{root}/clean")
-    return spark.read.parquet(path)
+    """The stored clean table (rebuilt when the raw files change), with rejected rows quarantined.
+
+    Rejected rows are written with the first rule they break and its message.
+    """
+    _, rejected = C.clean_catalog(raw_titles(spark, base_dir))
+    write_version(rejected, f"{job_dir(spark, 'clean_catalog', base_dir)}/quarantine")
+    return stored_clean_titles(spark, base_dir)
+
+
+def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per crawl run and range rule: how many rows the cleaning step rejects, with the rule's message.
+
+    A row counts under the first rule it breaks (score, then ranking, then
+    counts); rows with a blank name are dropped before the rules and never count.
+    """
+    _, rejected = C.clean_catalog(raw_titles(spark, base_dir))
+    return rejected.groupBy("load_batch", "rule", "message").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def insert_new_titles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,6 +313,20 @@ SELECT r.load_batch, count(*) AS rows, count(DISTINCT item_id) AS distinct_items
 FROM anime_raw r JOIN d ON r.load_batch = d.load_batch GROUP BY r.load_batch
 """
 
+QUARANTINE_REPORT_SQL = f"""
+WITH r AS (
+  SELECT load_batch,
+         CASE WHEN {BREAKS_SCORE} THEN 'score' WHEN {BREAKS_RANKING} THEN 'ranking'
+              WHEN {BREAKS_COUNTS} THEN 'counts' END AS rule
+  FROM anime_raw WHERE name IS NOT NULL AND regexp_matches(name, '[^ ]'))
+SELECT load_batch, rule,
+       CASE rule WHEN 'score' THEN 'Score must be between 0 and 10'
+                 WHEN 'ranking' THEN 'Ranking must be a positive number'
+                 ELSE 'Members and Favorites must be non-negative' END AS message,
+       count(*) AS rows
+FROM r WHERE rule IS NOT NULL GROUP BY load_batch, rule
+"""
+
 INSERT_NEW_TITLES_SQL = """
 WITH last AS (SELECT max(load_batch) AS b FROM anime_raw),
 arriving AS (SELECT * FROM anime_raw WHERE load_batch = (SELECT b FROM last)),

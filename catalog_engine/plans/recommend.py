@@ -17,8 +17,8 @@ from catalog_engine.operators import text_vectors as V
 from catalog_engine.operators.similarity import top_k_cosine
 from catalog_engine.plans.star import COLLAPSED_CATALOG_SQL, collapsed
 from catalog_engine.session import job_dir
-from catalog_engine.sources.sinks import export_csv, read_csv, write_version
-from catalog_engine.sources.tables import read_table
+from catalog_engine.sources.sinks import export_csv, input_fingerprint, read_csv, stored, write_version
+from catalog_engine.sources.tables import read_table, table_path
 
 COLLAPSED_SCHEMA = T.StructType([
     T.StructField("item_id", T.LongType()),
@@ -69,16 +69,18 @@ class Features:
 
     def __init__(self, spark: SparkSession, base_dir: str, max_features: int = V.DEFAULT_MAX_FEATURES):
         root = job_dir(spark, "tfidf", base_dir)
-        items = V.build_description(collapsed(spark, base_dir))
-        items_path = write_version(items, f"{root}/items")
-        self.items = spark.read.parquet(items_path)
+        fingerprint = input_fingerprint(spark, [table_path(base_dir, "anime_raw")]) + f"-{max_features}"
+        self.items = stored(spark, f"{root}/items", fingerprint,
+                            lambda: V.build_description(collapsed(spark, base_dir)))
         tokens = V.tokenize(self.items)
-        vocab_path = write_version(V.fit_vocabulary(tokens, max_features=max_features), f"{root}/vocabulary")
-        self.vocabulary = spark.read.parquet(vocab_path)
-        n_items = self.items.select(F.count(F.lit(1))).scalar()
-        vectors = V.tfidf(tokens, self.vocabulary, n_items)
-        vec_path = write_version(vectors, f"{root}/vectors")
-        self.vectors = spark.read.parquet(vec_path)
+        self.vocabulary = stored(spark, f"{root}/vocabulary", fingerprint,
+                                 lambda: V.fit_vocabulary(tokens, max_features=max_features))
+
+        def vectors() -> DataFrame:
+            n_items = self.items.select(F.count(F.lit(1))).scalar()
+            return V.tfidf(tokens, self.vocabulary, n_items)
+
+        self.vectors = stored(spark, f"{root}/vectors", fingerprint, vectors)
 
     def packed_items(self) -> DataFrame:
         """Every item (with or without terms) as (cid, name, idx, val)."""
@@ -187,12 +189,14 @@ def recommend_for_watch_lists(spark: SparkSession, base_dir: str, k: int = 10) -
     packed = V.pack_vectors(profile, "user_id")
     excluded = (matched.select("user_id", F.col("title").alias("name")).distinct()
                 .join(feats.items.select("name", "item_id"), "name")
-                .groupBy("user_id").agg(F.collect_set("item_id").alias("excl")))
-    queries = (users.join(packed, "user_id", "left").join(excluded, "user_id", "left")
+                .select(F.col("user_id").alias("qid"), F.col("item_id").alias("cid")))
+    queries = (users.join(packed, "user_id", "left")
                .select(F.col("user_id").alias("qid"),
                        F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
-                       F.coalesce("val", F.array().cast("array<double>")).alias("val"), "excl"))
-    top = top_k_cosine(queries, feats.packed_items(), k=k, normalize_queries=True)
+                       F.coalesce("val", F.array().cast("array<double>")).alias("val")))
+    # The profiles are counted, then multiplied: store them once so both read the same rows.
+    queries = spark.read.parquet(write_version(queries, f"{job_dir(spark, 'watch_profiles', base_dir)}/packed"))
+    top = top_k_cosine(queries, feats.packed_items(), k=k, normalize_queries=True, exclusions=excluded)
     synopsis = feats.items.select(F.col("item_id").alias("cid"), "synopsis")
     return (top.join(synopsis, "cid")
             .select(F.col("qid").alias("user_id"), "rank", F.col("cid").alias("item_id"), "name", "synopsis",

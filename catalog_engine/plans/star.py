@@ -5,22 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catalog_engine.operators import normalize as N
-from catalog_engine.plans.catalog import CLEAN_CATALOG_SQL, clean_titles, raw_titles
+from catalog_engine.plans.catalog import CLEAN_CATALOG_SQL, raw_titles, stored_clean_titles
 from catalog_engine.session import job_dir
 from catalog_engine.sources.sinks import write_version
 
 
-def star_tables(spark: SparkSession, base_dir: str, materialize: bool = False) -> N.StarSchema:
-    """The nine normalized tables, built lazily from the raw table.
-
-    With ``materialize`` the clean table is written once and read back, so a job
-    with many outputs derives all of them from one stored copy instead of
-    repeating the cleaning lineage per output.
-    """
-    clean = clean_titles(spark, base_dir)
-    if materialize:
-        clean = spark.read.parquet(write_version(clean, f"{job_dir(spark, 'clean_snapshot', base_dir)}/clean"))
-    return N.normalize_catalog(clean)
+def star_tables(spark: SparkSession, base_dir: str) -> N.StarSchema:
+    """The nine normalized tables, built lazily from the stored clean catalog."""
+    return N.normalize_catalog(stored_clean_titles(spark, base_dir))
 
 
 def statistics_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +50,7 @@ def item_studios_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key violations of the raw table's item_id and of every normalized table."""
-    return N.key_violations(write_star_schema(spark, base_dir), raw=raw_titles(spark, base_dir))
+    return N.key_violations(star_tables(spark, base_dir), raw=raw_titles(spark, base_dir))
 
 
 class KeyViolationError(RuntimeError):
@@ -67,7 +59,7 @@ class KeyViolationError(RuntimeError):
 
 def write_star_schema(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """Write all nine tables (from one stored clean table) and return them as read back."""
-    tables = star_tables(spark, base_dir, materialize=True)
+    tables = star_tables(spark, base_dir)
     root = job_dir(spark, "star_schema", base_dir)
     return {name: spark.read.parquet(write_version(df, f"{root}/{name}")) for name, df in tables.items()}
 

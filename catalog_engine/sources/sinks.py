@@ -8,6 +8,7 @@ stays readable until the new one is complete.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -94,6 +95,39 @@ def write_version(df: DataFrame, root: str, compression: str = "zstd",
     return path
 
 
+# Bumped whenever a stored intermediate (clean table, features) changes meaning.
+PIPELINE_VERSION = "1"
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Short digest of the files under ``paths``: names, sizes and modification times."""
+    parts = [PIPELINE_VERSION]
+    for path in paths:
+        fs, jpath = _jvm_fs(spark, path)
+        if not fs.exists(jpath):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(jpath, True)
+        listed = []
+        while files.hasNext():
+            st = files.next()
+            listed.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        parts.append(";".join(sorted(listed)))
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
+def stored(spark: SparkSession, root: str, fingerprint: str, build, schema=None) -> DataFrame:
+    """The table ``build()`` makes from an input with this fingerprint, written once and then reused.
+
+    A complete stored version for the same fingerprint is read back instead of
+    being rebuilt; a changed input (or pipeline version) gives a new fingerprint.
+    """
+    folder = f"{root.rstrip('/')}/fp={fingerprint}"
+    path = latest_version(spark, folder) or write_version(build(), folder)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     path = latest_version(spark, root)
     if path is None:

@@ -51,10 +51,10 @@ def test_recommend_for_a_list(spark, tiny):
     _, vectors, cands = tiny
     profile = (vectors.filter(F.col("item_id").isin(1, 4)).groupBy("term", "term_index")
                .agg((F.sum("weight") / 2).alias("weight")).withColumn("item_id", F.lit(99)))
-    packed = V.pack_vectors(profile, "item_id").select(F.col("item_id").alias("qid"), "idx", "val",
-                                                       F.array(F.lit(1).cast("long"), F.lit(4).cast("long"))
-                                                       .alias("excl"))
-    got = [(r.name, round(r.similarity, 6)) for r in top_k_cosine(packed, cands, k=10, normalize_queries=True)
+    packed = V.pack_vectors(profile, "item_id").select(F.col("item_id").alias("qid"), "idx", "val")
+    listed = spark.createDataFrame([(99, 1), (99, 4)], "qid long, cid long")
+    got = [(r.name, round(r.similarity, 6))
+           for r in top_k_cosine(packed, cands, k=10, normalize_queries=True, exclusions=listed)
            .orderBy("rank").collect()]
     assert got == [("b", 0.707107), ("c", 0.615967), ("e", 0.0)]
 
