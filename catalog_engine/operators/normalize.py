@@ -165,17 +165,15 @@ def denormalize(tables) -> DataFrame:
     """Inner joins of the nine tables: one row per item x genre link x studio link.
 
     An item missing any link (NULL key, no genre or no studio token) is absent.
+    Surrogate keys only connect tables that all derive from the clean catalog,
+    and an item has a dimension key exactly when its value is not NULL, so the
+    join is computed from the clean rows and their token links without
+    numbering anything.
     """
     t = tables
-    return (t["items"]
-            .join(t["item_genres"].select("item_id", "genre_id"), "item_id")
-            .join(t["genres"], "genre_id")
-            .join(t["item_studios"].select("item_id", "studio_id"), "item_id")
-            .join(t["studios"], "studio_id")
-            .join(t["ratings"], "rating_id")
-            .join(t["statistics"], "statistic_id")
-            .join(t["premieres"], "premiered_id")
-            .join(t["item_types"], "item_type_id")
+    clean = t.clean.dropna(subset=["rating", "premiered", "item_type"]).drop("studio", "genres")
+    return (clean.join(t["genre_links"].select("item_id", "genre"), "item_id")
+            .join(t["studio_links"].select("item_id", "studio"), "item_id")
             .select("item_id", "name", "synopsis", "episodes", "status", "duration_min", "genre", "studio",
                     "rating", "premiered", "item_type", "ranking", "popularity"))
 
@@ -188,23 +186,16 @@ def collapse_catalog(tables) -> DataFrame:
     """One row per distinct title record with its sorted, distinct genre and studio lists.
 
     Equivalent to grouping the denormalized join by its ten scalar columns, but
-    each bridge is reduced to one set per item first, so the genre x studio
-    fan-out is never built.  Items equal in all ten columns merge under their
-    lowest item_id; a NULL in any of them drops the row.
+    each item's genres and studios are first reduced to one set per item, so the
+    genre x studio fan-out is never built.  Items equal in all ten columns merge
+    under their lowest item_id; a NULL in any of them drops the row.
     """
     t = tables
-    genre_sets = (t["item_genres"].join(t["genres"], "genre_id")
-                  .groupBy("item_id").agg(F.collect_set("genre").alias("_g")))
-    studio_sets = (t["item_studios"].join(t["studios"], "studio_id")
-                   .groupBy("item_id").agg(F.collect_set("studio").alias("_s")))
-    wide = (t["items"]
-            .join(t["ratings"], "rating_id")
-            .join(t["statistics"], "statistic_id")
-            .join(t["premieres"], "premiered_id")
-            .join(t["item_types"], "item_type_id")
+    genre_sets = t["genre_links"].groupBy("item_id").agg(F.collect_set("genre").alias("_g"))
+    studio_sets = t["studio_links"].groupBy("item_id").agg(F.collect_set("studio").alias("_s"))
+    wide = (t.clean.dropna(subset=COLLAPSE_KEYS)
             .join(genre_sets, "item_id")
-            .join(studio_sets, "item_id")
-            .dropna(subset=COLLAPSE_KEYS))
+            .join(studio_sets, "item_id"))
     grouped = wide.groupBy(*COLLAPSE_KEYS).agg(
         F.min("item_id").alias("item_id"),
         F.array_distinct(F.flatten(F.collect_list("_g"))).alias("_g"),
