@@ -118,6 +118,17 @@ def latest_by_key(df: DataFrame, key: str = "item_id", order_by: list[str] | Non
     return pick_per_key(df, [key], order_by or ["load_batch", "crawled_at"], latest=True)
 
 
+def update_touched(df: DataFrame, touched: DataFrame, key: str, assignments: dict) -> DataFrame:
+    """Apply ``assignments`` (column -> Column) only to rows whose ``key`` is in ``touched``.
+
+    The other rows pass through unchanged: a semi join picks the rows to update,
+    an anti join the rest, and the two are unioned by name.
+    """
+    keys = touched.select(key).distinct()
+    updated = df.join(keys, key, "left_semi").withColumns(assignments)
+    return updated.unionByName(df.join(keys, key, "left_anti"))
+
+
 def clean_catalog(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Whole-table cleaning in order; returns (clean table, rejected rows with their rule).
 

@@ -41,9 +41,13 @@ def build_dimension(df: DataFrame, column: str, key: str) -> DataFrame:
 
 
 def build_list_dimension(df: DataFrame, column: str, key: str, label: str) -> DataFrame:
-    """Distinct tokens of a comma list with keys 1..n in code-point order."""
+    """Distinct tokens of a comma list with keys 1..n in code-point order.
+
+    Studio and genre names grow with the catalog, so they are numbered per
+    range partition rather than in one window.
+    """
     tokens = explode_list(df, column, keep=[], token=label).select(label).distinct()
-    return small_dense_key(tokens, [label], key).select(key, label)
+    return dense_key(tokens, [label], key).select(key, label)
 
 
 def build_bridge(df: DataFrame, column: str, dim: DataFrame, dim_key: str, label: str,

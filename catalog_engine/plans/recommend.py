@@ -204,8 +204,13 @@ def recommend_for_watch_lists(spark: SparkSession, base_dir: str, k: int = 10) -
 
 
 def title_watch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Watch-list entries and distinct users per resolved catalog title, most watched first."""
-    from pyspark.sql import Window
+    """Watch-list entries and distinct users per resolved catalog title, most watched first.
+
+    Entries are counted per (title, user) first, so a title on a large share of
+    all lists is combined map-side; the rank over all titles is numbered per
+    range partition rather than in one global window.
+    """
+    from catalog_engine.operators.keys import dense_key
 
     items = collapsed(spark, base_dir)
     index = items.groupBy("name").agg(F.min("item_id").alias("item_id"))
@@ -213,8 +218,8 @@ def title_watch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     per_user = (watch.join(index.withColumnRenamed("name", "title"), "title")
                 .groupBy("item_id", "title", "user_id").agg(F.count(F.lit(1)).alias("_e")))
     counts = per_user.groupBy("item_id", "title").agg(F.sum("_e").alias("entries"), F.count(F.lit(1)).alias("users"))
-    return counts.select(F.row_number().over(Window.orderBy(F.desc("entries"), F.asc("item_id"))).alias("rank"),
-                         "item_id", F.col("title").alias("name"), "entries", "users")
+    ranked = dense_key(counts, [F.desc("entries"), F.asc("item_id")], "rank")
+    return ranked.select("rank", "item_id", F.col("title").alias("name"), "entries", "users")
 
 
 def _loose(c) -> F.Column:

@@ -104,6 +104,11 @@ def top_by_members(spark: SparkSession, base_dir: str, n: int = 10, tables: N.St
                       "item_id", "name", "members")
 
 
+def preview(df: DataFrame, order_by: list, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a result in a stated order (a top-n, planned as one sorted limit)."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def _scores(t: N.StarSchema) -> DataFrame:
     return t.clean.select("score").filter(F.col("score").isNotNull())
 
