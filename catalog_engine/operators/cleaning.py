@@ -129,6 +129,37 @@ def update_touched(df: DataFrame, touched: DataFrame, key: str, assignments: dic
     return updated.unionByName(df.join(keys, key, "left_anti"))
 
 
+def stage_rules(raw: DataFrame) -> DataFrame:
+    """Steps (1)-(6) of the cleaning, plus ``rule``: the first range rule a row breaks (NULL if none)."""
+    staged = drop_blank_rows(raw)
+    staged = trim_columns(staged, ["studio"])
+    staged = replace_sentinels(staged)
+    staged = fill_defaults(staged)
+    staged = add_duration_minutes(staged)
+    staged = impute_group_mean(staged, "duration_min", "episodes")
+    return staged.withColumn("rule", first_broken_rule()).select(*raw.columns, "duration_min", "rule")
+
+
+def rejected_rows(staged: DataFrame) -> DataFrame:
+    """Rows a range rule rejects, with the rule's message."""
+    messages = F.create_map(*[x for k, v in RULE_MESSAGES.items() for x in (F.lit(k), F.lit(v))])
+    return staged.filter(F.col("rule").isNotNull()).withColumn("message", F.element_at(messages, F.col("rule")))
+
+
+CLEAN_COLUMNS = ["item_id", "name", "score", "ranking", "genres", "item_type", "studio", "premiered", "synopsis",
+                 "episodes", "status", "duration", "duration_min", "popularity", "rating", "members", "favorites",
+                 "crawler", "load_batch", "crawled_at"]
+
+
+def finish_clean(staged: DataFrame) -> DataFrame:
+    """Steps (7)-(9): drop rejected rows, shorten ratings, keep the earliest crawl per item_id.
+
+    Ties on (load_batch, crawled_at) fall to the remaining columns in table order.
+    """
+    kept = staged.filter(F.col("rule").isNull()).drop("rule").withColumn("rating", normalize_rating("rating"))
+    return dedup_by_key(kept).select(*CLEAN_COLUMNS)
+
+
 def clean_catalog(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Whole-table cleaning in order; returns (clean table, rejected rows with their rule).
 
@@ -137,26 +168,8 @@ def clean_catalog(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     minutes with the mean of equal episode counts; (7) reject range-rule
     breakers; (8) shorten ratings; (9) keep the earliest crawl per item_id.
     """
-    staged = drop_blank_rows(raw)
-    staged = trim_columns(staged, ["studio"])
-    staged = replace_sentinels(staged)
-    staged = fill_defaults(staged)
-    staged = add_duration_minutes(staged)
-    staged = impute_group_mean(staged, "duration_min", "episodes")
-    staged = staged.withColumn("_rule", first_broken_rule())
-    rejected = (staged.filter(F.col("_rule").isNotNull())
-                .withColumn("message", F.element_at(F.create_map(
-                    *[x for k, v in RULE_MESSAGES.items() for x in (F.lit(k), F.lit(v))]), F.col("_rule")))
-                .withColumnRenamed("_rule", "rule"))
-    kept = staged.filter(F.col("_rule").isNull()).drop("_rule")
-    kept = kept.withColumn("rating", normalize_rating("rating"))
-    # Ties on (load_batch, crawled_at) fall to the remaining columns in table order.
-    kept = kept.select(*[c for c in raw.columns], "duration_min")
-    clean = dedup_by_key(kept)
-    columns = ["item_id", "name", "score", "ranking", "genres", "item_type", "studio", "premiered", "synopsis",
-               "episodes", "status", "duration", "duration_min", "popularity", "rating", "members", "favorites",
-               "crawler", "load_batch", "crawled_at"]
-    return clean.select(*columns), rejected
+    staged = stage_rules(raw)
+    return finish_clean(staged), rejected_rows(staged)
 
 
 def validate_batches(df: DataFrame, batch: str = "load_batch") -> DataFrame:

@@ -30,14 +30,23 @@ def clean_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean
 
 
+def _raw_fingerprint(spark: SparkSession, base_dir: str) -> str:
+    return input_fingerprint(spark, [table_path(base_dir, "anime_raw")])
+
+
+def stored_staged_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows after steps (1)-(6) with the first rule each breaks, stored once per raw-table state."""
+    return stored(spark, job_dir(spark, "staged_titles", base_dir), _raw_fingerprint(spark, base_dir),
+                  lambda: C.stage_rules(raw_titles(spark, base_dir)))
+
+
 def stored_clean_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean catalog as a stored table, rebuilt only when the raw table's files change.
 
     Every report, the star schema and the recommender read this one copy.
     """
-    fingerprint = input_fingerprint(spark, [table_path(base_dir, "anime_raw")])
-    return stored(spark, f"{job_dir(spark, 'clean_snapshot', base_dir)}", fingerprint,
-                  lambda: clean_titles(spark, base_dir))
+    return stored(spark, job_dir(spark, "clean_snapshot", base_dir), _raw_fingerprint(spark, base_dir),
+                  lambda: C.finish_clean(stored_staged_titles(spark, base_dir)))
 
 
 def drop_blank_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,9 +139,10 @@ def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored clean table (rebuilt when the raw files change), with rejected rows quarantined.
 
-    Rejected rows are written with the first rule they break and its message.
+    Both come from one stored pass over the raw table; rejected rows are
+    written with the first rule they break and its message.
     """
-    _, rejected = C.clean_catalog(raw_titles(spark, base_dir))
+    rejected = C.rejected_rows(stored_staged_titles(spark, base_dir))
     write_version(rejected, f"{job_dir(spark, 'clean_catalog', base_dir)}/quarantine")
     return stored_clean_titles(spark, base_dir)
 
@@ -143,7 +153,7 @@ def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
     A row counts under the first rule it breaks (score, then ranking, then
     counts); rows with a blank name are dropped before the rules and never count.
     """
-    _, rejected = C.clean_catalog(raw_titles(spark, base_dir))
+    rejected = C.rejected_rows(stored_staged_titles(spark, base_dir))
     return rejected.groupBy("load_batch", "rule", "message").agg(F.count(F.lit(1)).alias("rows"))
 
 

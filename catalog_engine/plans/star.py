@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catalog_engine.operators import normalize as N
 from catalog_engine.plans.catalog import CLEAN_CATALOG_SQL, raw_titles, stored_clean_titles
@@ -71,9 +72,10 @@ def normalize_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     see; any violation fails the job.
     """
     written = write_star_schema(spark, base_dir)
-    violations = N.key_violations(written).limit(5).collect()
-    if violations:
-        raise KeyViolationError(f"star schema key violations: {violations}")
+    violations = N.key_violations(written)
+    found = violations.select(F.count(F.lit(1))).first()[0]
+    if found:
+        raise KeyViolationError(f"{found} star schema key violations, e.g. {violations.limit(5).collect()}")
     return written["items"]
 
 
