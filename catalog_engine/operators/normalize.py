@@ -69,13 +69,17 @@ class StarSchema:
     NAMES = ["items", "statistics", "premieres", "ratings", "item_types", "genres", "item_genres", "studios",
              "item_studios"]
 
-    def __init__(self, clean: DataFrame):
+    def __init__(self, clean: DataFrame, store=None):
+        """``store(name, build)``, when given, persists each keyed table on first use and returns it read back."""
         self.clean = clean
+        self._store = store
         self._built: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
-            self._built[name] = getattr(self, "_build_" + name)()
+            build = getattr(self, "_build_" + name)
+            keyed = name in self.NAMES or name == "numbered"
+            self._built[name] = self._store(name, build) if self._store and keyed else build()
         return self._built[name]
 
     def items(self):
@@ -125,9 +129,9 @@ class StarSchema:
         return build_bridge(self.clean, "studio", self["studios"], "studio_id", "studio", "item_studio_id")
 
 
-def normalize_catalog(clean: DataFrame) -> StarSchema:
+def normalize_catalog(clean: DataFrame, store=None) -> StarSchema:
     """The nine tables of the star schema from the clean catalog (one row per item_id)."""
-    return StarSchema(clean)
+    return StarSchema(clean, store)
 
 
 PRIMARY_KEYS = {

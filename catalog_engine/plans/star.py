@@ -7,13 +7,25 @@ from pyspark.sql import functions as F
 
 from catalog_engine.operators import normalize as N
 from catalog_engine.plans.catalog import CLEAN_CATALOG_SQL, raw_titles, stored_clean_titles
+from catalog_engine.sources.tables import table_path
 from catalog_engine.session import job_dir
-from catalog_engine.sources.sinks import write_version
+from catalog_engine.sources.sinks import input_fingerprint, stored
 
 
 def star_tables(spark: SparkSession, base_dir: str) -> N.StarSchema:
-    """The nine normalized tables, built lazily from the stored clean catalog."""
-    return N.normalize_catalog(stored_clean_titles(spark, base_dir))
+    """The nine normalized tables of the stored clean catalog.
+
+    Each keyed table is stored on first use, per state of the raw table's
+    files, so the normalization job, the key checks and the single-table
+    queries number rows once and then share the result.
+    """
+    root = job_dir(spark, "star_schema", base_dir)
+    fingerprint = input_fingerprint(spark, [table_path(base_dir, "anime_raw")])
+
+    def store(name, build):
+        return stored(spark, f"{root}/{name}", fingerprint, build)
+
+    return N.normalize_catalog(stored_clean_titles(spark, base_dir), store)
 
 
 def statistics_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,10 +71,9 @@ class KeyViolationError(RuntimeError):
 
 
 def write_star_schema(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """Write all nine tables (from one stored clean table) and return them as read back."""
+    """All nine tables, stored (built if this raw-table state has none yet) and read back."""
     tables = star_tables(spark, base_dir)
-    root = job_dir(spark, "star_schema", base_dir)
-    return {name: spark.read.parquet(write_version(df, f"{root}/{name}")) for name, df in tables.items()}
+    return {name: df for name, df in tables.items()}
 
 
 def normalize_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
