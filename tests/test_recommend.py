@@ -93,7 +93,7 @@ def test_vectors_have_unit_norm(spark, data_root):
     assert norms and all(abs(r.n - 1.0) < 1e-9 for r in norms)
 
 
-def test_approximate_top_k_contract(spark, data_root):
+def test_approximate_top_k_guarantees(spark, data_root):
     from catalog_engine.operators.approx_similarity import approx_top_k_cosine
     from catalog_engine.plans.recommend import Features
 
@@ -114,3 +114,18 @@ def test_approximate_top_k_contract(spark, data_root):
     kth = exact.groupBy("qid").agg(F.min("similarity").alias("kth"))
     hits = approx.join(kth, "qid").filter(F.col("similarity") >= F.col("kth") - 1e-9).count()
     assert hits / approx.count() >= 0.9
+
+
+def test_approximate_watchers_are_close(spark, data_root):
+    from catalog_engine.plans.recommend import approx_title_watchers
+    from catalog_engine.sources.tables import read_table
+
+    base = os.path.join(data_root, "sf0.01")
+    exact = (read_table(spark, base, "watch_lists").filter(F.col("title").isNotNull())
+             .groupBy("title").agg(F.count_distinct("user_id").alias("n")))
+    joined = approx_title_watchers(spark, base).join(exact, "title", "full_outer")
+    total = joined.count()
+    assert joined.filter(F.col("n").isNull() | F.col("users_estimate").isNull()).count() == 0
+    close = joined.filter(F.abs(F.col("users_estimate") - F.col("n")) <= 0.05 * F.col("n")).count()
+    assert close / total >= 0.95
+    assert joined.filter((F.col("n") < 10) & (F.col("users_estimate") != F.col("n"))).count() == 0
