@@ -366,3 +366,25 @@ SELECT l.studio, count(*) AS titles, CAST(sum(c.members) AS BIGINT) AS members_t
        sum(c.members) / count(c.members) AS members_mean
 FROM links l JOIN clean c ON l.item_id = c.item_id GROUP BY l.studio
 """
+
+CHART_DATASETS_SQL = f"""
+SELECT 'genre' AS chart, CAST(row_number() OVER (ORDER BY genre NULLS FIRST) AS INTEGER) AS position,
+       genre AS label, CAST(n AS DOUBLE) AS value FROM ({COUNT_BY_GENRE_SQL})
+UNION ALL
+SELECT 'studio', CAST(row_number() OVER (ORDER BY studio NULLS FIRST) AS INTEGER), studio, CAST(n AS DOUBLE)
+FROM ({COUNT_BY_STUDIO_SQL})
+UNION ALL
+SELECT 'status', CAST(row_number() OVER (ORDER BY status NULLS FIRST) AS INTEGER), status, CAST(n AS DOUBLE)
+FROM ({STATUS_SHARES_SQL})
+UNION ALL
+SELECT 'rating', rank, rating, CAST(n AS DOUBLE) FROM ({RATING_SHARES_SQL})
+UNION ALL
+SELECT 'year', rank, year, CAST(n AS DOUBLE) FROM ({COUNT_BY_YEAR_SQL})
+UNION ALL
+SELECT 'type', CAST(row_number() OVER (ORDER BY item_type NULLS FIRST) AS INTEGER), item_type, CAST(n AS DOUBLE)
+FROM ({TYPE_SHARES_SQL})
+UNION ALL
+SELECT 'top_members', rank, name, CAST(members AS DOUBLE) FROM ({TOP_BY_MEMBERS_SQL})
+UNION ALL
+SELECT 'score_histogram', bin, CAST(bin AS VARCHAR), CAST(n AS DOUBLE) FROM ({SCORE_HISTOGRAM_SQL})
+"""

@@ -198,3 +198,10 @@ WHERE name IS NOT NULL AND synopsis IS NOT NULL AND episodes IS NOT NULL AND sta
   AND ranking IS NOT NULL AND popularity IS NOT NULL
 GROUP BY name, synopsis, episodes, status, duration_min, rating, premiered, item_type, ranking, popularity
 """
+
+KEY_VIOLATIONS_SQL = """
+SELECT 'anime_raw.item_id' AS "check", 'repeated' AS kind, CAST(item_id AS VARCHAR) AS key_value, count(*) AS rows
+FROM anime_raw WHERE item_id IS NOT NULL GROUP BY item_id HAVING count(*) > 1
+UNION ALL
+SELECT 'anime_raw.item_id', 'null', NULL, count(*) FROM anime_raw WHERE item_id IS NULL HAVING count(*) > 0
+"""
