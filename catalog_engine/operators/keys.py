@@ -38,16 +38,19 @@ def dense_key(df: DataFrame, order_by: list, name: str, partitions: int | None =
     ensure_checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_cols(order_by)
-    ranged = (df.repartitionByRange(parts, *cols)
+    # Within a range partition sorted by the order, monotonically_increasing_id
+    # is (partition index << 33) + record number, so the record number is the
+    # row's place in its range without another shuffle.
+    ranged = (df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
               .withColumn("_range", F.spark_partition_id())
+              .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("long"), 33) + 1)
               .checkpoint(eager=True))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_range",
         (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna({"_offset": 0})
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*cols)))
-    return (local.join(F.broadcast(offsets), on="_range")
+    return (ranged.join(F.broadcast(offsets), on="_range")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_range", "_local", "_offset"))
 
