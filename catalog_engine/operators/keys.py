@@ -36,12 +36,14 @@ def dense_key(df: DataFrame, order_by: list, name: str, partitions: int | None =
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_cols(order_by)
     # Within a range partition sorted by the order, monotonically_increasing_id
     # is (partition index << 33) + record number, so the record number is the
     # row's place in its range without another shuffle.
-    ranged = (df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
+    # Without an explicit count, AQE sizes the ranges to the data by merging
+    # neighbouring ones, which keeps them in order.
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ranged = (ranged.sortWithinPartitions(*cols)
               .withColumn("_range", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("long"), 33) + 1)
               .checkpoint(eager=True))
