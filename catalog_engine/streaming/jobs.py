@@ -17,6 +17,9 @@ processing-time trigger.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +29,9 @@ from catalog_engine.operators import access as A
 from catalog_engine.operators import cleaning as C
 from catalog_engine.sources.sinks import _jvm_fs
 
+# The running-mean scan runs on executors; ship it by value, like the other task-side functions.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _source(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
@@ -112,43 +118,64 @@ def _versions(spark: SparkSession, root: str) -> list[str]:
 
 
 STATE_SCHEMA = "episodes int, sum_h long, n long"
+_SCAN_SCHEMA = "episodes int, load_batch int, mean_h long, sum_h long, n long, last boolean"
+
+
+def _running_means(pdf):
+    """One episode count's runs in order: the mean each run imputes, and the state after each run."""
+    import pandas as pd
+
+    pdf = pdf.sort_values("load_batch")
+    s = int(pdf["prior_sum"].iloc[0])
+    n = int(pdf["prior_n"].iloc[0])
+    out = []
+    for lb, ks, kn, r in zip(pdf["load_batch"], pdf["known_sum"], pdf["known_n"], pdf["missing"]):
+        s, n = s + int(ks), n + int(kn)
+        mean = (2 * s + n) // (2 * n) if n else None
+        if mean is not None:
+            s, n = s + mean * int(r), n + int(r)
+        out.append((int(pdf["episodes"].iloc[0]), int(lb), mean, s, n, False))
+    out[-1] = out[-1][:5] + (True,)
+    return pd.DataFrame(out, columns=["episodes", "load_batch", "mean_h", "sum_h", "n", "last"])
 
 
 def run_impute_stream(spark: SparkSession, source_dir: str, schema: T.StructType, output_dir: str,
                       state_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Fill missing minutes of arriving rows with the running mean of equal episode counts.
 
-    The running (sum of hundredths, count) per episode count is state: version
-    ``v=<batch>-<load_batch>`` holds it after that load batch, built from the
-    previous version plus the batch's output rows (imputed values included).
-    Stored rows are never revised.
+    The running (sum of hundredths, count) per episode count is state, one
+    version ``v=<batch id>`` per micro-batch.  Inside a micro-batch the crawl
+    runs are applied in ascending order: per (episodes, run) the known sum and
+    count and the number of missing values are aggregated, a scan over each
+    episode count's runs (a handful of rows per group) yields the mean every run
+    imputes -- earlier runs' imputed values included -- and one join fills the
+    rows.  Stored rows are never revised; a replayed batch reads the state of
+    the batches before it and rewrites the same output.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch = clean_stream_rows(batch)
-        loads = [r[0] for r in batch.select("load_batch").distinct().orderBy("load_batch").collect()]
-        for load in loads:
-            version = f"v={batch_id:012d}-{load:012d}"
-            earlier = [v for v in _versions(spark, state_dir) if v < version]
-            prior = (spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/{earlier[-1]}") if earlier
-                     else spark.createDataFrame([], STATE_SCHEMA))
-            rows = batch.filter(F.col("load_batch") == load)
-            known = rows.filter(F.col("duration_min").isNotNull()).groupBy("episodes").agg(
-                F.sum(to_hundredths("duration_min")).alias("sum_h"), F.count(F.lit(1)).alias("n"))
-            pool = prior.unionByName(known).groupBy("episodes").agg(F.sum("sum_h").alias("sum_h"),
-                                                                    F.sum("n").alias("n"))
-            mean = (half_up_div(F.col("sum_h"), F.col("n")) / 100.0).cast("double")
-            out = (rows.join(pool, "episodes", "left")
-                   .withColumn("duration_min", F.coalesce(F.col("duration_min"), mean))
-                   .drop("sum_h", "n"))
-            out = out.select(*rows.columns)
-            _overwrite_partitions(out, output_dir, ["load_batch"])
-            written = spark.read.parquet(output_dir).filter(F.col("load_batch") == load)
-            added = written.filter(F.col("duration_min").isNotNull()).groupBy("episodes").agg(
-                F.sum(to_hundredths("duration_min")).alias("sum_h"), F.count(F.lit(1)).alias("n"))
-            state = prior.unionByName(added).groupBy("episodes").agg(F.sum("sum_h").alias("sum_h"),
-                                                                     F.sum("n").alias("n"))
-            state.write.mode("overwrite").parquet(f"{state_dir}/{version}")
+        rows = clean_stream_rows(batch)
+        version = f"v={batch_id:012d}"
+        earlier = [v for v in _versions(spark, state_dir) if v < version]
+        prior = (spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/{earlier[-1]}") if earlier
+                 else spark.createDataFrame([], STATE_SCHEMA))
+        per_run = rows.groupBy("episodes", "load_batch").agg(
+            F.coalesce(F.sum(to_hundredths("duration_min")), F.lit(0)).cast("long").alias("known_sum"),
+            F.count("duration_min").alias("known_n"),
+            F.count_if(F.col("duration_min").isNull()).alias("missing"))
+        with_prior = per_run.join(prior.select("episodes", F.col("sum_h").alias("prior_sum"),
+                                               F.col("n").alias("prior_n")), "episodes", "left").fillna(
+            {"prior_sum": 0, "prior_n": 0})
+        scanned = with_prior.groupBy("episodes").applyInPandas(_running_means, schema=_SCAN_SCHEMA)
+        scanned = spark.read.parquet(_write_scratch(scanned, f"{state_dir}/scan/{version}"))
+        means = scanned.select("episodes", "load_batch", (F.col("mean_h") / 100.0).alias("_mean"))
+        out = (rows.join(means, ["episodes", "load_batch"], "left")
+               .withColumn("duration_min", F.coalesce(F.col("duration_min"), F.col("_mean")))
+               .select(*rows.columns))
+        _overwrite_partitions(out, output_dir, ["load_batch"])
+        touched = scanned.filter("last").select("episodes", "sum_h", "n")
+        state = (prior.join(touched.select("episodes"), "episodes", "left_anti").unionByName(touched))
+        state.write.mode("overwrite").parquet(f"{state_dir}/{version}")
 
     query = (_source(spark, source_dir, schema, files_per_trigger).writeStream
              .foreachBatch(step).option("checkpointLocation", checkpoint_dir)
@@ -157,6 +184,11 @@ def run_impute_stream(spark: SparkSession, source_dir: str, schema: T.StructType
     return spark.read.parquet(output_dir)
 
 
+def _write_scratch(df: DataFrame, path: str) -> str:
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
 def run_insert_new_stream(spark: SparkSession, source_dir: str, schema: T.StructType, output_dir: str,
                           seen_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Insert arriving rows only for titles never inserted before, across micro-batches and restarts.
