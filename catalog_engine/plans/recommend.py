@@ -203,6 +203,26 @@ def recommend_for_watch_lists(spark: SparkSession, base_dir: str, k: int = 10) -
                     "similarity"))
 
 
+def recommendation_coverage(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """How widely the watch-list recommender spreads: per recommended title, the users it reaches.
+
+    One row per title that appears in at least one user's top ``k``:
+    ``users`` = users it is recommended to, ``share`` = users / users with a
+    recommendation list, ``mean_rank`` = its average position in those lists;
+    ``rank`` orders titles by users descending, then item_id.  Titles never
+    recommended have no row, so the row count over the catalog size is the
+    recommender's coverage.
+    """
+    from catalog_engine.operators.keys import dense_key
+
+    recs = recommend_for_watch_lists(spark, base_dir, k)
+    listed = recs.select(F.count_distinct("user_id")).scalar()
+    per_title = recs.groupBy("item_id", "name").agg(F.count(F.lit(1)).alias("users"),
+                                                   F.avg("rank").alias("mean_rank"))
+    ranked = dense_key(per_title, [F.desc("users"), F.asc("item_id")], "rank")
+    return ranked.select("rank", "item_id", "name", "users", (F.col("users") / listed).alias("share"), "mean_rank")
+
+
 def title_watch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Watch-list entries and distinct users per resolved catalog title, most watched first.
 
@@ -362,3 +382,12 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY similarity
            FROM scored)
 SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, name, synopsis, similarity FROM ranked WHERE rank <= 10
 """
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH recs AS ({RECOMMEND_FOR_WATCH_LISTS_SQL}),
+per AS (SELECT item_id, any_value(name) AS name, count(*) AS users, avg(rank) AS mean_rank FROM recs
+        GROUP BY item_id)
+SELECT row_number() OVER (ORDER BY users DESC, item_id) AS rank, item_id, name, users,
+       users / (SELECT count(DISTINCT user_id) FROM recs) AS share, mean_rank
+FROM per
+"""
