@@ -27,7 +27,7 @@ def norm_permission(c) -> Column:
 def role_closure(principal_ids: DataFrame, memberships: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(principal_id, holder_id): each principal itself and every role reachable through memberships."""
     edges = memberships.select(F.col("member_id").alias("holder_id"), F.col("role_id").alias("next_id")).distinct()
-    closure = principal_ids.select("principal_id", F.col("principal_id").alias("holder_id")).distinct()
+    closure = principal_ids.select("principal_id", F.col("principal_id").alias("holder_id")).distinct().cache()
     frontier = closure
     for _ in range(max_rounds):
         step = (frontier.join(edges, "holder_id")
@@ -36,8 +36,14 @@ def role_closure(principal_ids: DataFrame, memberships: DataFrame, max_rounds: i
         if new.isEmpty():
             new.unpersist()
             break
-        closure = closure.unionByName(new).cache()
-        frontier = new
+        grown = closure.unionByName(new).cache()
+        grown.count()
+        if frontier is not closure:
+            frontier.unpersist()
+        closure.unpersist()
+        closure, frontier = grown, new
+    if frontier is not closure:
+        frontier.unpersist()
     return closure
 
 
