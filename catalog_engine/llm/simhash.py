@@ -124,11 +124,13 @@ def shard_links(values: list[int], radius: int) -> list[tuple[int, int]]:
 
 
 def near_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """(fingerprint, component_id) for fingerprints whose component's smallest doc_id is not their own.
+    """(fingerprint, component_id) for every distinct fingerprint; ``prints``: (doc_id, fingerprint).
 
-    ``prints``: (doc_id, fingerprint).
+    The result is checkpointed, so that a join of all documents with it can split a
+    fingerprint that very many of them share.
     """
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    ensure_checkpoint_dir(prints.sparkSession)
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
     cuts = [64 * band // (radius + 1) for band in range(radius + 2)]
     bands = F.array(*[F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << high - low) - 1))
                       for low, high in zip(cuts, cuts[1:])])
@@ -149,18 +151,15 @@ def near_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
 
     links = meet(shards, ["band", "value"], "fingerprint", SHARD_ROWS).mapInArrow(run, "a long, b long")
     components = connected_components(links)
-    return (nodes.join(components, "node").filter("component <> node")
-            .select("fingerprint", F.col("component").alias("component_id")))
+    return (nodes.join(components, "node", "left")
+            .select("fingerprint", F.coalesce("component", "node").alias("component_id")).checkpoint())
 
 
 def simhash_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Per document its fingerprint and the smallest doc_id that it reaches over links: (doc_id, fingerprint, component_id)."""
+    """(doc_id, fingerprint, component_id): the component is the smallest doc_id that a document reaches over links."""
     ensure_checkpoint_dir(documents.sparkSession)
     prints = fingerprints(documents, shingle_words).checkpoint()
-    moved = near_fingerprints(prints, radius)
-    own = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own"))
-    component = own.join(moved, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "own").alias("component_id"))
-    return prints.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(near_fingerprints(prints, radius), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
