@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 8 << 20
+BROADCAST_IDS = 4_000_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +19,17 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def sized(ids: DataFrame) -> DataFrame:
+    """Ids to join with, sent to every task if they are few enough; a join with more of them is a shuffle."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among the ids, a single column."""
+    dropped = ids.toDF("_dropped")
+    return documents.join(sized(dropped), documents["doc_id"] == dropped["_dropped"], "left_anti")
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds at most ``max_bytes`` of text, or one longer row.

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_engine.llm.batches import table, text_slices, texts, whole_groups
+from catalog_engine.llm.batches import table, text_slices, texts, whole_groups, without
 from catalog_engine.llm.linking import connected_components, meet
 from catalog_engine.session import ensure_checkpoint_dir
 
@@ -165,8 +165,7 @@ def simhash_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
 def keep_first(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The documents without near copies: of each component the one with the smallest doc_id stays."""
     found = simhash_components(documents, shingle_words, radius)
-    dropped = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("_dropped"))
-    return documents.join(dropped, documents["doc_id"] == dropped["_dropped"], "left_anti")
+    return without(documents, found.filter("doc_id <> component_id").select("doc_id"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
