@@ -154,9 +154,9 @@ def train(trusted: DataFrame, vocabulary_size: int = VOCABULARY, common_pairs: i
     interpolated = F.col("left") * F.col("lower")
     corrections = (pairs.join(F.broadcast(by_first), "first").join(F.broadcast(by_second), "second")
                    .select("pair", "n", F.log((own + interpolated) / interpolated).cast("float").alias("correction")))
-    frequent = common(corrections, common_pairs).toPandas().sort_values("pair")
-    at = (frequent["pair"].to_numpy(np.int64), frequent["correction"].to_numpy(np.float32))
-    bar = int(frequent["n"].min()) if len(frequent) else np.iinfo(np.int64).max
+    frequent = common(corrections, common_pairs).toArrow().sort_by("pair")
+    at = (frequent["pair"].to_numpy(), frequent["correction"].to_numpy())
+    bar = pc.min(frequent["n"]).as_py() or np.iinfo(np.int64).max
     return Model(vocabulary, np.log(left), np.log(lower), corrections.select("pair", "correction"), at,
                  corrections.filter(F.col("n") < bar).select("pair", "correction"))
 
