@@ -33,7 +33,7 @@ from catalog_engine.llm.unigram import SPACE, Lattice, Vocabulary, build_lattice
 
 SAMPLES = 2
 SEED = 17
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SCHEMA = "doc_id long, sample int, n_tokens long, log_prob double, log_inclusion double, ids array<int>"
 
 
