@@ -59,14 +59,17 @@ def duration_minutes(c) -> Column:
     secs = r"(?i)^([0-9]+) sec\.?\z"
 
     def grp(pattern: str, idx: int = 1) -> Column:
-        return F.regexp_extract(s, pattern, idx).try_cast("long")
+        # As a double: no number of digits overflows, and every sensible count is exact.
+        return F.regexp_extract(s, pattern, idx).try_cast("double")
 
+    seconds = grp(secs)
     return (
-        F.when(s.rlike(hr_min), (grp(hr_min) * 60 + grp(hr_min, 2)).cast("double"))
-        .when(s.rlike(per_ep), grp(per_ep).cast("double"))
-        .when(s.rlike(mins), grp(mins).cast("double"))
-        .when(s.rlike(hrs), (grp(hrs) * 60).cast("double"))
-        .when(s.rlike(secs), F.round(grp(secs).cast("decimal(38,0)") / F.lit(60), 2).cast("double"))
+        F.when(s.rlike(hr_min), grp(hr_min) * 60 + grp(hr_min, 2))
+        .when(s.rlike(per_ep), grp(per_ep))
+        .when(s.rlike(mins), grp(mins))
+        .when(s.rlike(hrs), grp(hrs) * 60)
+        .when(s.rlike(secs), F.when(seconds < 2**53, F.round(seconds.try_cast("decimal(38,0)") / F.lit(60), 2).cast("double"))
+              .otherwise(seconds / 60))
     )
 
 
@@ -116,6 +119,10 @@ def half_up_div(num: Column, den: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("long")
 
 
+LARGEST_MEASURE = 1e9  # sums of hundredths below this fit 64 bits for any realistic number of rows
+
+
 def to_hundredths(c) -> Column:
-    """A value with at most two decimals as an exact integer count of hundredths."""
-    return F.round(_col(c).cast("decimal(38,10)") * 100, 0).cast("long")
+    """A value with at most two decimals as an exact integer count of hundredths; NULL from a billion on."""
+    c = _col(c)
+    return F.when(F.abs(c) < LARGEST_MEASURE, F.round(c.try_cast("decimal(38,10)") * 100, 0).cast("long"))

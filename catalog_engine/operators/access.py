@@ -1,8 +1,8 @@
 """Permission audits over exported catalog tables: direct grants, effective permissions, request labels.
 
 These report on access, they never enforce it.  Role membership is followed to
-any depth with an iterative join (one round per level of nesting, stopping when
-a round adds nothing, so cycles end).  The permission catalog has a fixed size
+any depth by joining the reachable roles with themselves (each round doubles the
+depth, and a round that adds nothing is the last, so cycles end).  The permission catalog has a fixed size
 while the access log grows; the per-(principal, object, permission) summary the
 log is joined to therefore stays small, and AQE broadcasts it at run time.
 """
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalog_engine.session import ensure_checkpoint_dir
+
 OWNER_ROLE_ID = 16384  # the fixed database-owner role
 USER_TYPES = ("S", "U")  # SQL users and external users; 'R' is a role
 GRANTING_STATES = ("G", "W")  # grant, and grant with grant option
@@ -24,27 +26,24 @@ def norm_permission(c) -> Column:
     return F.upper(F.trim(c))
 
 
-def role_closure(principal_ids: DataFrame, memberships: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(principal_id, holder_id): each principal itself and every role reachable through memberships."""
-    edges = memberships.select(F.col("member_id").alias("holder_id"), F.col("role_id").alias("next_id")).distinct()
-    closure = principal_ids.select("principal_id", F.col("principal_id").alias("holder_id")).distinct().cache()
-    frontier = closure
-    for _ in range(max_rounds):
-        step = (frontier.join(edges, "holder_id")
-                .select("principal_id", F.col("next_id").alias("holder_id")).distinct())
-        new = step.join(closure, ["principal_id", "holder_id"], "left_anti").cache()
-        if new.isEmpty():
-            new.unpersist()
-            break
-        grown = closure.unionByName(new).cache()
-        grown.count()
-        if frontier is not closure:
-            frontier.unpersist()
-        closure.unpersist()
-        closure, frontier = grown, new
-    if frontier is not closure:
-        frontier.unpersist()
-    return closure
+def role_closure(principal_ids: DataFrame, memberships: DataFrame) -> DataFrame:
+    """(principal_id, holder_id): each principal itself and every role reachable through memberships.
+
+    The reachable roles are checkpointed after every round, so neither the plan nor
+    a lost executor's work grows with the depth.
+    """
+    ensure_checkpoint_dir(memberships.sparkSession)
+    reach = (memberships.select(F.col("member_id").alias("principal_id"), F.col("role_id").alias("holder_id"))
+             .distinct().checkpoint())
+    size, before = reach.count(), 0
+    while size > before:
+        further = reach.select(F.col("principal_id").alias("holder_id"), F.col("holder_id").alias("further_id"))
+        longer = reach.join(further, "holder_id").select("principal_id", F.col("further_id").alias("holder_id"))
+        reach = reach.unionByName(longer).distinct().checkpoint()
+        size, before = reach.count(), size
+    own = principal_ids.select("principal_id").distinct()
+    return own.select("principal_id", F.col("principal_id").alias("holder_id")).unionByName(
+        reach.join(own, "principal_id", "left_semi")).distinct()
 
 
 def _holder_grants(closure: DataFrame, grants: DataFrame) -> DataFrame:
@@ -80,10 +79,10 @@ def permission_summary(principals: DataFrame, grants: DataFrame, memberships: Da
     return per_perm, owners
 
 
-def label_requests(requests: DataFrame, per_perm: DataFrame, owners: DataFrame) -> DataFrame:
+def label_requests(requests: DataFrame, per_perm: DataFrame, owners: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Allowed when the owner role is a holder, else when some holder grants the permission on the
-    object or database-wide and no holder denies it on either.  Unknown principals are refused."""
-    req = requests.select("request_id", "principal_id", "object_id", norm_permission("permission").alias("permission"))
+    object or database-wide and no holder denies it on either.  Unknown principals are refused.  ``keep`` names further columns to hand on."""
+    req = requests.select(*keep, "request_id", "principal_id", "object_id", norm_permission("permission").alias("permission"))
     on_obj = per_perm.select("principal_id", "object_id", "permission",
                              F.col("granted").alias("_g_obj"), F.col("denied").alias("_d_obj"))
     on_db = per_perm.filter(F.col("object_id") == DATABASE_OBJECT_ID).select(
@@ -94,7 +93,7 @@ def label_requests(requests: DataFrame, per_perm: DataFrame, owners: DataFrame)
     granted = F.coalesce(F.col("_g_obj"), F.lit(False)) | F.coalesce(F.col("_g_db"), F.lit(False))
     denied = F.coalesce(F.col("_d_obj"), F.lit(False)) | F.coalesce(F.col("_d_db"), F.lit(False))
     allowed = F.coalesce(F.col("owner"), F.lit(False)) | (granted & ~denied)
-    return joined.select("request_id", "principal_id", "object_id", "permission", allowed.alias("allowed"))
+    return joined.select("request_id", "principal_id", "object_id", "permission", allowed.alias("allowed"), *keep)
 
 
 def access_decisions(log: DataFrame, principals: DataFrame, grants: DataFrame, memberships: DataFrame) -> DataFrame:

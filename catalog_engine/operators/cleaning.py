@@ -80,18 +80,16 @@ def impute_group_mean(df: DataFrame, column: str, by: str) -> DataFrame:
     """NULL ``column`` becomes the mean of its non-NULL values among rows with equal ``by``.
 
     Values carry at most two decimals, so the mean is computed in integer
-    hundredths and rounded half-up exactly.  The per-group (sum, count) table
-    has one row per distinct ``by``; AQE broadcasts it when it is small, which
-    also removes any skew from a large group.  No peers, or a NULL ``by``,
-    leaves the value NULL.
+    hundredths and rounded half-up exactly; values of a billion or more, which no
+    measure has, take no part in it.  Only rows that lack a value meet the per-group
+    (sum, count) table, so a large group with values moves nowhere.  No peers, or a
+    NULL ``by``, leaves the value NULL.
     """
-    stats = (df.filter(F.col(column).isNotNull() & F.col(by).isNotNull())
-             .groupBy(by)
-             .agg(F.sum(to_hundredths(column)).alias("_sum_h"), F.count(F.lit(1)).alias("_n")))
+    stats = (df.select(by, to_hundredths(column).alias("_h")).filter(F.col("_h").isNotNull() & F.col(by).isNotNull())
+             .groupBy(by).agg(F.sum("_h").alias("_sum_h"), F.count(F.lit(1)).alias("_n")))
     mean = (half_up_div(F.col("_sum_h"), F.col("_n")) / 100.0).cast("double")
-    return (df.join(stats, on=by, how="left")
-            .withColumn(column, F.coalesce(F.col(column), mean))
-            .drop("_sum_h", "_n"))
+    filled = df.filter(F.col(column).isNull()).join(stats, on=by, how="left").withColumn(column, mean)
+    return df.filter(F.col(column).isNotNull()).unionByName(filled.select(*df.columns))
 
 
 def pick_per_key(df: DataFrame, key: list[str], order_by: list[str], latest: bool = False) -> DataFrame:

@@ -73,35 +73,41 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
      .partitionBy(*partition_by).parquet(path))
 
 
-REJECTS_SCHEMA = "rule string, message string, rows long, violations long, batch_id int, load_batch int"
+VERDICTS_SCHEMA = "accepted boolean, rule string, message string, rows long, violations long, batch_id int, load_batch int"
 
 
-def run_validate_stream(spark: SparkSession, source_dir: str, schema: T.StructType, output_dir: str,
-                        rejects_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def run_validate_stream(spark: SparkSession, source_dir: str, schema: T.StructType, arrived_dir: str,
+                        verdicts_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Commit or reject each arriving crawl run (load_batch) as a whole by the range rules.
 
-    Committed rows go to ``output_dir`` and rejected runs, with the first failing
-    rule's message, to ``rejects_dir``; both are partitioned by load_batch and
-    overwritten per partition, so a replayed micro-batch is written once.
+    Rows are kept in ``arrived_dir`` by run and micro-batch.  When more rows of a run
+    arrive, the run is decided again from all of its rows; ``verdicts_dir`` holds the
+    latest decision per run, with the first failing rule's message.  Both are
+    overwritten per partition, so a replayed micro-batch is written once.  The
+    committed rows are those whose run stands accepted.
     """
     messages = F.create_map(*[x for k, v in C.RULE_MESSAGES.items() for x in (F.lit(k), F.lit(v))])
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        verdicts = C.validate_batches(batch)
-        committed = batch.join(verdicts.filter("accepted").select("load_batch"), "load_batch", "left_semi")
-        rejected = verdicts.filter(~F.col("accepted")).select(
-            "load_batch", F.col("first_rule").alias("rule"),
-            F.element_at(messages, F.col("first_rule")).alias("message"), "rows", "violations",
-            F.lit(batch_id).alias("batch_id"))
-        _overwrite_partitions(committed, output_dir, ["load_batch"])
-        _overwrite_partitions(rejected, rejects_dir, ["load_batch"])
+    stored = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        _overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), arrived_dir, ["load_batch", "batch_id"])
+        runs = [row["load_batch"] for row in batch.select("load_batch").distinct().collect()]
+        so_far = spark.read.schema(stored).parquet(arrived_dir).filter(
+            F.col("load_batch").isin(runs) & (F.col("batch_id") <= batch_id))
+        verdicts = C.validate_batches(so_far).select(
+            "accepted", F.col("first_rule").alias("rule"), F.element_at(messages, F.col("first_rule")).alias("message"),
+            "rows", "violations", F.lit(batch_id).alias("batch_id"), "load_batch")
+        _overwrite_partitions(verdicts, verdicts_dir, ["load_batch"])
 
     query = (_source(spark, source_dir, schema, files_per_trigger).writeStream
-             .foreachBatch(commit).option("checkpointLocation", checkpoint_dir)
+             .foreachBatch(decide).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     _await(query)
-    return spark.read.schema(schema).parquet(output_dir) if _has_data(spark, output_dir) else \
-        spark.createDataFrame([], schema)
+    if not _has_data(spark, verdicts_dir):
+        return spark.createDataFrame([], schema)
+    accepted = spark.read.schema(VERDICTS_SCHEMA).parquet(verdicts_dir).filter("accepted").select("load_batch")
+    return spark.read.schema(stored).parquet(arrived_dir).join(accepted, "load_batch", "left_semi").select(
+        *schema.fieldNames())
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -161,7 +167,7 @@ def run_impute_stream(spark: SparkSession, source_dir: str, schema: T.StructType
                  else spark.createDataFrame([], STATE_SCHEMA))
         per_run = rows.groupBy("episodes", "load_batch").agg(
             F.coalesce(F.sum(to_hundredths("duration_min")), F.lit(0)).cast("long").alias("known_sum"),
-            F.count("duration_min").alias("known_n"),
+            F.count(to_hundredths("duration_min")).alias("known_n"),
             F.count_if(F.col("duration_min").isNull()).alias("missing"))
         with_prior = per_run.join(prior.select("episodes", F.col("sum_h").alias("prior_sum"),
                                                F.col("n").alias("prior_n")), "episodes", "left").fillna(
@@ -172,7 +178,8 @@ def run_impute_stream(spark: SparkSession, source_dir: str, schema: T.StructType
         out = (rows.join(means, ["episodes", "load_batch"], "left")
                .withColumn("duration_min", F.coalesce(F.col("duration_min"), F.col("_mean")))
                .select(*rows.columns))
-        _overwrite_partitions(out, output_dir, ["load_batch"])
+        # By micro-batch as well: a run may arrive in several, and none replaces another's rows.
+        _overwrite_partitions(out.withColumn("batch_id", F.lit(batch_id)), output_dir, ["load_batch", "batch_id"])
         touched = scanned.filter("last").select("episodes", "sum_h", "n")
         state = (prior.join(touched.select("episodes"), "episodes", "left_anti").unionByName(touched))
         state.write.mode("overwrite").parquet(f"{state_dir}/{version}")
@@ -181,7 +188,7 @@ def run_impute_stream(spark: SparkSession, source_dir: str, schema: T.StructType
              .foreachBatch(step).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     _await(query)
-    return spark.read.parquet(output_dir)
+    return spark.read.parquet(output_dir).drop("batch_id")
 
 
 def _write_scratch(df: DataFrame, path: str) -> str:
@@ -220,20 +227,32 @@ def run_insert_new_stream(spark: SparkSession, source_dir: str, schema: T.Struct
 
 def run_access_stream(spark: SparkSession, source_dir: str, schema: T.StructType, principals: DataFrame,
                       grants: DataFrame, memberships: DataFrame, output_dir: str, checkpoint_dir: str,
-                      replay_horizon: str = "7 days", files_per_trigger: int = 1) -> DataFrame:
-    """Label access requests as they arrive, dropping replayed deliveries across micro-batches.
+                      files_per_trigger: int = 1) -> DataFrame:
+    """Label access requests as they arrive, each request_id once, however late it or a copy of it arrives.
 
-    Deduplication state is kept per request (with its timestamp) and purged once
-    the watermark passes ``replay_horizon``; a replay is an exact copy, so it
-    carries the original's timestamp.  The permission catalog is a static
+    Labelled requests are stored by the date of the request and by micro-batch.  A
+    copy carries the original's time, so a micro-batch is compared only with the
+    stored requests of the dates that it holds.  The permission catalog is a static
     side, summarized once.
     """
     per_perm, owners = A.permission_summary(principals, grants, memberships)
-    arriving = (_source(spark, source_dir, schema, files_per_trigger)
-                .withWatermark("requested_at", replay_horizon)
-                .dropDuplicates(["request_id", "requested_at"]))
-    labelled = A.label_requests(arriving, per_perm, owners)
-    query = (labelled.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(output_dir))
+    labels = "request_id long, principal_id long, object_id long, permission string, allowed boolean"
+    stored = f"{labels}, requested_on date, batch_id int"
+
+    def label(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["request_id"]).withColumn("requested_on", F.to_date("requested_at"))
+        if _has_data(spark, output_dir):
+            dates = [row[0] for row in new.select("requested_on").distinct().collect()]
+            known = spark.read.schema(stored).parquet(output_dir).filter(
+                F.col("requested_on").isin(dates) & (F.col("batch_id") < batch_id))
+            new = new.join(known.select("request_id"), "request_id", "left_anti")
+        labelled = A.label_requests(new, per_perm, owners, keep=("requested_on",))
+        _overwrite_partitions(labelled.withColumn("batch_id", F.lit(batch_id)), output_dir, ["requested_on", "batch_id"])
+
+    query = (_source(spark, source_dir, schema, files_per_trigger).writeStream
+             .foreachBatch(label).option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True).start())
     _await(query)
-    return spark.read.parquet(output_dir)
+    if not _has_data(spark, output_dir):
+        return spark.createDataFrame([], labels)
+    return spark.read.schema(stored).parquet(output_dir).drop("requested_on", "batch_id")

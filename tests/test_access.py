@@ -61,3 +61,12 @@ def test_effective_permissions_follow_role_cycles(catalog):
     assert rows[(2, 100, "SELECT")].via_role and not rows[(2, 100, "SELECT")].denied
     assert not rows[(3, 100, "SELECT")].via_role
     assert rows[(1, 0, "BACKUP LOG")].owner
+
+
+def test_role_chains_of_any_depth_and_cycles(spark):
+    # Made-up roles: a chain of 100, and three that are members of each other.
+    members = spark.createDataFrame([(i + 1, i) for i in range(100)] + [(201, 200), (202, 201), (200, 202), (200, 0)],
+                                    "role_id long, member_id long")
+    held = A.role_closure(spark.createDataFrame([(0,), (500,)], "principal_id long"), members).collect()
+    assert sorted(r.holder_id for r in held if r.principal_id == 0) == [*range(101), 200, 201, 202]
+    assert [r.holder_id for r in held if r.principal_id == 500] == [500]

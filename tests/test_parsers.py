@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from catalog_engine.functions.parsers import (duration_minutes, normalize_rating, parse_count, parse_rank,
                                               parse_score, release_year)
+from catalog_engine.operators.cleaning import impute_group_mean
 
 
 def _apply(spark, expr_fn, values, schema="v string"):
@@ -108,3 +109,13 @@ def test_tokenize_literals(spark, text, tokens):
     df = spark.createDataFrame([(1, text)], "item_id long, description string")
     got = [r.term for r in tokenize(df).orderBy("position").collect()]
     assert got == tokens
+
+
+def test_no_duration_text_overflows(spark):
+    # Made-up texts with absurd numbers.
+    texts = ["999999999999999999 hr. 1 min.", "9" * 400 + " min.", "9" * 30 + " sec.", "90 sec.", "2 hr."]
+    frame = spark.createDataFrame([(t, 1) for t in [*texts, None]], "duration string, episodes int")
+    minutes = frame.withColumn("duration_min", duration_minutes("duration"))
+    found = {r.duration: r.duration_min for r in minutes.collect()}
+    assert found[texts[0]] == 999999999999999999 * 60 + 1.0 and found["90 sec."] == 1.5 and found["2 hr."] == 120
+    assert {r.duration_min for r in impute_group_mean(minutes, "duration_min", "episodes").collect() if r.duration is None} == {60.75}
