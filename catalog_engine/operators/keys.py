@@ -4,8 +4,7 @@
 one partition: the rows are range-partitioned by the order, numbered within each
 range, and each range adds the row count of the ranges before it.  The table of
 per-range counts has one row per partition, so its size is bounded by the
-partition count, not by the data.  Small dimension tables (one row per distinct
-label) use a plain window instead.
+partition count, not by the data.
 """
 
 from __future__ import annotations
@@ -20,12 +19,6 @@ def _order_cols(order_by: list) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def small_dense_key(df: DataFrame, order_by: list, name: str) -> DataFrame:
-    """Keys 1..n for a table with few rows (distinct labels of a dimension)."""
-    w = Window.orderBy(*_order_cols(order_by))
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
-
-
 def dense_key(df: DataFrame, order_by: list, name: str, partitions: int | None = None) -> DataFrame:
     """Keys 1..n in ``order_by`` order for a table of any size.
 

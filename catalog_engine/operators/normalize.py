@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_engine.functions.parsers import release_year
-from catalog_engine.operators.keys import check_foreign_key, check_unique_key, dense_key, small_dense_key
+from catalog_engine.operators.keys import check_foreign_key, check_unique_key, dense_key
 
 MEASURES = ["ranking", "favorites", "score", "popularity", "members"]
 
@@ -37,7 +37,7 @@ def explode_list(df: DataFrame, column: str, keep: list[str], sep: str = ",",
 def build_dimension(df: DataFrame, column: str, key: str) -> DataFrame:
     """Distinct non-NULL values of ``column`` with keys 1..n in code-point order."""
     values = df.select(column).filter(F.col(column).isNotNull()).distinct()
-    return small_dense_key(values, [column], key).select(key, column)
+    return dense_key(values, [column], key).select(key, column)
 
 
 def build_list_dimension(df: DataFrame, column: str, key: str, label: str) -> DataFrame:
@@ -59,8 +59,8 @@ def build_bridge(df: DataFrame, column: str, dim: DataFrame, dim_key: str, label
 
 
 def number_items(clean: DataFrame) -> DataFrame:
-    """Clean items with ``statistic_id``: the rank of their item_id."""
-    return dense_key(clean, ["item_id"], "statistic_id")
+    """Clean items with ``statistic_id``: the rank of their item_id, found on the ids alone."""
+    return clean.join(dense_key(clean.select("item_id"), ["item_id"], "statistic_id"), "item_id")
 
 
 class StarSchema:

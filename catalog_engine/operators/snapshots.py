@@ -2,11 +2,9 @@
 
 A differential holds, per key, what changed since the full snapshot: keys only
 in the current table are inserts, keys only in the snapshot are deletes, and
-keys whose *set of distinct rows* differs are updates.  Rows are compared
-column by column with NULL-safe equality (never through a hash, where two
-different NULL positions can collide).  Both sides are deduplicated and joined
-on all columns, which hash-partitions by the whole row, so a key with many
-rows does not concentrate in one task.
+keys whose *set of distinct rows* differs are updates.  Both sides are grouped
+together by all columns, where NULLs are equal, and each distinct row notes which
+sides hold it; a key's rows only meet as these flags, combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -15,14 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _null_safe_all(left: DataFrame, right: DataFrame, columns: list[str]):
-    cond = None
-    for c in columns:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def snapshot_diff(current: DataFrame, base: DataFrame, key: str = "item_id") -> DataFrame:
     """(op, <all columns>) rows that turn ``base`` into ``current``.
 
@@ -30,21 +20,15 @@ def snapshot_diff(current: DataFrame, base: DataFrame, key: str = "item_id") ->
     'delete' gives one row with the key and every other column NULL.
     """
     columns = current.columns
-    cur = current.distinct().alias("cur")
-    old = base.select(*columns).distinct().alias("old")
-    cur_only = cur.join(old, _null_safe_all(cur, old, columns), "left_anti").select(key).distinct() \
-        .withColumn("_cur_changed", F.lit(True))
-    old_only = old.join(cur, _null_safe_all(old, cur, columns), "left_anti").select(key).distinct() \
-        .withColumn("_old_changed", F.lit(True))
-    cur_keys = current.select(key).distinct().withColumn("_in_cur", F.lit(True))
-    old_keys = base.select(key).distinct().withColumn("_in_old", F.lit(True))
-    changed = (cur_only.join(old_only, key, "full_outer")
-               .join(cur_keys, key, "left").join(old_keys, key, "left"))
-    op = (F.when(F.col("_in_old").isNull(), F.lit("insert"))
-          .when(F.col("_in_cur").isNull(), F.lit("delete"))
-          .otherwise(F.lit("update")))
+    sides = current.select("*", F.lit(True).alias("_current"), F.lit(False).alias("_base")).unionByName(
+        base.select(*columns, F.lit(False).alias("_current"), F.lit(True).alias("_base")))
+    rows = sides.groupBy(*columns).agg(F.max("_current").alias("_current"), F.max("_base").alias("_base"))
+    changed = rows.groupBy(key).agg(
+        F.max("_current").alias("_in_current"), F.max("_base").alias("_in_base"),
+        F.max(F.col("_current") != F.col("_base")).alias("_differs")).filter("_differs")
+    op = F.when(~F.col("_in_base"), "insert").when(~F.col("_in_current"), "delete").otherwise("update")
     classified = changed.select(key, op.alias("op"))
-    upserts = (classified.filter(F.col("op") != "delete").join(current.distinct(), key)
+    upserts = (classified.filter(F.col("op") != "delete").join(rows.filter("_current"), key)
                .select("op", *columns))
     deletes = classified.filter(F.col("op") == "delete").select(
         "op", *[F.col(c) if c == key else F.lit(None).cast(current.schema[c].dataType).alias(c) for c in columns])

@@ -36,7 +36,7 @@ def backup_differential(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def restore_from_backup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw table rebuilt from the full backup plus the differential, written to a new location."""
-    diff = differential(spark, base_dir)
+    diff = backup_differential(spark, base_dir)
     restored = snapshot_restore(read_table(spark, base_dir, "catalog_backup"), diff)
     path = write_version(restored, f"{job_dir(spark, 'backup', base_dir)}/restored")
     return spark.read.schema(RAW_TITLE_SCHEMA).parquet(path)
