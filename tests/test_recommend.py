@@ -93,16 +93,17 @@ def test_vectors_have_unit_norm(spark, data_root):
     assert norms and all(abs(r.n - 1.0) < 1e-9 for r in norms)
 
 
-def test_approximate_top_k_guarantees(spark, data_root):
+@pytest.mark.parametrize("folder, window", [("sf0.01", 128), ("sf0.1", 512)])
+def test_approximate_top_k_guarantees(spark, data_root, folder, window):
     from catalog_engine.operators.approx_similarity import approx_top_k_cosine
     from catalog_engine.plans.recommend import Features
 
-    feats = Features(spark, os.path.join(data_root, "sf0.01"))
+    feats = Features(spark, os.path.join(data_root, folder))
     items = feats.packed_items().cache()
     queries = items.select(F.col("cid").alias("qid"), "idx", "val")
     exact = top_k_cosine(queries, items, k=10, exclude_self=True)
-    # A window much smaller than the catalog, so the result really is approximate.
-    approx = approx_top_k_cosine(items, k=10, tables=24, window=128).cache()
+    # Windows much smaller than the catalog, so the results really are approximate.
+    approx = approx_top_k_cosine(items, k=10, window=window).cache()
     per_item = approx.groupBy("qid").agg(F.count(F.lit(1)).alias("c"), F.count_distinct("cid").alias("d"),
                                          F.max((F.col("qid") == F.col("cid")).cast("int")).alias("self"))
     assert per_item.count() == items.count()
@@ -113,7 +114,8 @@ def test_approximate_top_k_guarantees(spark, data_root):
         assert abs(sum(w * b.get(t, 0.0) for t, w in a.items()) - r.similarity) < 1e-6
     kth = exact.groupBy("qid").agg(F.min("similarity").alias("kth"))
     hits = approx.join(kth, "qid").filter(F.col("similarity") >= F.col("kth") - 1e-9).count()
-    assert hits / approx.count() >= 0.9
+    recall = hits / approx.count()
+    assert recall >= 0.9
 
 
 def test_approximate_watchers_are_close(spark, data_root):
