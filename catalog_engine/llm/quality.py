@@ -10,10 +10,12 @@ are a table as large as the trusted text makes it.  The most common pairs are
 looked up where the documents are; all others meet the table in a join that is
 sharded by pair, and their corrections are summed up per document.
 
-A tenth of the trusted documents is left out of training.  A language's bar is a high
-quantile of their perplexities, so that it holds for text the model has not seen.
-Documents above the bar are rejected; languages without a bar take the one of all
-left-out documents together.
+A tenth of the trusted documents is left out of training.  They give each language its
+typical word and its bar, so that both hold for text the model has not seen.  A few
+words say little about a text: every document is judged as if some more words, all
+typical ones, stood in it, which moves short documents most.  The bar is a high
+quantile of the perplexities found so, and documents above it are rejected.  Languages
+without trusted documents take the values of all left-out documents together.
 
 Null and empty texts, and texts that are all white space, hold no words and are
 rejected.  Null languages are a language of their own, repeated labels count once
@@ -31,7 +33,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_engine.llm.batches import encode_words, sized, table, text_slices, texts, without
@@ -40,7 +42,8 @@ from catalog_engine.session import work_dir
 VOCABULARY = 8192
 COMMON_PAIRS = 1 << 19
 LEFT_OUT = 10  # one trusted document in so many sets the bar
-QUANTILE = 0.995
+QUANTILE = 0.998
+TYPICAL_WORDS = 30  # so many are added to every document before it is judged
 START, UNKNOWN, FIRST_WORD = 0, 1, 2
 
 
@@ -191,8 +194,21 @@ def perplexities(documents: DataFrame, model: Model) -> DataFrame:
     return found.select("doc_id", "n_words", F.exp(-F.col("log_prob") / F.nullif("n_words", F.lit(0))).alias("perplexity"))
 
 
+def by_language(unseen: DataFrame, value: Column) -> Column:
+    """An aggregate of the left-out documents per language, as an expression over ``lang``; null without any of them."""
+    found = {row["lang"]: row["value"] for row in unseen.cube("lang").agg(value.alias("value")).collect()
+             if row["value"] is not None}
+    general = F.lit(found.pop(None, None)).cast("double")
+    if not found:
+        return general
+    return F.coalesce(F.create_map(*[F.lit(x) for pair in found.items() for x in pair])[F.col("lang")], general)
+
+
 def classify(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """(doc_id, lang, n_words, perplexity, bar, kept) of every document; ``labels``: (doc_id, quality), 1 for trusted."""
+    """(doc_id, lang, n_words, perplexity, judged, bar, kept) of every document; ``labels``: (doc_id, quality), 1 for trusted.
+
+    ``judged`` is the perplexity with the typical words added, which is held against the bar.
+    """
     trusted = labels.filter("quality = 1").select(F.col("doc_id").cast("long").alias("trusted_id")).distinct()
     left_out = F.pmod(F.xxhash64("trusted_id"), F.lit(LEFT_OUT)) == 0
     model = train(documents.join(sized(trusted.filter(~left_out)), F.col("doc_id") == F.col("trusted_id"), "left_semi").select("text"))
@@ -200,14 +216,15 @@ def classify(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE
     scored = stored(perplexities(documents, model))
     languages = documents.select(F.col("doc_id").alias("id"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
     scored = scored.join(languages.groupBy("id").agg(F.min("lang").alias("lang")), F.col("doc_id") == F.col("id")).drop("id")
-    unseen = scored.join(trusted.filter(left_out), F.col("doc_id") == F.col("trusted_id"), "left_semi")
-    bar = F.percentile_approx("perplexity", quantile, 10_000)
-    bars = {row["lang"]: row["bar"] for row in unseen.cube("lang").agg(bar.alias("bar")).collect() if row["bar"]}
-    general = bars.pop(None, float("inf"))
-    by_language = documents.sparkSession.createDataFrame(list(bars.items()), "lang string, bar double")
-    judged = scored.join(F.broadcast(by_language), "lang", "left").withColumn("bar", F.coalesce("bar", F.lit(general)))
-    return judged.select("doc_id", "lang", "n_words", "perplexity", "bar",
-                         F.coalesce(F.col("perplexity") <= F.col("bar"), F.lit(False)).alias("kept"))
+    unseen = stored(scored.join(trusted.filter(left_out), F.col("doc_id") == F.col("trusted_id"), "left_semi"))
+
+    surprise = F.col("n_words") * F.log("perplexity")
+    typical = F.coalesce(by_language(unseen, F.sum(surprise) / F.sum("n_words")), F.log("perplexity"))
+    judged = F.exp((surprise + TYPICAL_WORDS * typical) / (F.col("n_words") + TYPICAL_WORDS))
+    bar = by_language(unseen.withColumn("judged", judged), F.percentile_approx("judged", quantile, 10_000))
+    return (scored.withColumns({"judged": judged, "bar": F.coalesce(bar, F.lit(float("inf")))})
+            .select("doc_id", "lang", "n_words", "perplexity", "judged", "bar",
+                    F.coalesce(F.col("judged") <= F.col("bar"), F.lit(False)).alias("kept")))
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:

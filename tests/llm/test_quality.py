@@ -48,8 +48,17 @@ def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     judged = document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     kept = {(r.quality, r.kept): r["count"] for r in judged.groupBy("quality", "kept").count().collect()}
-    assert kept[1, True] / (kept[1, True] + kept[1, False]) > 0.98
-    assert kept[0, False] / (kept[0, True] + kept[0, False]) > 0.7
+    assert kept[1, True] / (kept[1, True] + kept[1, False]) > 0.985
+    assert kept[0, False] / (kept[0, True] + kept[0, False]) > 0.8
+
+
+def test_short_documents_are_judged_mildly(spark, documents):
+    rng = random.Random(3)
+    usual = [" ".join(rng.choices("abcdefgh", k=40)) for _ in range(400)]
+    labels = spark.createDataFrame([(i, 1) for i in range(400)], "doc_id long, quality int")
+    rows = {r.doc_id: r for r in classify(documents([*usual, "unheard", "unheard " * 100]), labels).collect()}
+    assert rows[400].judged < rows[401].judged and math.isclose(rows[401].bar, rows[400].bar)
+    assert not rows[401].kept and sum(rows[i].kept for i in range(400)) >= 395
 
 
 def test_odd_rows(spark, documents):
