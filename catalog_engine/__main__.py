@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from catalog_engine.plans import access, backup, catalog, crawl, recommend, reports, star
+from catalog_engine.plans import access, backup, catalog, crawl, recommend, refresh, reports, star
 
-MODULES = [catalog, star, reports, recommend, crawl, access, backup]
+MODULES = [catalog, star, reports, recommend, crawl, access, backup, refresh]
 
 
 def jobs() -> dict:

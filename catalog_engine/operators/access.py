@@ -70,7 +70,11 @@ def effective_permissions(principals: DataFrame, grants: DataFrame, memberships:
 
 def permission_summary(principals: DataFrame, grants: DataFrame, memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(per (principal, object, permission): granted/denied by any holder; per principal: owner flag)."""
-    closure = role_closure(principals.select("principal_id"), memberships)
+    return summarize_holders(role_closure(principals.select("principal_id"), memberships), grants)
+
+
+def summarize_holders(closure: DataFrame, grants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same from a role closure that is already at hand."""
     owners = closure.groupBy("principal_id").agg(F.max(F.col("holder_id") == OWNER_ROLE_ID).alias("owner"))
     per_perm = _holder_grants(closure, grants).groupBy("principal_id", "object_id", "permission").agg(
         F.max(F.col("state").isin(list(GRANTING_STATES))).alias("granted"),
@@ -102,6 +106,34 @@ def access_decisions(log: DataFrame, principals: DataFrame, grants: DataFrame, m
     return label_requests(log.dropDuplicates(["request_id"]), per_perm, owners)
 
 
+def grant_usage(log: DataFrame, principals: DataFrame, grants: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Per permission granted: the allowed requests that it covers, their users, and the latest of them.
+
+    Whether a request is allowed depends only on who asks for what, so the log is first
+    reduced to one row per principal, object and permission.  A database-wide grant
+    covers requests for any object, and a grant to a role those of all who reach the role.
+    """
+    closure = role_closure(principals.select("principal_id"), memberships)
+    asked = (log.dropDuplicates(["request_id"])
+             .groupBy("principal_id", "object_id", norm_permission("permission").alias("permission"))
+             .agg(F.min("request_id").alias("request_id"), F.count(F.lit(1)).alias("requests"),
+                  F.max("requested_at").alias("last_used")))
+    allowed = label_requests(asked, *summarize_holders(closure, grants), keep=("requests", "last_used")).filter("allowed")
+    covering = F.explode(F.array_distinct(F.array("object_id", F.lit(DATABASE_OBJECT_ID).cast("long"))))
+    used = (allowed.select("principal_id", "permission", "requests", "last_used", covering.alias("object_id"))
+            .join(closure, "principal_id").groupBy("holder_id", "object_id", "permission")
+            .agg(F.sum("requests").alias("requests"), F.count_distinct("principal_id").alias("users"),
+                 F.max("last_used").alias("last_used"))
+            .select(F.col("holder_id").alias("_holder"), F.col("object_id").alias("_object"),
+                    F.col("permission").alias("_permission"), "requests", "users", "last_used"))
+    given = grants.filter(F.col("state").isin(list(GRANTING_STATES)))
+    same = ((F.col("principal_id") == F.col("_holder")) & (F.col("object_id") == F.col("_object"))
+            & (norm_permission("permission") == F.col("_permission")))
+    return given.join(used, same, "left").select(
+        "principal_id", "object_id", "permission", "state", F.coalesce("requests", F.lit(0)).cast("long").alias("requests"),
+        F.coalesce("users", F.lit(0)).cast("long").alias("users"), "last_used")
+
+
 def audit_user_grants(principals: DataFrame, grants: DataFrame, objects: DataFrame) -> DataFrame:
     """Every direct grant of every user, with the object's name where one matches (NULL otherwise)."""
     users = principals.filter(F.col("principal_type").isin(list(USER_TYPES))).select(

@@ -8,6 +8,8 @@ whole, and ties are broken deterministically by the remaining columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,22 +78,32 @@ def add_duration_minutes(df: DataFrame, source: str = "duration", target: str =
     return df.withColumn(target, duration_minutes(source))
 
 
-def impute_group_mean(df: DataFrame, column: str, by: str) -> DataFrame:
-    """NULL ``column`` becomes the mean of its non-NULL values among rows with equal ``by``.
+def group_means(df: DataFrame, column: str, by: str) -> DataFrame:
+    """(by, mean): per non-NULL ``by``, the mean of the non-NULL values.
 
     Values carry at most two decimals, so the mean is computed in integer
     hundredths and rounded half-up exactly; values of a billion or more, which no
-    measure has, take no part in it.  Only rows that lack a value meet the per-group
-    (sum, count) table, so a large group with values moves nowhere.  No peers, or a
-    NULL ``by``, leaves the value NULL.
+    measure has, take no part in it.
     """
     stats = (df.select(by, to_hundredths(column).alias("_h")).filter(F.col("_h").isNotNull() & F.col(by).isNotNull())
              .groupBy(by).agg(F.sum("_h").alias("_sum_h"), F.count(F.lit(1)).alias("_n")))
-    mean = (half_up_div(F.col("_sum_h"), F.col("_n")) / 100.0).cast("double")
-    filled = df.filter(F.col(column).isNull()).join(stats, on=by, how="left").withColumn(column, mean)
+    return stats.select(by, (half_up_div(F.col("_sum_h"), F.col("_n")) / 100.0).cast("double").alias("mean"))
+
+
+def fill_missing(df: DataFrame, means: DataFrame, column: str, by: str) -> DataFrame:
+    """NULL ``column`` becomes the mean of its ``by``; without one it stays NULL.
+
+    Only rows that lack a value meet the means, so a large group with values moves nowhere.
+    """
+    filled = df.filter(F.col(column).isNull()).join(means, on=by, how="left").withColumn(column, F.col("mean"))
     return df.filter(F.col(column).isNotNull()).unionByName(filled.select(*df.columns))
 
 
+def impute_group_mean(df: DataFrame, column: str, by: str) -> DataFrame:
+    """NULL ``column`` becomes the mean of its non-NULL values among rows with equal ``by``."""
+    return fill_missing(df, group_means(df, column, by), column, by)
+
+
 def pick_per_key(df: DataFrame, key: list[str], order_by: list[str], latest: bool = False) -> DataFrame:
     """One row per ``key``: the smallest (or largest) by ``order_by``.
 
@@ -116,25 +128,31 @@ def latest_by_key(df: DataFrame, key: str = "item_id", order_by: list[str] | Non
     return pick_per_key(df, [key], order_by or ["load_batch", "crawled_at"], latest=True)
 
 
-def update_touched(df: DataFrame, touched: DataFrame, key: str, assignments: dict) -> DataFrame:
-    """Apply ``assignments`` (column -> Column) only to rows whose ``key`` is in ``touched``.
+def update_touched(df: DataFrame, touched: DataFrame, key: str,
+                   assignments: dict | Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``assignments`` only to rows whose ``key`` is in ``touched``: column -> Column, or a step over these rows.
 
     The other rows pass through unchanged: a semi join picks the rows to update,
     an anti join the rest, and the two are unioned by name.
     """
     keys = touched.select(key).distinct()
-    updated = df.join(keys, key, "left_semi").withColumns(assignments)
+    updated = df.join(keys, key, "left_semi")
+    updated = assignments(updated) if callable(assignments) else updated.withColumns(assignments)
     return updated.unionByName(df.join(keys, key, "left_anti"))
 
 
-def stage_rules(raw: DataFrame) -> DataFrame:
-    """Steps (1)-(6) of the cleaning, plus ``rule``: the first range rule a row breaks (NULL if none)."""
+def stage_rules(raw: DataFrame, impute: bool = True) -> DataFrame:
+    """Steps (1)-(6) of the cleaning, plus ``rule``: the first range rule a row breaks (NULL if none).
+
+    Without ``impute`` missing minutes stay missing, for rows that are to be filled in later.
+    """
     staged = drop_blank_rows(raw)
     staged = trim_columns(staged, ["studio"])
     staged = replace_sentinels(staged)
     staged = fill_defaults(staged)
     staged = add_duration_minutes(staged)
-    staged = impute_group_mean(staged, "duration_min", "episodes")
+    if impute:
+        staged = impute_group_mean(staged, "duration_min", "episodes")
     return staged.withColumn("rule", first_broken_rule()).select(*raw.columns, "duration_min", "rule")
 
 

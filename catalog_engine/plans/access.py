@@ -46,6 +46,11 @@ def denied_access_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         "principal_id", F.coalesce("_known", F.lit(False)).alias("known"), "requests", "refused")
 
 
+def grant_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often and when each granted permission was last needed; unused grants show as 0."""
+    return A.grant_usage(read_table(spark, base_dir, "access_log"), *_catalog(spark, base_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).  Role chains are followed with a recursive CTE whose
 # UNION (not UNION ALL) ends cycles.
@@ -110,3 +115,21 @@ SELECT d.principal_id, bool_or(p.principal_id IS NOT NULL) AS known, count(*) AS
        count(*) FILTER (WHERE NOT d.allowed) AS refused
 FROM d LEFT JOIN principals p ON d.principal_id = p.principal_id GROUP BY d.principal_id
 """
+
+GRANT_USAGE_SQL = f"""
+WITH RECURSIVE {_holders_sql(False)},
+d AS ({ACCESS_DECISIONS_SQL}),
+times AS (SELECT request_id, max(requested_at) AS requested_at FROM access_log GROUP BY request_id),
+used AS (
+  SELECT g.principal_id, g.object_id, g.permission, d.request_id, d.principal_id AS requester, t.requested_at
+  FROM d JOIN times t ON d.request_id = t.request_id
+  JOIN holders h ON h.principal_id = d.principal_id
+  JOIN permission_grants g ON g.principal_id = h.holder_id AND upper(trim(g.permission)) = d.permission
+                          AND (g.object_id = d.object_id OR g.object_id = 0)
+  WHERE d.allowed)
+SELECT g.principal_id, g.object_id, g.permission, g.state, count(DISTINCT u.request_id) AS requests,
+       count(DISTINCT u.requester) AS users, max(u.requested_at) AS last_used
+FROM permission_grants g
+LEFT JOIN used u ON u.principal_id = g.principal_id AND u.object_id = g.object_id AND u.permission = g.permission
+WHERE g.state IN ('G', 'W') GROUP BY g.principal_id, g.object_id, g.permission, g.state
+"""
