@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from catalog_engine.functions.parsers import strip_ws
 from catalog_engine.functions.stopwords import ENGLISH_STOP_WORDS
 from catalog_engine.operators import text_vectors as V
+from catalog_engine.operators.close_texts import close_pairs
 from catalog_engine.operators.similarity import top_k_cosine
 from catalog_engine.plans.star import COLLAPSED_CATALOG_SQL, collapsed
 from catalog_engine.session import job_dir
@@ -258,6 +259,24 @@ def unresolved_watch_titles(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("title", "entries", "users", F.coalesce("loose_match", F.lit(False)).alias("loose_match")))
 
 
+def suggest_catalog_titles(spark: SparkSession, base_dir: str, most: int = 2) -> DataFrame:
+    """For every typed title that the catalog lacks, the catalog title most likely meant, at most ``most`` edits away.
+
+    Case and outer white space do not count.  Titles without a close one keep their row, with NULLs.
+    """
+    items = Features(spark, base_dir).items.select("item_id", "name")
+    typed = (read_table(spark, base_dir, "watch_lists").select("title")
+             .unionByName(read_table(spark, base_dir, "seed_requests").select("title")).filter(F.col("title").isNotNull())
+             .groupBy("title").agg(F.count(F.lit(1)).alias("mentions"))
+             .join(items.select(F.col("name").alias("title")), "title", "left_anti"))
+    meant = items.groupBy(_loose("name").alias("right")).agg(F.min(F.struct("name", "item_id")).alias("item"))
+    pairs = close_pairs(typed.select(_loose("title")).distinct(), meant.select("right"), most)
+    best = (pairs.join(meant, "right").groupBy("left")
+            .agg(F.min(F.struct("distance", "item.name", "item.item_id")).alias("best")))
+    return typed.join(best, _loose("title") == F.col("left"), "left").select(
+        "title", "best.item_id", "best.name", "best.distance", "mentions")
+
+
 def approx_title_watchers(spark: SparkSession, base_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct users per watch-list title from mergeable HLL sketches.
 
