@@ -6,6 +6,7 @@ heading, and whether it stands in an article, in a container marked as
 boilerplate (navigation, advert, comments, ...) or in neither.  A small decision
 tree, grown from the labelled blocks beside this module, decides on each block from
 these and from the word counts and link densities of the blocks before and after it.
+The blocks that stay are joined with an empty line between them.
 
 Null pages give an empty text, as do pages without a main text.  Repeated rows
 give repeated results, an empty table gives no rows, very long pages are read in
@@ -179,7 +180,7 @@ def main_text(html: str, tree: tuple | float) -> str:
         return ""
     kept, words, linked, headings, containers = zip(*blocks)
     rows = block_features(words, linked, headings, containers)
-    return "\n".join(text for text, row in zip(kept, rows) if predict(tree, row))
+    return "\n\n".join(text for text, row in zip(kept, rows) if predict(tree, row))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -16,11 +16,11 @@ PAGES = {
         f"<html><head><title>T</title><style>p{{}}</style></head><body><nav><a href=x>Home</a></nav><article><h1>Bridge</h1>"
         f"<p>{LONG}<p>Yes &amp;\n <b>no</b>.<aside>Our newsletter comes weekly and tells you everything that happened</aside>"
         f"<div class='comments'><p>{LONG}</p></div></article><footer>&copy; Us</footer>",
-        f"Bridge\n{LONG}\nYes & no."),
+        f"Bridge\n\n{LONG}\n\nYes & no."),
     "plain containers": (
         f"<body class='has-sidebar'><div id=menu><a>A</a> <a>B</a></div><div><h2>Bridge news</h2><p>{LONG}</p><p>{LONG}</p></div>"
         f"<div class=sidebar><p>{LONG}</p></div><script>var a='<p>x</p>'</script><form>{LONG}</form>",
-        f"Bridge news\n{LONG}\n{LONG}"),
+        f"Bridge news\n\n{LONG}\n\n{LONG}"),
     "no text": ("<ul><li><a>one link</a><li><a>two links</a></ul>", ""),
     "empty": ("", ""), "null": (None, ""), "cut off in a tag": (f"<article><p>{LONG}</p><p <a href='", LONG),
 }
@@ -38,7 +38,7 @@ def test_layouts(spark):
 
 def test_very_long_page():
     tree = grow_tree(*labelled_blocks())
-    assert main_text("<article>" + f"<p>{LONG}" * 20_000, tree).count("\n") == 19_999
+    assert main_text("<article>" + f"<p>{LONG}" * 20_000, tree).count("\n\n") == 19_999
     assert main_text("<b>" * 50_000 + f"<article>{LONG}", tree) == LONG
 
 
@@ -55,7 +55,7 @@ def test_stored_articles_come_back_whole(spark, data_root):
     for row in page_texts(spark, f"{data_root}/sf0.01").collect():
         article = re.search(r"(?s)<article>(.*)</article>", html[row.page_id])[1]
         blocks = [" ".join(unescape(re.sub(r"<br>|</?b>", " ", b)).split()) for b in re.split(r"</?(?:p|h1)>", article)]
-        assert row.text == "\n".join(filter(None, blocks))
+        assert row.text == "\n\n".join(filter(None, blocks))
 
 
 def test_empty_table(spark):
