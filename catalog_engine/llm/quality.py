@@ -1,14 +1,13 @@
 """Quality classifier: perplexity under a Kneser-Ney bigram model of trusted text, with a bar for each language.
 
 Training counts the word pairs of all trusted documents and smooths them with
-interpolated modified Kneser-Ney.  A word outside the vocabulary is the unknown
-word times an equal share for each such word that was seen.  The logarithm of a
-pair's probability is split up: a part for its first word (how much it leaves to
+interpolated modified Kneser-Ney.  Every word of theirs is learned; a word that they do
+not hold counts as half a pair.  Words are told apart by 64-bit hashes.  The logarithm of
+a pair's probability is split up: a part for its first word (how much it leaves to
 unseen pairs), a part for its second word, and, if the pair was seen, a correction.
-The parts for single words are as many as the vocabulary; the corrections of pairs
-are a table as large as the trusted text makes it.  The most common pairs are
-looked up where the documents are; all others meet the table in a join that is
-sharded by pair, and their corrections are summed up per document.
+All three are tables as large as the trusted text makes them.  The most common words and
+pairs are looked up where the documents are; all others meet the tables in a join that is
+sharded by word or pair, and what it finds is summed up per document.
 
 A tenth of the trusted documents is left out of training.  They give each language its
 typical word and its bar, so that both hold for text the model has not seen.  A few
@@ -33,18 +32,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_engine.llm.batches import encode_words, sized, table, text_slices, texts, without
 from catalog_engine.session import work_dir
 
-VOCABULARY = 8192
+COMMON_WORDS = 1 << 19
 COMMON_PAIRS = 1 << 19
+FILTER_BITS = 27
 LEFT_OUT = 10  # one trusted document in so many sets the bar
 QUANTILE = 0.998
 TYPICAL_WORDS = 30  # so many are added to every document before it is judged
-START, UNKNOWN, FIRST_WORD = 0, 1, 2
+START, FIRST_WORD = 1, 2
+PAIR_KEY = "(shiftleft(first, 21) | shiftrightunsigned(first, 43)) ^ second"
+NO_KEY = 1 << 42  # pairs of common words have smaller keys, all others random ones
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -54,8 +58,8 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def common(counts: DataFrame, most: int) -> DataFrame:
-    """The rows of highest ``n``, as many whole steps of a fine logarithmic scale as hold at most ``most`` rows."""
+def common(counts: DataFrame, most: int) -> Column:
+    """Whether a row is among those of highest ``n``: as many whole steps of a fine logarithmic scale as hold at most ``most`` rows."""
     step = F.floor(8 * F.log2("n"))
     taken, bar = 0, None
     for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
@@ -63,59 +67,110 @@ def common(counts: DataFrame, most: int) -> DataFrame:
         if taken > most:
             break
         bar = row["step"]
-    return counts.filter(F.lit(False) if bar is None else step >= bar)
+    return F.lit(False) if bar is None else step >= bar
 
 
-def words_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Codes, row starts and distinct words; words end at white space."""
-    lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(values))
-    codes, starts, words = encode_words(lists)
-    return codes, starts, words
+def words_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word's hash, a negative number, and its row; and how many words each row has.  Words end at white space."""
+    codes, starts, words = encode_words(pc.utf8_split_whitespace(pc.utf8_trim_whitespace(values)))
+    hashes = hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False).view(np.int64) | np.int64(-1 << 63)
+    empty = pc.equal(words, "").to_numpy(zero_copy_only=False)[codes] if len(codes) else np.zeros(0, bool)
+    owners = np.repeat(np.arange(len(values)), np.diff(starts))[~empty]
+    return hashes[codes[~empty]], owners, np.bincount(owners, minlength=len(values))
 
 
 def count_words(trusted: DataFrame) -> DataFrame:
-    """(word, n) over all trusted documents."""
+    """(word, n) over all trusted documents; words are hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            codes, _, words = words_of(texts(batch))
-            yield pa.record_batch([words, pa.array(np.bincount(codes, minlength=len(words)))], ["word", "n"])
+            words, counts = np.unique(words_of(texts(batch))[0], return_counts=True)
+            yield pa.record_batch([pa.array(words), pa.array(counts)], ["word", "n"])
 
-    return trusted.select("text").mapInArrow(run, "word string, n long").filter("word <> ''").groupBy("word").agg(
-        F.sum("n").alias("n"))
+    return trusted.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def pair_keys(values: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every word's pair with the word before it, as first * 2 ** 32 + second, and how many words each row has."""
-    codes, starts, words = words_of(values)
-    numbers = pc.fill_null(pc.index_in(words, vocabulary), UNKNOWN - FIRST_WORD).to_numpy(zero_copy_only=False) + FIRST_WORD
-    empty = pc.equal(words, "").to_numpy(zero_copy_only=False)[codes] if len(codes) else np.zeros(0, bool)
-    owners = np.repeat(np.arange(len(values)), np.diff(starts))[~empty]
-    seconds = numbers[codes[~empty]].astype(np.int64)
+def positions(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stands in a sorted array, and whether it does."""
+    if not len(among):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return at, among[at] == values
+
+
+def word_pairs(values: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every word's number, that of the word before it, its row, and how many words each row has.
+
+    The common words, whose hashes are ``known``, have small numbers, which pack well; all others keep their hash.
+    """
+    words, owners, n_words = words_of(values)
+    at, found = positions(words, known)
+    seconds = np.where(found, at + FIRST_WORD, words)
     firsts = np.concatenate([[START], seconds[:-1]])[:len(seconds)]
     firsts[np.flatnonzero(np.diff(owners, prepend=-1))] = START
-    return firsts << 32 | seconds, np.bincount(owners, minlength=len(values))
+    return firsts, seconds, owners, n_words
 
 
-def count_pairs(trusted: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """(pair, n) over all trusted documents."""
+def count_pairs(trusted: DataFrame, known: Broadcast) -> DataFrame:
+    """(first, second, n) over all trusted documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            pairs, counts = np.unique(pair_keys(texts(batch), vocabulary)[0], return_counts=True)
-            yield pa.record_batch([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+            firsts, seconds, _, _ = word_pairs(texts(batch), known.value)
+            order = np.lexsort((seconds, firsts))
+            firsts, seconds = firsts[order], seconds[order]
+            new = np.flatnonzero((np.diff(firsts, prepend=0) != 0) | (np.diff(seconds, prepend=0) != 0))
+            yield pa.record_batch([pa.array(firsts[new]), pa.array(seconds[new]), pa.array(np.diff(new, append=len(order)))],
+                                  ["first", "second", "n"])
+
+    return trusted.select("text").mapInArrow(run, "first long, second long, n long").groupBy("first", "second").agg(
+        F.sum("n").alias("n"))
+
+
+def pair_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """One number per pair; the same as ``PAIR_KEY``."""
+    bits = firsts.view(np.uint64)
+    return (bits << np.uint64(21) | bits >> np.uint64(43)).view(np.int64) ^ seconds
 
-    return trusted.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+def slots(keys: np.ndarray) -> np.ndarray:
+    """The bit of the filter that stands for each key."""
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit array in which the bits of all keys are set; it saves the join most keys that the model does not hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = np.unique(slots(batch.column(0).to_numpy()))
+            at = np.flatnonzero(np.diff(bits >> 6, prepend=-1))
+            values = np.bitwise_or.reduceat(np.int64(1) << (bits & 63), at) if len(at) else bits
+            yield pa.record_batch([pa.array((bits[at] >> 6).astype(np.int32)), pa.array(values)], ["at", "bits"])
+
+    found = keys.mapInArrow(run, "at int, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    out = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out
+
+
+@dataclass
+class Lookup:
+    """What every task holds; its size is bounded."""
+
+    words: np.ndarray  # sorted hashes of the common words
+    left: np.ndarray  # per common word, the logarithm of what it leaves to the lower order
+    lower: np.ndarray  # per common word, the logarithm of its lower-order probability
+    unseen: float  # the logarithm of the lower-order probability of a word that was not seen
+    pairs: np.ndarray  # sorted keys of the common pairs
+    corrections: np.ndarray
+    filter: np.ndarray  # bits of the keys of ``Model.rare``
 
 
 @dataclass
 class Model:
-    vocabulary: pa.Array
-    left: np.ndarray  # per first word, the logarithm of what it leaves to the lower order
-    lower: np.ndarray  # per second word, the logarithm of its lower-order probability
-    corrections: DataFrame  # (pair, correction) of all seen pairs
-    common: tuple[np.ndarray, np.ndarray]  # sorted pairs and corrections of the most common ones
-    rare: DataFrame  # (pair, correction) of the others
+    common: Broadcast  # a Lookup
+    rare: DataFrame  # (key, value) of all other words and pairs, to be added to a text's logarithm
 
 
 def discounts(n: list[int]) -> list[float]:
@@ -127,70 +182,82 @@ def discounts(n: list[int]) -> list[float]:
     return [min(max(d, 0.1), i + 0.9) for i, d in enumerate(found)]
 
 
-def train(trusted: DataFrame, vocabulary_size: int = VOCABULARY, common_pairs: int = COMMON_PAIRS) -> Model:
-    """A bigram model of the texts; ``vocabulary_size`` bounds what every task holds, as does ``common_pairs``."""
-    words = stored(count_words(trusted))
-    known = [row["word"] for row in common(words, vocabulary_size).select("word").collect()]
-    vocabulary = pa.array(sorted(known), pa.string())
-    size = len(vocabulary) + FIRST_WORD
-    unknown_types = max(1, words.count() - len(vocabulary))
-    pairs = stored(count_pairs(trusted, vocabulary)).withColumns(
-        {"first": F.shiftright("pair", 32), "second": F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))})
+def with_word(pairs: DataFrame, column: str, words: DataFrame, value: str) -> DataFrame:
+    """The pairs with a value of one of their words; only pairs in which that word is rare are shuffled."""
+    values = words.select(F.col("word").alias(column), value)
+    near = pairs.filter(F.col(column) >= 0).join(F.broadcast(values.filter(F.col(column) >= 0)), column)
+    return near.unionByName(pairs.filter(F.col(column) < 0).join(values.filter(F.col(column) < 0), column))
+
+
+def train(trusted: DataFrame, common_words: int = COMMON_WORDS, common_pairs: int = COMMON_PAIRS) -> Model:
+    """A bigram model of the texts; ``common_words`` and ``common_pairs`` bound what every task holds, not what is learned."""
+    context = trusted.sparkSession.sparkContext
+    counts = stored(count_words(trusted))
+    known = np.sort(counts.filter(common(counts, common_words)).select("word").toArrow()["word"].to_numpy())
+    pairs = stored(count_pairs(trusted, context.broadcast(known)))
 
-    of_count = pairs.filter("n <= 4").groupBy("n").count().collect()
-    d = discounts([sum(row["count"] for row in of_count if row["n"] == n) for n in (1, 2, 3, 4)])
+    of_count = {row["n"]: row["count"] for row in pairs.filter("n <= 4").groupBy("n").count().collect()}
+    d = discounts([of_count.get(n, 0) for n in (1, 2, 3, 4)])
     discount = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
-    totals, left = np.ones(size), np.ones(size)
-    for row in pairs.groupBy("first").agg(F.sum("n").alias("n"), F.sum(discount).alias("freed")).collect():
-        totals[row["first"]], left[row["first"]] = row["n"], row["freed"] / row["n"]
-    before = np.zeros(size)  # how many different words a word follows
-    for row in pairs.groupBy("second").count().collect():
-        before[row["second"]] = row["count"]
-    lower = (before + 0.5) / (before + 0.5)[UNKNOWN:].sum()
-    lower[UNKNOWN] /= unknown_types
-
-    share = 1.0 / unknown_types
-    by_first = trusted.sparkSession.createDataFrame(
-        [(i, float(t), float(b)) for i, (t, b) in enumerate(zip(totals, left))], "first long, total double, left double")
-    by_second = trusted.sparkSession.createDataFrame([(i, float(p)) for i, p in enumerate(lower)], "second long, lower double")
-    own = (F.col("n") - discount) / F.col("total") * F.when(F.col("second") == UNKNOWN, share).otherwise(1.0)
-    interpolated = F.col("left") * F.col("lower")
-    corrections = (pairs.join(F.broadcast(by_first), "first").join(F.broadcast(by_second), "second")
-                   .select("pair", "n", F.log((own + interpolated) / interpolated).cast("float").alias("correction")))
-    frequent = common(corrections, common_pairs).toArrow().sort_by("pair")
-    at = (frequent["pair"].to_numpy(), frequent["correction"].to_numpy())
-    bar = pc.min(frequent["n"]).as_py() or np.iinfo(np.int64).max
-    return Model(vocabulary, np.log(left), np.log(lower), corrections.select("pair", "correction"), at,
-                 corrections.filter(F.col("n") < bar).select("pair", "correction"))
+    mass = pairs.count() + 0.5 * (counts.count() + 1)  # one more for all words that were not seen
+    none = F.lit(0)
+    words = pairs.select(F.col("first").alias("word"), "n", discount.alias("freed"), none.alias("before")).unionAll(
+        pairs.select("second", none, none.cast("double"), F.lit(1)))
+    words = stored(words.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "freed", "before")]).select(
+        "word", "freed", F.when(F.col("n") > 0, F.log(F.col("freed") / F.col("n"))).otherwise(0.0).alias("left"),
+        ((F.col("before") + 0.5) / mass).alias("lower")))
+
+    near = words.filter("word >= 0").select("word", "left", "lower").toArrow()
+    left, lower = np.zeros((2, len(known) + FIRST_WORD))
+    left[near["word"].to_numpy()], lower[near["word"].to_numpy()] = near["left"].to_numpy(), np.log(near["lower"].to_numpy())
+    unseen = float(np.log(0.5 / mass))
+
+    def corrected(some: DataFrame) -> DataFrame:
+        full = with_word(with_word(some, "first", words, "freed"), "second", words, "lower")
+        return full.select(F.expr(PAIR_KEY).alias("key"), F.log1p((F.col("n") - discount) / F.col("freed") / F.col("lower")).alias("value"))
+
+    often = common(pairs, common_pairs)
+    frequent = corrected(pairs.filter(often)).toArrow().sort_by("key")
+    far = words.filter("word < 0")
+    # A rare word counts as second and then as first word of a pair; at the end of a text the latter is taken back.
+    far = far.select(F.col("word").alias("key"), (F.log("lower") - unseen + F.col("left")).alias("value")).unionAll(
+        far.filter("left <> 0").select(F.bitwise_not("word"), -F.col("left")))
+    keys = pairs.filter(~often).select(F.expr(PAIR_KEY).alias("key")).unionAll(far.select("key"))
+    return Model(context.broadcast(Lookup(known, left, lower, unseen, frequent["key"].to_numpy(), frequent["value"].to_numpy(),
+                                          key_filter(keys))),
+                 corrected(pairs.filter(~often)).unionAll(far))
 
 
 def perplexities(documents: DataFrame, model: Model) -> DataFrame:
     """(doc_id, n_words, perplexity) of every document; null without words."""
-    vocabulary, left, lower = model.vocabulary, model.left, model.lower
-    common_at = documents.sparkSession.sparkContext.broadcast(model.common)
+    common_at = model.common
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, corrections = common_at.value
+        at_hand = common_at.value
         for batch in text_slices(batches):
-            pairs, n_words = pair_keys(texts(batch), vocabulary)
-            logs = left[pairs >> 32] + lower[pairs & 0xFFFFFFFF]
-            rare = np.ones(len(pairs), bool)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-                rare = known[at] != pairs
-                logs += np.where(rare, 0, corrections[at])
-            owners = np.repeat(np.arange(len(n_words)), n_words)
+            firsts, seconds, owners, n_words = word_pairs(texts(batch), at_hand.words)
+            logs = np.where(seconds < 0, at_hand.unseen, at_hand.lower[np.maximum(seconds, 0)])
+            logs += np.where(firsts < 0, 0, at_hand.left[np.maximum(firsts, 0)])
+            keys = pair_keys(firsts, seconds)
+            at, found = positions(keys, at_hand.pairs)
+            logs[found] += at_hand.corrections[at[found]]
+            rare, last = seconds < 0, np.diff(owners, append=-1) != 0
+            keys = np.concatenate([keys[~found], seconds[rare], ~seconds[rare & last]])
+            of = np.concatenate([owners[~found], owners[rare], owners[rare & last]])
+            bits = slots(keys)
+            held = at_hand.filter[bits >> 6] >> (bits & 63) & 1 == 1
+            keys, of = keys[held], of[held]
             doc_ids = batch.column("doc_id").to_numpy()
-            # One row per document with what is known here, and one per rare pair; the former match no pair.
-            columns = [np.concatenate([doc_ids, doc_ids[owners[rare]]]), np.concatenate([-1 - np.abs(doc_ids), pairs[rare]]),
-                       np.concatenate([np.bincount(owners, logs, minlength=len(n_words)), np.zeros(rare.sum())]),
-                       np.concatenate([n_words, np.zeros(rare.sum(), np.int64)])]
-            yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "pair", "log_prob", "n_words"])
+            # One row per document with what is known here, and one per rare word or pair; the former have no key in the model.
+            columns = [np.concatenate([doc_ids, doc_ids[of]]), np.concatenate([NO_KEY + np.abs(doc_ids) % NO_KEY, keys]),
+                       np.concatenate([np.bincount(owners, logs, minlength=len(n_words)), np.zeros(len(of))]),
+                       np.concatenate([n_words, np.zeros(len(of), np.int64)])]
+            yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "key", "log_prob", "n_words"])
 
     parts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, pair long, log_prob double, n_words long")
-    found = parts.join(model.rare, "pair", "left").groupBy("doc_id").agg(
-        F.sum(F.col("log_prob") + F.coalesce("correction", F.lit(0.0))).alias("log_prob"), F.sum("n_words").alias("n_words"))
+        run, "doc_id long, key long, log_prob double, n_words long")
+    found = parts.join(model.rare, "key", "left").groupBy("doc_id").agg(
+        F.sum(F.col("log_prob") + F.coalesce("value", F.lit(0.0))).alias("log_prob"), F.sum("n_words").alias("n_words"))
     return found.select("doc_id", "n_words", F.exp(-F.col("log_prob") / F.nullif("n_words", F.lit(0))).alias("perplexity"))
 
 

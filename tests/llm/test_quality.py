@@ -33,21 +33,32 @@ def plain_log_prob(texts: list[str], scored: str) -> float:
 
 
 @pytest.mark.parametrize("common_pairs", [0, 20, 10_000])
-def test_perplexity_equals_a_plain_model(documents, common_pairs):
+@pytest.mark.parametrize("common_words", [0, 4, 10_000])
+def test_perplexity_equals_a_plain_model(documents, common_words, common_pairs):
     rng = random.Random(1)
     texts = [" ".join(rng.choices("abcdefgh", [8, 7, 6, 5, 4, 3, 2, 1], k=rng.randrange(1, 30))) for _ in range(60)]
     scored = ["a b c", "h h h g", "a", "h g f e d c b a " * 50]
-    model = train(documents(texts), common_pairs=common_pairs)
+    model = train(documents(texts), common_words, common_pairs)
     found = {r.doc_id: r for r in perplexities(documents(scored), model).collect()}
     for i, text in enumerate(scored):
         expected = math.exp(-plain_log_prob(texts, text) / len(text.split()))
         assert found[i].n_words == len(text.split()) and math.isclose(found[i].perplexity, expected, rel_tol=1e-4)
 
 
+def test_every_trusted_word_is_learned(documents):
+    rng = random.Random(2)
+    words = [f"w{i}" for i in range(20_000)]
+    texts = [" ".join(rng.sample(words, 500)) for _ in range(100)]
+    scored = [texts[0], " ".join(words[:300]), "never heard of"]
+    found = {r.doc_id: r for r in perplexities(documents(scored), train(documents(texts))).collect()}
+    for i, text in enumerate(scored):
+        assert math.isclose(found[i].perplexity, math.exp(-plain_log_prob(texts, text) / len(text.split())), rel_tol=1e-4)
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     judged = document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    kept = {(r.quality, r.kept): r["count"] for r in judged.groupBy("quality", "kept").count().collect()}
+    kept = Counter({(r.quality, r.kept): r["count"] for r in judged.groupBy("quality", "kept").count().collect()})
     assert kept[1, True] / (kept[1, True] + kept[1, False]) > 0.985
     assert kept[0, False] / (kept[0, True] + kept[0, False]) > 0.8
 
