@@ -55,6 +55,16 @@ def test_every_trusted_word_is_learned(documents):
         assert math.isclose(found[i].perplexity, math.exp(-plain_log_prob(texts, text) / len(text.split())), rel_tol=1e-4)
 
 
+def test_copies_of_a_long_text_do_not_displace_other_words(documents):
+    rng = random.Random(4)
+    long = " ".join(f"w{i}" for i in range(9_000))
+    others = [" ".join(rng.choices("abcdefgh", k=30)) for _ in range(20)]
+    texts = [long] * 40 + others
+    found = {r.doc_id: r for r in perplexities(documents([others[0], long]), train(documents(texts))).collect()}
+    for i, text in enumerate([others[0], long]):
+        assert math.isclose(found[i].perplexity, math.exp(-plain_log_prob(texts, text) / len(text.split())), rel_tol=1e-4)
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     judged = document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
