@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,8 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalog_engine.session import work_dir
+
 SLICE_BYTES = 8 << 20
 BROADCAST_IDS = 4_000_000
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +23,23 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """The frame written to the job's part of the working folder and read back.
+
+    Shuffle files of the write are freed as soon as it ends, instead of when the
+    session happens to notice that nothing refers to them any more.
+    """
+    spark = frame.sparkSession
+    path = f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.parquet(path)
+
+
 def sized(ids: DataFrame) -> DataFrame:
     """Ids to join with, sent to every task if they are few enough; a join with more of them is a shuffle."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
