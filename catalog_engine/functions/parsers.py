@@ -116,13 +116,9 @@ def half_up_div(num: Column, den: Column) -> Column:
     """
     a = (num * 2 + den).cast("decimal(38,0)")
     b = (den * 2).cast("decimal(38,0)")
-    return ((a - F.pmod(a, b)) / b).cast("long")
-
-
-LARGEST_MEASURE = 1e9  # sums of hundredths below this fit 64 bits for any realistic number of rows
+    return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
 
 
 def to_hundredths(c) -> Column:
-    """A value with at most two decimals as an exact integer count of hundredths; NULL from a billion on."""
-    c = _col(c)
-    return F.when(F.abs(c) < LARGEST_MEASURE, F.round(c.try_cast("decimal(38,10)") * 100, 0).cast("long"))
+    """A value with at most two decimals as an exact whole number of hundredths; NULL only with more than 28 digits before the point."""
+    return (_col(c).try_cast("decimal(30,2)") * 100).cast("decimal(38,0)")

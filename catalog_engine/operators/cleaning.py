@@ -78,16 +78,20 @@ def add_duration_minutes(df: DataFrame, source: str = "duration", target: str =
     return df.withColumn(target, duration_minutes(source))
 
 
-def group_means(df: DataFrame, column: str, by: str) -> DataFrame:
-    """(by, mean): per non-NULL ``by``, the mean of the non-NULL values.
+def group_sums(df: DataFrame, column: str, by: list[str]) -> DataFrame:
+    """(by..., sum, n): per group without NULLs, the sum of the non-NULL values in whole hundredths, and their number."""
+    hundredths = df.select(*by, to_hundredths(column).alias("_h")).dropna()
+    return hundredths.groupBy(*by).agg(F.sum("_h").alias("sum"), F.count(F.lit(1)).alias("n"))
 
-    Values carry at most two decimals, so the mean is computed in integer
-    hundredths and rounded half-up exactly; values of a billion or more, which no
-    measure has, take no part in it.
-    """
-    stats = (df.select(by, to_hundredths(column).alias("_h")).filter(F.col("_h").isNotNull() & F.col(by).isNotNull())
-             .groupBy(by).agg(F.sum("_h").alias("_sum_h"), F.count(F.lit(1)).alias("_n")))
-    return stats.select(by, (half_up_div(F.col("_sum_h"), F.col("_n")) / 100.0).cast("double").alias("mean"))
+
+def means_of(sums: DataFrame, by: list[str]) -> DataFrame:
+    """(by..., mean) of such sums, rounded half-up to two decimals in exact arithmetic."""
+    return sums.select(*by, (half_up_div(F.col("sum"), F.col("n")) / F.lit(100)).cast("double").alias("mean"))
+
+
+def group_means(df: DataFrame, column: str, by: str) -> DataFrame:
+    """(by, mean): per non-NULL ``by``, the mean of the non-NULL values, however large they are."""
+    return means_of(group_sums(df, column, [by]), [by])
 
 
 def fill_missing(df: DataFrame, means: DataFrame, column: str, by: str) -> DataFrame:

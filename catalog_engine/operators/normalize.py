@@ -198,19 +198,25 @@ def collapse_catalog(tables) -> DataFrame:
     genre x studio fan-out is never built.  Items equal in all ten columns merge
     under their lowest item_id; a NULL in any of them drops the row.
     """
-    t = tables
-    genre_sets = t["genre_links"].groupBy("item_id").agg(F.collect_set("genre").alias("_g"))
-    studio_sets = t["studio_links"].groupBy("item_id").agg(F.collect_set("studio").alias("_s"))
-    wide = (t.clean.dropna(subset=COLLAPSE_KEYS)
-            .join(genre_sets, "item_id")
-            .join(studio_sets, "item_id"))
-    grouped = wide.groupBy(*COLLAPSE_KEYS).agg(
+    return merge_equal_records(with_list_sets(tables))
+
+
+def with_list_sets(tables) -> DataFrame:
+    """Clean items that have genre and studio tokens, with the distinct ones as arrays."""
+    genre_sets = tables["genre_links"].groupBy("item_id").agg(F.collect_set("genre").alias("_g"))
+    studio_sets = tables["studio_links"].groupBy("item_id").agg(F.collect_set("studio").alias("_s"))
+    return tables.clean.join(genre_sets, "item_id").join(studio_sets, "item_id")
+
+
+def merge_equal_records(wide: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per record without NULLs, within each value of the columns ``by``."""
+    grouped = wide.dropna(subset=COLLAPSE_KEYS).groupBy(*by, *COLLAPSE_KEYS).agg(
         F.min("item_id").alias("item_id"),
         F.array_distinct(F.flatten(F.collect_list("_g"))).alias("_g"),
         F.array_distinct(F.flatten(F.collect_list("_s"))).alias("_s"),
     )
     return grouped.select(
-        "item_id", "name", "synopsis", "episodes", "status", "duration_min", "rating", "premiered", "item_type",
+        *by, "item_id", "name", "synopsis", "episodes", "status", "duration_min", "rating", "premiered", "item_type",
         "ranking", "popularity",
         F.array_join(F.array_sort("_g"), ", ").alias("genres"),
         F.array_join(F.array_sort("_s"), ", ").alias("studios"),

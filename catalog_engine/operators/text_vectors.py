@@ -7,7 +7,7 @@ bound and may be broadcast explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_engine.functions.parsers import normalize_tags
@@ -18,7 +18,7 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 DEFAULT_MAX_FEATURES = 1500
 
 
-def build_description(collapsed: DataFrame) -> DataFrame:
+def description() -> Column:
     """The text each title is compared by: studios, season, rank, genres, episodes,
     status, minutes, popularity and rating, joined by single spaces.
 
@@ -26,14 +26,14 @@ def build_description(collapsed: DataFrame) -> DataFrame:
     commas turned into spaces; numbers print without decimals, minutes with at
     least one fractional digit.
     """
-    return collapsed.select(
-        "item_id", "name",
-        F.concat_ws(" ", normalize_tags("studios"), F.col("premiered"), F.col("ranking").cast("string"),
-                    normalize_tags("genres"), F.col("episodes").cast("string"), F.col("status"),
-                    F.col("duration_min").cast("string"), F.col("popularity").cast("string"),
-                    F.col("rating")).alias("description"),
-        "synopsis",
-    )
+    return F.concat_ws(" ", normalize_tags("studios"), F.col("premiered"), F.col("ranking").cast("string"),
+                       normalize_tags("genres"), F.col("episodes").cast("string"), F.col("status"),
+                       F.col("duration_min").cast("string"), F.col("popularity").cast("string"), F.col("rating"))
+
+
+def build_description(collapsed: DataFrame) -> DataFrame:
+    """(item_id, name, description, synopsis) of every collapsed title."""
+    return collapsed.select("item_id", "name", description().alias("description"), "synopsis")
 
 
 def tokenize(df: DataFrame, key: str = "item_id", column: str = "description",

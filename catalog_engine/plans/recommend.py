@@ -15,6 +15,8 @@ from catalog_engine.functions.parsers import strip_ws
 from catalog_engine.functions.stopwords import ENGLISH_STOP_WORDS
 from catalog_engine.operators import text_vectors as V
 from catalog_engine.operators.close_texts import close_pairs
+from catalog_engine.operators.co_listing import closest_by_lists
+from catalog_engine.operators.factorization import factorize
 from catalog_engine.operators.similarity import top_k_cosine
 from catalog_engine.plans.star import COLLAPSED_CATALOG_SQL, collapsed
 from catalog_engine.session import job_dir
@@ -147,19 +149,18 @@ def recommend_similar_titles(spark: SparkSession, base_dir: str, k: int = 10) ->
             .select("request_id", "rank", F.col("cid").alias("item_id"), "name", "synopsis", "similarity"))
 
 
-def _matched_entries(feats: Features, watch: DataFrame) -> DataFrame:
+def matched_entries(feats: Features, watch: DataFrame) -> DataFrame:
+    """Watch-list entries whose title is exactly a catalog name, with that name's lowest item_id."""
     return (watch.filter(F.col("title").isNotNull())
-            .join(feats.title_index().withColumnRenamed("name", "title"), "title")
-            .select("user_id", "item_id", "title"))
+            .join(feats.title_index().withColumnRenamed("name", "title"), "title"))
 
 
-def profiles_from(feats: Features, watch: DataFrame) -> DataFrame:
+def profiles_from(feats: Features, matched: DataFrame) -> DataFrame:
     """(user_id, term, weight, entries): mean vector of each user's matched entries, repeats counted.
 
     Entries are first counted per (user, item), so a title listed many times,
     or a title on very many lists, adds one vector row per (user, item) pair.
     """
-    matched = _matched_entries(feats, watch)
     per_item = matched.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("times"))
     entries = per_item.groupBy("user_id").agg(F.sum("times").alias("entries"))
     summed = (per_item.join(feats.vectors.select("item_id", "term", "term_index", "weight"), "item_id")
@@ -172,8 +173,27 @@ def profiles_from(feats: Features, watch: DataFrame) -> DataFrame:
 def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's taste vector: the mean TF-IDF vector of the titles on their watch list."""
     feats = Features(spark, base_dir)
-    watch = read_table(spark, base_dir, "watch_lists")
-    return profiles_from(feats, watch).select("user_id", "term", "weight", "entries")
+    matched = matched_entries(feats, read_table(spark, base_dir, "watch_lists"))
+    return profiles_from(feats, matched).select("user_id", "term", "weight", "entries")
+
+
+def listed_items(feats: Features, matched: DataFrame) -> DataFrame:
+    """(qid, cid): every item that has the name of a title on the user's list, not only the lowest id."""
+    return (matched.select("user_id", F.col("title").alias("name")).distinct()
+            .join(feats.items.select("name", "item_id"), "name")
+            .select(F.col("user_id").alias("qid"), F.col("item_id").alias("cid")))
+
+
+def closest_to_profiles(feats: Features, matched: DataFrame, k: int, folder: str) -> DataFrame:
+    """(qid, rank, cid, name, similarity): for every user the ``k`` items closest to the profile of the matched entries."""
+    packed = V.pack_vectors(profiles_from(feats, matched), "user_id")
+    queries = (matched.select("user_id").distinct().join(packed, "user_id", "left")
+               .select(F.col("user_id").alias("qid"),
+                       F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
+                       F.coalesce("val", F.array().cast("array<double>")).alias("val")))
+    # The profiles are counted, then multiplied: store them once so both read the same rows.
+    queries = matched.sparkSession.read.parquet(write_version(queries, folder))
+    return top_k_cosine(queries, feats.packed_items(), k=k, normalize_queries=True, exclusions=listed_items(feats, matched))
 
 
 def recommend_for_watch_lists(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -183,27 +203,78 @@ def recommend_for_watch_lists(spark: SparkSession, base_dir: str, k: int = 10) -
     (every item of that name, not only the lowest id).
     """
     feats = Features(spark, base_dir)
-    watch = read_table(spark, base_dir, "watch_lists")
-    matched = _matched_entries(feats, watch)
-    users = matched.select("user_id").distinct()
-    profile = profiles_from(feats, watch)
-    packed = V.pack_vectors(profile, "user_id")
-    excluded = (matched.select("user_id", F.col("title").alias("name")).distinct()
-                .join(feats.items.select("name", "item_id"), "name")
-                .select(F.col("user_id").alias("qid"), F.col("item_id").alias("cid")))
-    queries = (users.join(packed, "user_id", "left")
-               .select(F.col("user_id").alias("qid"),
-                       F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
-                       F.coalesce("val", F.array().cast("array<double>")).alias("val")))
-    # The profiles are counted, then multiplied: store them once so both read the same rows.
-    queries = spark.read.parquet(write_version(queries, f"{job_dir(spark, 'watch_profiles', base_dir)}/packed"))
-    top = top_k_cosine(queries, feats.packed_items(), k=k, normalize_queries=True, exclusions=excluded)
+    matched = matched_entries(feats, read_table(spark, base_dir, "watch_lists"))
+    top = closest_to_profiles(feats, matched, k, f"{job_dir(spark, 'watch_profiles', base_dir)}/packed")
     synopsis = feats.items.select(F.col("item_id").alias("cid"), "synopsis")
     return (top.join(synopsis, "cid")
             .select(F.col("qid").alias("user_id"), "rank", F.col("cid").alias("item_id"), "name", "synopsis",
                     "similarity"))
 
 
+def evaluate_watch_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Hide the title that each user listed last, recommend from the other entries, and see at which rank it comes back.
+
+    All entries of that name are hidden, and users who listed only one title are left
+    out.  ``hit_rank`` is NULL if the ``k`` recommendations miss it.  The result is
+    stored, and beside it, as ``summary``, the number of users, the share of hits and the
+    mean reciprocal rank; the summary is also shown.
+    """
+    feats = Features(spark, base_dir)
+    folder = job_dir(spark, "watch_evaluation", base_dir)
+    matched = matched_entries(feats, read_table(spark, base_dir, "watch_lists"))
+    newest = F.max(F.struct("added_at", "entry_id", "title", "item_id"))
+    hidden = matched.groupBy("user_id").agg(newest.alias("_new")).select(
+        "user_id", F.col("_new.title").alias("hidden"), F.col("_new.item_id").alias("hidden_id"))
+    left = spark.read.parquet(write_version(
+        matched.join(hidden, "user_id").filter("title <> hidden").select("user_id", "item_id", "title", "hidden", "hidden_id"),
+        f"{folder}/left"))
+    users = left.groupBy("user_id", "hidden", "hidden_id").agg(F.count(F.lit(1)).alias("entries"))
+    top = closest_to_profiles(feats, left, k, f"{folder}/profiles")
+    found = users.join(top, (F.col("user_id") == F.col("qid")) & (F.col("hidden") == F.col("name")), "left")
+    ranks = found.groupBy("user_id", F.col("hidden_id").alias("item_id"), "entries").agg(F.min("rank").alias("hit_rank"))
+    result = spark.read.parquet(write_version(ranks, f"{folder}/users"))
+    summary = result.agg(F.count(F.lit(1)).alias("users"), F.avg(F.col("hit_rank").isNotNull().cast("int")).alias("hit_share"),
+                         F.avg(F.coalesce(1 / F.col("hit_rank"), F.lit(0.0))).alias("mean_reciprocal_rank"))
+    spark.read.parquet(write_version(summary, f"{folder}/summary")).show()
+    return result
+
+
+def learn_watch_factors(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Ten numbers for every user and every title, learned from who lists what; descriptions play no part.
+
+    One row per user (``kind`` 'user') and title ('title'), with its number of matched
+    entries.  The vectors are stored, and so are, as ``recommendations``, the ``k`` titles
+    with the largest products that each user has not listed.
+    """
+    feats = Features(spark, base_dir)
+    folder = job_dir(spark, "watch_factors", base_dir)
+    matched = matched_entries(feats, read_table(spark, base_dir, "watch_lists"))
+    pairs = spark.read.parquet(write_version(matched.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("entries")), f"{folder}/pairs"))
+    if pairs.isEmpty():
+        return spark.createDataFrame([], "kind string, id bigint, entries bigint, factors array<double>")
+    users, items, _ = factorize(pairs, folder)
+    row = lambda kind, frame, key: frame.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "entries", "factors")
+    factors = spark.read.parquet(write_version(row("user", users, "user_id").unionByName(row("title", items, "item_id")), f"{folder}/factors"))
+
+    places = F.sequence(F.lit(0), F.size("factors") - 1)
+    names = feats.items.select("item_id", "name")
+    top = top_k_cosine(users.select(F.col("user_id").alias("qid"), places.alias("idx"), F.col("factors").alias("val")),
+                       items.join(names, "item_id").select(F.col("item_id").alias("cid"), "name", places.alias("idx"), F.col("factors").alias("val")),
+                       k=k, exclusions=pairs.select(F.col("user_id").alias("qid"), F.col("item_id").alias("cid")))
+    write_version(top.select(F.col("qid").alias("user_id"), "rank", F.col("cid").alias("item_id"), "name", F.col("similarity").alias("score")),
+                  f"{folder}/recommendations")
+    return factors
+
+
+def also_watched_titles(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For every title, the ``k`` titles that stand on the most similar set of users' watch lists."""
+    feats = Features(spark, base_dir)
+    matched = matched_entries(feats, read_table(spark, base_dir, "watch_lists"))
+    listed = spark.read.parquet(write_version(matched.select(F.col("user_id").alias("list_id"), "item_id").distinct(),
+                                              f"{job_dir(spark, 'also_watched', base_dir)}/listed"))
+    return closest_by_lists(listed, feats.items.select("item_id", "name"), k)
+
+
 def recommendation_coverage(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """How widely the watch-list recommender spreads: per recommended title, the users it reaches.
 
@@ -294,7 +365,7 @@ def approx_title_watchers(spark: SparkSession, base_dir: str, lg_config_k: int =
 # meant for test-sized tables.
 
 
-_STOP_LIST = "[" + ", ".join(f"'{w}'" for w in sorted(ENGLISH_STOP_WORDS)) + "]"
+STOP_LIST = "[" + ", ".join(f"'{w}'" for w in sorted(ENGLISH_STOP_WORDS)) + "]"
 
 EXPORT_CATALOG_CSV_SQL = COLLAPSED_CATALOG_SQL
 
@@ -310,7 +381,7 @@ FROM ({COLLAPSED_CATALOG_SQL})
 DESCRIPTION_TOKENS_SQL = f"""
 WITH d AS ({CATALOG_DESCRIPTIONS_SQL}),
 k AS (SELECT item_id, list_filter(regexp_extract_all(lower(description), '[\\p{{L}}\\p{{N}}_]{{2,}}'),
-                                  lambda x: NOT list_contains({_STOP_LIST}, x)) AS kept FROM d)
+                                  lambda x: NOT list_contains({STOP_LIST}, x)) AS kept FROM d)
 SELECT item_id, CAST(generate_subscripts(kept, 1) AS INTEGER) AS position, unnest(kept) AS term FROM k
 """
 
@@ -330,15 +401,15 @@ tf AS (SELECT t.item_id, t.term, count(*) * (ln((1 + any_value(n.n)) / (1 + any_
 SELECT item_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY item_id)) AS weight FROM tf
 """
 
-_INDEX = f"idx AS (SELECT name, min(item_id) AS item_id FROM ({COLLAPSED_CATALOG_SQL}) GROUP BY name)"
+TITLE_INDEX_SQL = f"idx AS (SELECT name, min(item_id) AS item_id FROM ({COLLAPSED_CATALOG_SQL}) GROUP BY name)"
 
 RESOLVE_TITLES_SQL = f"""
-WITH {_INDEX}
+WITH {TITLE_INDEX_SQL}
 SELECT r.request_id, r.title, idx.item_id FROM seed_requests r LEFT JOIN idx ON r.title = idx.name
 """
 
 TITLE_WATCH_COUNTS_SQL = f"""
-WITH {_INDEX},
+WITH {TITLE_INDEX_SQL},
 c AS (SELECT idx.item_id, any_value(idx.name) AS name, count(*) AS entries, count(DISTINCT w.user_id) AS users
       FROM watch_lists w JOIN idx ON w.title = idx.name GROUP BY idx.item_id)
 SELECT row_number() OVER (ORDER BY entries DESC, item_id) AS rank, item_id, name, entries, users FROM c
@@ -354,7 +425,7 @@ GROUP BY w.title
 """
 
 USER_PROFILES_SQL = f"""
-WITH {_INDEX}, vec AS ({TFIDF_VECTORS_SQL}),
+WITH {TITLE_INDEX_SQL}, vec AS ({TFIDF_VECTORS_SQL}),
 m AS (SELECT w.user_id, idx.item_id FROM watch_lists w JOIN idx ON w.title = idx.name),
 e AS (SELECT user_id, count(*) AS entries FROM m GROUP BY user_id),
 s AS (SELECT m.user_id, vec.term, sum(vec.weight) AS sw FROM m JOIN vec ON m.item_id = vec.item_id
@@ -376,14 +447,14 @@ SELECT item_id, CAST(rank AS INTEGER) AS rank, other_id, other_name, similarity
 """
 
 RECOMMEND_SIMILAR_TITLES_SQL = f"""
-WITH {_INDEX}, top AS ({SIMILAR_ITEMS_TOPK_SQL}), items AS ({COLLAPSED_CATALOG_SQL})
+WITH {TITLE_INDEX_SQL}, top AS ({SIMILAR_ITEMS_TOPK_SQL}), items AS ({COLLAPSED_CATALOG_SQL})
 SELECT r.request_id, top.rank, top.other_id AS item_id, top.other_name AS name, items.synopsis, top.similarity
 FROM seed_requests r JOIN idx ON r.title = idx.name JOIN top ON top.item_id = idx.item_id
 JOIN items ON items.item_id = top.other_id
 """
 
 RECOMMEND_FOR_WATCH_LISTS_SQL = f"""
-WITH {_INDEX}, items AS ({COLLAPSED_CATALOG_SQL}), vec AS ({TFIDF_VECTORS_SQL}),
+WITH {TITLE_INDEX_SQL}, items AS ({COLLAPSED_CATALOG_SQL}), vec AS ({TFIDF_VECTORS_SQL}),
 m AS (SELECT w.user_id, idx.item_id, w.title FROM watch_lists w JOIN idx ON w.title = idx.name),
 e AS (SELECT user_id, count(*) AS entries FROM m GROUP BY user_id),
 p AS (SELECT m.user_id, vec.term, sum(vec.weight) / any_value(e.entries) AS weight
@@ -410,3 +481,34 @@ SELECT row_number() OVER (ORDER BY users DESC, item_id) AS rank, item_id, name,
        users / (SELECT count(DISTINCT user_id) FROM recs) AS share, mean_rank
 FROM per
 """
+
+ALSO_WATCHED_TITLES_SQL = f"""
+WITH {TITLE_INDEX_SQL},
+m AS (SELECT DISTINCT w.user_id, idx.item_id, idx.name FROM watch_lists w JOIN idx ON w.title = idx.name),
+u AS (SELECT item_id, count(*) AS users FROM m GROUP BY item_id),
+p AS (SELECT a.item_id, b.item_id AS other_id, any_value(b.name) AS other_name, count(*) AS common
+      FROM m a JOIN m b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2),
+s AS (SELECT p.*, round(common / sqrt(CAST(ua.users AS DOUBLE) * ub.users), 9) AS similarity
+      FROM p JOIN u ua ON ua.item_id = p.item_id JOIN u ub ON ub.item_id = p.other_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, other_name, other_id) AS rank FROM s)
+SELECT item_id, CAST(rank AS INTEGER) AS rank, other_id, other_name, common, similarity FROM r WHERE rank <= 10
+"""
+
+EVALUATE_WATCH_RECOMMENDATIONS_SQL = f"""
+WITH {TITLE_INDEX_SQL}, items AS ({COLLAPSED_CATALOG_SQL}), vec AS ({TFIDF_VECTORS_SQL}),
+entries AS (SELECT w.user_id, idx.item_id, w.title, w.added_at, w.entry_id FROM watch_lists w JOIN idx ON w.title = idx.name),
+hidden AS (SELECT user_id, title AS hidden, item_id AS hidden_id FROM
+           (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY added_at DESC, entry_id DESC) AS n FROM entries) WHERE n = 1),
+m AS (SELECT e.*, h.hidden, h.hidden_id FROM entries e JOIN hidden h ON e.user_id = h.user_id WHERE e.title <> h.hidden),
+e AS (SELECT user_id, hidden, hidden_id, count(*) AS entries FROM m GROUP BY ALL),
+p AS (SELECT m.user_id, vec.term, sum(vec.weight) AS weight FROM m JOIN vec ON m.item_id = vec.item_id GROUP BY ALL),
+pn AS (SELECT user_id, sqrt(sum(weight * weight)) AS norm FROM p GROUP BY user_id),
+dots AS (SELECT p.user_id, vec.item_id, sum(p.weight * vec.weight) AS dot FROM p JOIN vec ON p.term = vec.term GROUP BY 1, 2),
+scored AS (SELECT e.user_id, e.hidden, i.item_id, i.name, round(coalesce(d.dot / nullif(pn.norm, 0), 0), 9) AS similarity
+           FROM e CROSS JOIN items i LEFT JOIN pn ON pn.user_id = e.user_id
+           LEFT JOIN dots d ON d.user_id = e.user_id AND d.item_id = i.item_id
+           WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.user_id = e.user_id AND m.title = i.name)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, name, item_id) AS rank FROM scored),
+hits AS (SELECT user_id, min(rank) AS rank FROM ranked WHERE rank <= 10 AND name = hidden GROUP BY user_id)
+SELECT e.user_id, e.hidden_id AS item_id, e.entries, CAST(hits.rank AS INTEGER) AS hit_rank FROM e LEFT JOIN hits ON hits.user_id = e.user_id
+"""

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalog_engine.operators import cleaning as C
+from catalog_engine.operators.as_of import as_of_join
 from catalog_engine.plans.backup import BACKUP_DIFFERENTIAL_SQL, differential
 from catalog_engine.plans.catalog import (BREAKS_COUNTS, BREAKS_RANKING, BREAKS_SCORE, CLEAN_CATALOG_SQL,
                                           DURATION_MINUTES_EXPR, EARLIEST_FIRST, RATING_EXPR, raw_titles)
+from catalog_engine.plans.recommend import Features, TITLE_INDEX_SQL, matched_entries
 from catalog_engine.plans.reports import preview
 from catalog_engine.session import ensure_checkpoint_dir, job_dir
 from catalog_engine.sources.sinks import create_table_as, input_fingerprint, new_version_path, stored, write_version
@@ -73,6 +75,18 @@ def title_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.withColumn("valid_to", until).select("item_id", "version", "valid_from", "valid_to", "observations", *RECORDED)
 
 
+def watched_title_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the catalog said about a title at the moment a user listed it, one row per matched watch-list entry.
+
+    Entries older than the title's first reading keep their row, with NULLs.
+    """
+    matched = matched_entries(Features(spark, base_dir), read_table(spark, base_dir, "watch_lists"))
+    said = ["score", "ranking", "members", "episodes", "status"]
+    versions = title_history(spark, base_dir).select("item_id", "version", "valid_from", "valid_to", *said)
+    return as_of_join(matched.select("entry_id", "user_id", "item_id", "added_at"), versions, "item_id", "added_at", "valid_from", "valid_to").select(
+        "entry_id", "user_id", "item_id", "added_at", "version", *said)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -125,3 +139,10 @@ SELECT n.item_id, n.version, n.crawled_at AS valid_from,
        lead(n.crawled_at) OVER (PARTITION BY n.item_id ORDER BY n.version) AS valid_to, s.observations, {_RECORDED}
 FROM numbered n JOIN sizes s ON n.item_id = s.item_id AND n.version = s.version WHERE n.begins
 """
+
+WATCHED_TITLE_VERSIONS_SQL = f"""
+WITH {TITLE_INDEX_SQL}, h AS ({TITLE_HISTORY_SQL})
+SELECT w.entry_id, w.user_id, idx.item_id, w.added_at, h.version, h.score, h.ranking, h.members, h.episodes, h.status
+FROM watch_lists w JOIN idx ON w.title = idx.name
+LEFT JOIN h ON h.item_id = idx.item_id AND h.valid_from <= w.added_at AND (h.valid_to IS NULL OR w.added_at < h.valid_to)
+"""

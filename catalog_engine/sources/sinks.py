@@ -96,7 +96,7 @@ def write_version(df: DataFrame, root: str, compression: str = "zstd",
 
 
 # Bumped whenever a stored intermediate (clean table, features) changes meaning.
-PIPELINE_VERSION = "1"
+PIPELINE_VERSION = "2"
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -145,6 +145,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     # NULL gets its own marker so that an empty string (written quoted) reads back as ''.
+    # Texts that begin with a backslash get a second one, so none is taken for the marker.
     "nullValue": "\\N",
 }
 
@@ -154,12 +155,16 @@ def export_csv(df: DataFrame, path: str) -> None:
 
     Replaces the previous export at ``path``.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    marked = {f.name: F.when(F.startswith(f.name, F.lit("\\")), F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name))
+              for f in df.schema.fields if f.dataType.typeName() == "string"}
+    df.withColumns(marked).write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a CSV written by :func:`export_csv` with its declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    read = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return read.withColumns({f.name: F.when(F.startswith(f.name, F.lit("\\")), F.substring(f.name, 2, 2**31 - 1)).otherwise(F.col(f.name))
+                             for f in schema.fields if f.dataType.typeName() == "string"})
 
 
 def read_database(spark: SparkSession, url: str, query: str, properties: dict | None = None,

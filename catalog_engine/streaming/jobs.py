@@ -18,6 +18,7 @@ processing-time trigger.
 from __future__ import annotations
 
 import sys
+from decimal import Decimal
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -123,8 +124,8 @@ def _versions(spark: SparkSession, root: str) -> list[str]:
                   if st.isDirectory() and st.getPath().getName().startswith("v="))
 
 
-STATE_SCHEMA = "episodes int, sum_h long, n long"
-_SCAN_SCHEMA = "episodes int, load_batch int, mean_h long, sum_h long, n long, last boolean"
+STATE_SCHEMA = "episodes int, sum_h decimal(38,0), n long"
+_SCAN_SCHEMA = "episodes int, load_batch int, mean_h decimal(38,0), sum_h decimal(38,0), n long, last boolean"
 
 
 def _running_means(pdf):
@@ -140,7 +141,7 @@ def _running_means(pdf):
         mean = (2 * s + n) // (2 * n) if n else None
         if mean is not None:
             s, n = s + mean * int(r), n + int(r)
-        out.append((int(pdf["episodes"].iloc[0]), int(lb), mean, s, n, False))
+        out.append((int(pdf["episodes"].iloc[0]), int(lb), None if mean is None else Decimal(mean), Decimal(s), n, False))
     out[-1] = out[-1][:5] + (True,)
     return pd.DataFrame(out, columns=["episodes", "load_batch", "mean_h", "sum_h", "n", "last"])
 
@@ -166,15 +167,15 @@ def run_impute_stream(spark: SparkSession, source_dir: str, schema: T.StructType
         prior = (spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/{earlier[-1]}") if earlier
                  else spark.createDataFrame([], STATE_SCHEMA))
         per_run = rows.groupBy("episodes", "load_batch").agg(
-            F.coalesce(F.sum(to_hundredths("duration_min")), F.lit(0)).cast("long").alias("known_sum"),
+            F.coalesce(F.sum(to_hundredths("duration_min")), F.lit(0)).cast("decimal(38,0)").alias("known_sum"),
             F.count(to_hundredths("duration_min")).alias("known_n"),
             F.count_if(F.col("duration_min").isNull()).alias("missing"))
         with_prior = per_run.join(prior.select("episodes", F.col("sum_h").alias("prior_sum"),
                                                F.col("n").alias("prior_n")), "episodes", "left").fillna(
-            {"prior_sum": 0, "prior_n": 0})
+            {"prior_n": 0}).withColumn("prior_sum", F.coalesce("prior_sum", F.lit(0).cast("decimal(38,0)")))
         scanned = with_prior.groupBy("episodes").applyInPandas(_running_means, schema=_SCAN_SCHEMA)
         scanned = spark.read.parquet(_write_scratch(scanned, f"{state_dir}/scan/{version}"))
-        means = scanned.select("episodes", "load_batch", (F.col("mean_h") / 100.0).alias("_mean"))
+        means = scanned.select("episodes", "load_batch", (F.col("mean_h") / F.lit(100)).cast("double").alias("_mean"))
         out = (rows.join(means, ["episodes", "load_batch"], "left")
                .withColumn("duration_min", F.coalesce(F.col("duration_min"), F.col("_mean")))
                .select(*rows.columns))

@@ -119,3 +119,11 @@ def test_no_duration_text_overflows(spark):
     found = {r.duration: r.duration_min for r in minutes.collect()}
     assert found[texts[0]] == 999999999999999999 * 60 + 1.0 and found["90 sec."] == 1.5 and found["2 hr."] == 120
     assert {r.duration_min for r in impute_group_mean(minutes, "duration_min", "episodes").collect() if r.duration is None} == {60.75}
+
+
+def test_means_have_no_upper_limit(spark):
+    from catalog_engine.operators.cleaning import group_means
+
+    rows = [(1, 1e9), (1, 10.0), (2, 24.0), (2, 25.5), (3, 3e15), (3, 1.0), (4, None)]
+    found = {r.episodes: r["mean"] for r in group_means(spark.createDataFrame(rows, "episodes int, minutes double"), "minutes", "episodes").collect()}
+    assert found == {1: 500000005.0, 2: 24.75, 3: 1500000000000000.5}

@@ -47,3 +47,12 @@ def test_jdbc_round_trip(spark):
                              lower=1, upper=3, num_partitions=2)
     assert parallel.count() == 2
 
+
+
+def test_csv_keeps_texts_that_look_like_the_null_marker(spark, tmp_path):
+    from catalog_engine.sources.sinks import export_csv, read_csv
+
+    texts = ["\\N", "\\\\N", "\\", "", None, "a\\Nb", 'say "hi",\nthen \\', " x "]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    export_csv(frame, str(tmp_path / "csv"))
+    assert {r.id: r.text for r in read_csv(spark, str(tmp_path / "csv"), frame.schema).collect()} == dict(enumerate(texts))
