@@ -23,23 +23,45 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(frame: DataFrame, job: str) -> DataFrame:
-    """The frame written to the job's part of the working folder and read back.
+def stored(frame: DataFrame, job: str, settings: dict[str, str] | None = None) -> DataFrame:
+    """The frame written to the job's part of the working folder, under the given session settings, and read back.
 
     Shuffle files of the write are freed as soon as it ends, instead of when the
     session happens to notice that nothing refers to them any more.
     """
     spark = frame.sparkSession
     path = f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
-    before = spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
+    settings = {FREE_SHUFFLES: "true"} | (settings or {})
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         frame.write.parquet(path)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.parquet(path)
 
 
+class Scratch:
+    """Stores tables that only the steps within a ``with`` block need, and removes them at its end."""
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark, self.job, self.made = spark, f"{job}/{uuid.uuid4().hex}", False
+
+    def __call__(self, frame: DataFrame) -> DataFrame:
+        self.made = True
+        return stored(frame, self.job)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self.made:  # the folder is named after a number drawn above, so it holds nothing else
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{work_dir(self.spark)}/{self.job}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def sized(ids: DataFrame) -> DataFrame:
     """Ids to join with, sent to every task if they are few enough; a join with more of them is a shuffle."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

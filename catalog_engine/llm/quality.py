@@ -6,8 +6,10 @@ not hold counts as half a pair.  Words are told apart by 64-bit hashes.  The log
 a pair's probability is split up: a part for its first word (how much it leaves to
 unseen pairs), a part for its second word, and, if the pair was seen, a correction.
 All three are tables as large as the trusted text makes them.  The most common words and
-pairs are looked up where the documents are; all others meet the tables in a join that is
-sharded by word or pair, and what it finds is summed up per document.
+pairs are looked up where the documents are.  All others are dealt to shards by a hash: each
+shard holds its part of the tables, looks up what the documents ask for, and hands back
+one sum per document.  Requests and tables travel as packed numbers, as there is one for
+about every second word; within a shard they are told apart by 32 bits.
 
 A tenth of the trusted documents is left out of training.  They give each language its
 typical word and its bar, so that both hold for text the model has not seen.  A few
@@ -25,7 +27,6 @@ document that holds words is kept.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,26 +38,23 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_engine.llm.batches import encode_words, sized, table, text_slices, texts, without
-from catalog_engine.session import work_dir
+from catalog_engine.llm.batches import Scratch, encode_words, sized, stored, table, text_slices, texts, without
 
 COMMON_WORDS = 1 << 19
 COMMON_PAIRS = 1 << 19
-FILTER_BITS = 27
+FILTER_BITS = 27  # at most so many address the bits of the filter
+SHARD_KEYS = 1 << 20
+PACKED_ROWS = 1 << 20
+SLICE_BYTES = 4 << 20
+BATCH_ROWS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}  # while rows hold packed numbers
 LEFT_OUT = 10  # one trusted document in so many sets the bar
 QUANTILE = 0.998
 TYPICAL_WORDS = 30  # so many are added to every document before it is judged
 START, FIRST_WORD = 1, 2
 PAIR_KEY = "(shiftleft(first, 21) | shiftrightunsigned(first, 43)) ^ second"
-NO_KEY = 1 << 42  # pairs of common words have smaller keys, all others random ones
+STEPS = 1 << 18  # logarithms of the tables are rounded to so many steps per unit, and lie within 32 of zero
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """The frame written to the working folder and read back; its columns are few and compress well."""
-    path = f"{work_dir(frame.sparkSession)}/quality/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
 
 def common(counts: DataFrame, most: int) -> Column:
     """Whether a row is among those of highest ``n``: as many whole steps of a fine logarithmic scale as hold at most ``most`` rows."""
@@ -133,44 +131,108 @@ def pair_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
     return (bits << np.uint64(21) | bits >> np.uint64(43)).view(np.int64) ^ seconds
 
 
-def slots(keys: np.ndarray) -> np.ndarray:
-    """The bit of the filter that stands for each key."""
-    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Evenly spread numbers, one for each key: the upper half deals keys to shards, the lower tells them apart there."""
+    x = keys.view(np.uint64)
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        x = (x ^ x >> np.uint64(33)) * np.uint64(factor)
+    return x ^ x >> np.uint64(33)
+
+
+def slots(keys: np.ndarray, size: int) -> np.ndarray:
+    """The bit that stands for each key in a filter of ``size`` bits, a power of two."""
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
-def key_filter(keys: DataFrame) -> np.ndarray:
-    """A bit array in which the bits of all keys are set; it saves the join most keys that the model does not hold."""
+def key_filter(keys: DataFrame, size: int) -> np.ndarray:
+    """A bit array in which the bits of all keys are set; it saves the shards most keys that they do not hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.unique(slots(batch.column(0).to_numpy()))
+            bits = np.unique(slots(batch.column(0).to_numpy(), size))
             at = np.flatnonzero(np.diff(bits >> 6, prepend=-1))
             values = np.bitwise_or.reduceat(np.int64(1) << (bits & 63), at) if len(at) else bits
             yield pa.record_batch([pa.array((bits[at] >> 6).astype(np.int32)), pa.array(values)], ["at", "bits"])
 
     found = keys.mapInArrow(run, "at int, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
-    out = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    out = np.zeros(size >> 6, np.int64)
     out[found["at"].to_numpy()] = found["bits"].to_numpy()
     return out
 
 
-@dataclass
-class Lookup:
-    """What every task holds; its size is bounded."""
+# A row of packed numbers for a shard: part 0 holds table entries, part 1 what documents ask for, part 2 what is known of them.
+PACKED = "shard int, part int, ids binary, counts binary, keys binary, numbers binary"
+
+
+def packed_row(shard: int, part: int, ids: bytes = b"", counts: bytes = b"", keys: bytes = b"", numbers: bytes = b"") -> tuple:
+    return shard, part, ids, counts, keys, numbers
+
+
+def packed_rows(rows: list[tuple]) -> pa.RecordBatch:
+    names = [field.split()[0] for field in PACKED.split(", ")]
+    kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
+    return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
+
+
+def shards_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
+
+def planes(values: np.ndarray, size: int) -> bytes:
+    """The ``size`` lower bytes of 32-bit numbers, all first ones before all second ones, so that empty ones compress."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :size].T.tobytes()
+
+
+def from_planes(data: bytes, size: int) -> np.ndarray:
+    out = np.zeros((len(data) // size, 4), np.uint8)
+    out[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
+    return out.view("<u4").ravel()
+
+
+def packed_tables(entries: DataFrame, shards: int) -> DataFrame:
+    """Entries (key, value) of the model, packed by shard."""
+
+    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        hashes, values = mixed(rows.column("key").to_numpy()), rows.column("value").to_numpy()
+        order = np.argsort(hashes)  # the upper half deals to shards in order, the lower one is sorted below
+        hashes, values = hashes[order], np.round((values[order] + 32) * STEPS).astype(np.uint32)
+        bounds, out = np.searchsorted(shards_of(hashes, shards), np.arange(shards + 1)), []
+        for shard in np.flatnonzero(np.diff(bounds)).tolist():
+            low, high = bounds[shard:shard + 2]
+            tags = hashes[low:high].astype(np.uint32)
+            sort = np.argsort(tags)
+            out.append(packed_row(shard, 0, keys=planes(np.diff(tags[sort], prepend=np.uint32(0)), 4), numbers=planes(values[low:high][sort], 3)))
+        return packed_rows(out)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = [], 0
+        for batch in batches:
+            held.append(batch)
+            waiting += batch.num_rows
+            if waiting >= PACKED_ROWS:
+                yield pack(held)
+                held, waiting = [], 0
+        if waiting:
+            yield pack(held)
 
-    words: np.ndarray  # sorted hashes of the common words
-    left: np.ndarray  # per common word, the logarithm of what it leaves to the lower order
-    lower: np.ndarray  # per common word, the logarithm of its lower-order probability
-    unseen: float  # the logarithm of the lower-order probability of a word that was not seen
-    pairs: np.ndarray  # sorted keys of the common pairs
-    corrections: np.ndarray
-    filter: np.ndarray  # bits of the keys of ``Model.rare``
+    return entries.mapInArrow(run, PACKED)
 
 
 @dataclass
 class Model:
-    common: Broadcast  # a Lookup
-    rare: DataFrame  # (key, value) of all other words and pairs, to be added to a text's logarithm
+    """A trained model.
+
+    ``common`` is what every task holds; its size is bounded: ``words``, sorted hashes of the
+    common words; for each of them ``left``, the logarithm of what it leaves to the lower
+    order, and ``lower``, that of its lower-order probability; ``unseen``, the same for a
+    word that was not seen; ``pairs``, sorted keys of the common pairs, and their
+    ``corrections``; and ``filter``, bits of the keys of ``rare``.
+    """
+
+    common: Broadcast
+    rare: DataFrame  # packed entries of all other words and pairs, to be added to a text's logarithm
+    shards: int
 
 
 def discounts(n: list[int]) -> list[float]:
@@ -189,75 +251,119 @@ def with_word(pairs: DataFrame, column: str, words: DataFrame, value: str) -> Da
     return near.unionByName(pairs.filter(F.col(column) < 0).join(values.filter(F.col(column) < 0), column))
 
 
-def train(trusted: DataFrame, common_words: int = COMMON_WORDS, common_pairs: int = COMMON_PAIRS) -> Model:
-    """A bigram model of the texts; ``common_words`` and ``common_pairs`` bound what every task holds, not what is learned."""
+def train(trusted: DataFrame, common_words: int = COMMON_WORDS, common_pairs: int = COMMON_PAIRS, shard_keys: int = SHARD_KEYS) -> Model:
+    """A bigram model of the texts; the sizes bound what a task holds, not what is learned."""
     context = trusted.sparkSession.sparkContext
-    counts = stored(count_words(trusted))
-    known = np.sort(counts.filter(common(counts, common_words)).select("word").toArrow()["word"].to_numpy())
-    pairs = stored(count_pairs(trusted, context.broadcast(known)))
-
-    of_count = {row["n"]: row["count"] for row in pairs.filter("n <= 4").groupBy("n").count().collect()}
-    d = discounts([of_count.get(n, 0) for n in (1, 2, 3, 4)])
-    discount = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
-    mass = pairs.count() + 0.5 * (counts.count() + 1)  # one more for all words that were not seen
-    none = F.lit(0)
-    words = pairs.select(F.col("first").alias("word"), "n", discount.alias("freed"), none.alias("before")).unionAll(
-        pairs.select("second", none, none.cast("double"), F.lit(1)))
-    words = stored(words.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "freed", "before")]).select(
-        "word", "freed", F.when(F.col("n") > 0, F.log(F.col("freed") / F.col("n"))).otherwise(0.0).alias("left"),
-        ((F.col("before") + 0.5) / mass).alias("lower")))
-
-    near = words.filter("word >= 0").select("word", "left", "lower").toArrow()
-    left, lower = np.zeros((2, len(known) + FIRST_WORD))
-    left[near["word"].to_numpy()], lower[near["word"].to_numpy()] = near["left"].to_numpy(), np.log(near["lower"].to_numpy())
-    unseen = float(np.log(0.5 / mass))
-
-    def corrected(some: DataFrame) -> DataFrame:
-        full = with_word(with_word(some, "first", words, "freed"), "second", words, "lower")
-        return full.select(F.expr(PAIR_KEY).alias("key"), F.log1p((F.col("n") - discount) / F.col("freed") / F.col("lower")).alias("value"))
-
-    often = common(pairs, common_pairs)
-    frequent = corrected(pairs.filter(often)).toArrow().sort_by("key")
-    far = words.filter("word < 0")
-    # A rare word counts as second and then as first word of a pair; at the end of a text the latter is taken back.
-    far = far.select(F.col("word").alias("key"), (F.log("lower") - unseen + F.col("left")).alias("value")).unionAll(
-        far.filter("left <> 0").select(F.bitwise_not("word"), -F.col("left")))
-    keys = pairs.filter(~often).select(F.expr(PAIR_KEY).alias("key")).unionAll(far.select("key"))
-    return Model(context.broadcast(Lookup(known, left, lower, unseen, frequent["key"].to_numpy(), frequent["value"].to_numpy(),
-                                          key_filter(keys))),
-                 corrected(pairs.filter(~often)).unionAll(far))
-
-
-def perplexities(documents: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, n_words, perplexity) of every document; null without words."""
-    common_at = model.common
+    with Scratch(trusted.sparkSession, "quality") as keep:
+        counts = keep(count_words(trusted))
+        known = np.sort(counts.filter(common(counts, common_words)).select("word").toArrow()["word"].to_numpy())
+        pairs = keep(count_pairs(trusted, context.broadcast(known)))
+
+        of_count = {row["n"]: row["count"] for row in pairs.filter("n <= 4").groupBy("n").count().collect()}
+        d = discounts([of_count.get(n, 0) for n in (1, 2, 3, 4)])
+        discount = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
+        mass = pairs.count() + 0.5 * (counts.count() + 1)  # one more for all words that were not seen
+        none = F.lit(0)
+        words = pairs.select(F.col("first").alias("word"), "n", discount.alias("freed"), none.alias("before")).unionAll(
+            pairs.select("second", none, none.cast("double"), F.lit(1)))
+        words = keep(words.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "freed", "before")]).select(
+            "word", "freed", F.when(F.col("n") > 0, F.log(F.col("freed") / F.col("n"))).otherwise(0.0).alias("left"),
+            ((F.col("before") + 0.5) / mass).alias("lower")))
+
+        near = words.filter("word >= 0").select("word", "left", "lower").toArrow()
+        left, lower = np.zeros((2, len(known) + FIRST_WORD))
+        left[near["word"].to_numpy()], lower[near["word"].to_numpy()] = near["left"].to_numpy(), np.log(near["lower"].to_numpy())
+        unseen = float(np.log(0.5 / mass))
+
+        def corrected(some: DataFrame) -> DataFrame:
+            full = with_word(with_word(some, "first", words, "freed"), "second", words, "lower")
+            return full.select(F.expr(PAIR_KEY).alias("key"), F.log1p((F.col("n") - discount) / F.col("freed") / F.col("lower")).alias("value"))
+
+        often = common(pairs, common_pairs)
+        frequent = corrected(pairs.filter(often)).toArrow().sort_by("key")
+        far = words.filter("word < 0")
+        # A rare word counts as second and then as first word of a pair; at the end of a text the latter is taken back.
+        far = far.select(F.col("word").alias("key"), (F.log("lower") - unseen + F.col("left")).alias("value")).unionAll(
+            far.filter("left <> 0").select(F.bitwise_not("word"), -F.col("left")))
+        keys = pairs.filter(~often).select(F.expr(PAIR_KEY).alias("key")).unionAll(far.select("key"))
+        n = keys.count()
+        shards = max(1, -(-n // shard_keys))
+        held = {"words": known, "left": left, "lower": lower, "unseen": unseen, "pairs": frequent["key"].to_numpy(),
+                "corrections": frequent["value"].to_numpy(), "filter": key_filter(keys, 1 << min(FILTER_BITS, (8 * n + 64).bit_length()))}
+        rare = stored(packed_tables(corrected(pairs.filter(~often)).unionAll(far), shards), "quality")
+    return Model(context.broadcast(held), rare, shards)
+
+
+def requests(documents: DataFrame, model: Model) -> DataFrame:
+    """What is known of each document in its own task, and the rare words and pairs that its shards are asked for."""
+    common_at, shards = model.common, model.shards
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at_hand = common_at.value
-        for batch in text_slices(batches):
-            firsts, seconds, owners, n_words = word_pairs(texts(batch), at_hand.words)
-            logs = np.where(seconds < 0, at_hand.unseen, at_hand.lower[np.maximum(seconds, 0)])
-            logs += np.where(firsts < 0, 0, at_hand.left[np.maximum(firsts, 0)])
+        for number, batch in enumerate(text_slices(batches, max_bytes=SLICE_BYTES)):
+            firsts, seconds, owners, n_words = word_pairs(texts(batch), at_hand["words"])
+            logs = np.where(seconds < 0, at_hand["unseen"], at_hand["lower"][np.maximum(seconds, 0)])
+            logs += np.where(firsts < 0, 0, at_hand["left"][np.maximum(firsts, 0)])
             keys = pair_keys(firsts, seconds)
-            at, found = positions(keys, at_hand.pairs)
-            logs[found] += at_hand.corrections[at[found]]
+            at, found = positions(keys, at_hand["pairs"])
+            logs[found] += at_hand["corrections"][at[found]]
+            doc_ids = batch.column("doc_id").to_numpy()
+            sums = np.bincount(owners, logs, minlength=len(n_words))
+            out = [packed_row((int(doc_ids[0]) + number) % shards, 2, doc_ids.tobytes(), n_words.astype(np.int64).tobytes(), numbers=sums.tobytes())]
+
             rare, last = seconds < 0, np.diff(owners, append=-1) != 0
             keys = np.concatenate([keys[~found], seconds[rare], ~seconds[rare & last]])
             of = np.concatenate([owners[~found], owners[rare], owners[rare & last]])
-            bits = slots(keys)
-            held = at_hand.filter[bits >> 6] >> (bits & 63) & 1 == 1
-            keys, of = keys[held], of[held]
-            doc_ids = batch.column("doc_id").to_numpy()
-            # One row per document with what is known here, and one per rare word or pair; the former have no key in the model.
-            columns = [np.concatenate([doc_ids, doc_ids[of]]), np.concatenate([NO_KEY + np.abs(doc_ids) % NO_KEY, keys]),
-                       np.concatenate([np.bincount(owners, logs, minlength=len(n_words)), np.zeros(len(of))]),
-                       np.concatenate([n_words, np.zeros(len(of), np.int64)])]
-            yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "key", "log_prob", "n_words"])
-
-    parts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, key long, log_prob double, n_words long")
-    found = parts.join(model.rare, "key", "left").groupBy("doc_id").agg(
-        F.sum(F.col("log_prob") + F.coalesce("value", F.lit(0.0))).alias("log_prob"), F.sum("n_words").alias("n_words"))
+            bits = slots(keys, 64 * len(at_hand["filter"]))
+            held = at_hand["filter"][bits >> 6] >> (bits & 63) & 1 == 1
+            hashes, of = mixed(keys[held]), of[held]
+            shard = shards_of(hashes, shards)
+            order = np.argsort(shard * len(n_words) + of, kind="stable")
+            tags, of = hashes[order].astype(np.uint32), of[order]
+            bounds = np.searchsorted(shard[order], np.arange(shards + 1))
+            for at in np.flatnonzero(np.diff(bounds)).tolist():
+                low, high = bounds[at:at + 2]
+                first = np.flatnonzero(np.diff(of[low:high], prepend=-1))
+                out.append(packed_row(at, 1, doc_ids[of[low:high][first]].tobytes(), np.diff(first, append=high - low).astype(np.uint32).tobytes(),
+                                      tags[low:high].tobytes()))
+            yield packed_rows(out)
+
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PACKED)
+
+
+def answers(rows: DataFrame) -> DataFrame:
+    """(doc_id, log_prob, n_words): a part of each document's sum from every shard; rows come sorted by shard and part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, tables, tags, values = None, [], np.zeros(0, np.uint32), np.zeros(0)
+        for batch in batches:
+            for at, part, ids, counts, keys, numbers in zip(*[column.to_pylist() for column in batch.columns]):
+                if at != shard:
+                    shard, tables, tags, values = at, [], np.zeros(0, np.uint32), np.zeros(0)
+                if part == 0:
+                    tables.append((np.cumsum(from_planes(keys, 4), dtype=np.uint32), from_planes(numbers, 3) / STEPS - 32))
+                    continue
+                if tables:
+                    tags, values = (np.concatenate(side) for side in zip(*tables))
+                    order, tables = np.argsort(tags), []
+                    tags, values = tags[order], values[order]
+                ids = np.frombuffer(ids, np.int64)
+                if part == 2:
+                    found, n_words = np.frombuffer(numbers), np.frombuffer(counts, np.int64)
+                else:
+                    where, held = positions(np.frombuffer(keys, np.uint32), tags)
+                    owners = np.repeat(np.arange(len(ids)), np.frombuffer(counts, np.uint32))
+                    found = np.bincount(owners[held], values[where[held]], minlength=len(ids))
+                    n_words = np.zeros(len(ids), np.int64)
+                yield pa.record_batch([pa.array(ids), pa.array(found), pa.array(n_words)], ["doc_id", "log_prob", "n_words"])
+
+    return rows.mapInArrow(run, "doc_id long, log_prob double, n_words long")
+
+
+def perplexities(documents: DataFrame, model: Model) -> DataFrame:
+    """(doc_id, n_words, perplexity) of every document; null without words."""
+    rows = model.rare.unionAll(requests(documents, model)).repartition("shard").sortWithinPartitions("shard", "part")
+    found = answers(rows).groupBy("doc_id").agg(F.sum("log_prob").alias("log_prob"), F.sum("n_words").alias("n_words"))
     return found.select("doc_id", "n_words", F.exp(-F.col("log_prob") / F.nullif("n_words", F.lit(0))).alias("perplexity"))
 
 
@@ -276,14 +382,15 @@ def classify(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE
 
     ``judged`` is the perplexity with the typical words added, which is held against the bar.
     """
+    documents = documents.select("doc_id", "text", "lang")
     trusted = labels.filter("quality = 1").select(F.col("doc_id").cast("long").alias("trusted_id")).distinct()
     left_out = F.pmod(F.xxhash64("trusted_id"), F.lit(LEFT_OUT)) == 0
     model = train(documents.join(sized(trusted.filter(~left_out)), F.col("doc_id") == F.col("trusted_id"), "left_semi").select("text"))
 
-    scored = stored(perplexities(documents, model))
+    scored = stored(perplexities(documents, model), "quality", BATCH_ROWS)
     languages = documents.select(F.col("doc_id").alias("id"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
     scored = scored.join(languages.groupBy("id").agg(F.min("lang").alias("lang")), F.col("doc_id") == F.col("id")).drop("id")
-    unseen = stored(scored.join(trusted.filter(left_out), F.col("doc_id") == F.col("trusted_id"), "left_semi"))
+    unseen = stored(scored.join(trusted.filter(left_out), F.col("doc_id") == F.col("trusted_id"), "left_semi"), "quality")
 
     surprise = F.col("n_words") * F.log("perplexity")
     typical = F.coalesce(by_language(unseen, F.sum(surprise) / F.sum("n_words")), F.log("perplexity"))

@@ -32,13 +32,14 @@ def plain_log_prob(texts: list[str], scored: str) -> float:
     return log_prob
 
 
+@pytest.mark.parametrize("shard_keys", [5, 1 << 20])
 @pytest.mark.parametrize("common_pairs", [0, 20, 10_000])
 @pytest.mark.parametrize("common_words", [0, 4, 10_000])
-def test_perplexity_equals_a_plain_model(documents, common_words, common_pairs):
+def test_perplexity_equals_a_plain_model(documents, common_words, common_pairs, shard_keys):
     rng = random.Random(1)
     texts = [" ".join(rng.choices("abcdefgh", [8, 7, 6, 5, 4, 3, 2, 1], k=rng.randrange(1, 30))) for _ in range(60)]
     scored = ["a b c", "h h h g", "a", "h g f e d c b a " * 50]
-    model = train(documents(texts), common_words, common_pairs)
+    model = train(documents(texts), common_words, common_pairs, shard_keys)
     found = {r.doc_id: r for r in perplexities(documents(scored), model).collect()}
     for i, text in enumerate(scored):
         expected = math.exp(-plain_log_prob(texts, text) / len(text.split()))
@@ -85,7 +86,7 @@ def test_short_documents_are_judged_mildly(spark, documents):
 def test_odd_rows(spark, documents):
     texts = [None, "", "  \n", "good words here", "good words here", "x" * 100_000, "good " * 20_000]
     labels = spark.createDataFrame([(3, 1), (3, 0), (4, 1), (6, 1), (5, None), (99, 1)], "doc_id long, quality int")
-    rows = {r.doc_id: r for r in classify(documents(texts, extra=["bar", "perplexity"]), labels).collect()}
+    rows = {r.doc_id: r for r in classify(documents(texts, extra=["bar", "perplexity", "trusted_id"]), labels).collect()}
     assert set(rows) == set(range(7)) and not any(rows[i].kept or rows[i].n_words for i in range(3))
     none = labels.filter("false")
     assert [r.kept for r in classify(documents(texts), none).orderBy("doc_id").collect()] == [False] * 3 + [True] * 4
