@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 
 from catalog_engine.llm.batches import table, text_slices, texts
 
-HIDDEN = frozenset("audio button canvas datalist form head iframe math menu nav noscript object script select style "
-                   "svg template textarea title video".split())
+HIDDEN = frozenset("annotation annotation-xml audio button canvas datalist form head iframe menu nav noscript object script "
+                   "select style svg template textarea title video".split())
 BOILERPLATE = frozenset("aside dialog footer".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s "
-                   "samp small span strike strong sub sup time tt u var wbr".split())
+                   "samp small span strike strong sub sup time tt u var wbr "
+                   "annotation annotation-xml math mfrac mi mn mo mover mrow ms mspace msqrt mstyle msub msubsup msup mtext munder semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in class, id and role that mark boilerplate: as one part of a name, or as the whole name.
 MARKED_PART = re.compile(

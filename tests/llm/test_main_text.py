@@ -42,6 +42,11 @@ def test_very_long_page():
     assert main_text("<b>" * 50_000 + f"<article>{LONG}", tree) == LONG
 
 
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation>\\TeX</annotation></math>"
+    assert main_text(f"<article><p>{LONG} {formula} holds.</p></article>", grow_tree(*labelled_blocks())) == f"{LONG} E=m holds."
+
+
 @pytest.mark.parametrize("left_out", range(5))
 def test_held_out_accuracy(left_out):
     features, labels = labelled_blocks()
