@@ -42,17 +42,19 @@ END_OF_TEXT = 1
 POOL = 4096  # rests that wait for a window at the same time
 # How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-SPACE_AT_END = r"^$|^[\s\x0b\x1c-\x1f\x{85}\p{Z}]|[\s\x0b\x1c-\x1f\x{85}\p{Z}]$"
+CONTROL = "<|endoftext|>"  # the vocabulary's own control string, one id wherever it stands
+# Words that white space or a control string keeps from being encoded apart from their text.
+NOT_APART = r"^$|^[\s\x0b\x1c-\x1f\x{85}\p{Z}]|[\s\x0b\x1c-\x1f\x{85}\p{Z}]$|<\|endoftext\|>"
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, window int, "
           "step_group long, ids binary")
 
 
 def load_encoding(tokenizer_dir: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary; control strings in a text are ordinary text to it."""
+    """The byte-level vocabulary with its control string."""
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={CONTROL: len(ranks)})
 
 
 def opens_word(encoding: tiktoken.Encoding) -> np.ndarray:
@@ -65,10 +67,10 @@ def tokenize(values: pa.Array, encoding: tiktoken.Encoding, opens: np.ndarray, e
 
     A token never crosses the space before a word, so the distinct words of a slice
     are encoded once, all in one text; a token that begins with a space starts the
-    next word.  Texts in which white space meets white space are encoded on their own.
+    next word.  Texts in which white space meets white space, or that hold a control string, are encoded on their own.
     """
     codes, starts, words = encode_words(pc.split_pattern(values, " "))
-    uneven = pc.match_substring_regex(words, SPACE_AT_END)
+    uneven = pc.match_substring_regex(words, NOT_APART)
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], pc.if_else(uneven, "x", words)), " ")
     flat = encoding.encode_to_numpy(" " + joined[0].as_py(), disallowed_special=()) if len(words) else np.zeros(0, np.uint32)
     begins = np.flatnonzero(opens[flat])
@@ -78,10 +80,10 @@ def tokenize(values: pa.Array, encoding: tiktoken.Encoding, opens: np.ndarray, e
     for text, begin, stop in zip(values.to_pylist(), starts[:-1], starts[1:]):
         rest = codes[begin + 1:stop]
         if uneven[rest].any():
-            parts = [encoding.encode_ordinary(text)]
+            parts = [encoding.encode(text, allowed_special="all")]
         else:
             first = text[:text.find(" ")] if len(rest) else text
-            parts = [encoding.encode_ordinary(first), flat[ragged(begins[rest], lengths[rest])]]
+            parts = [encoding.encode(first, allowed_special="all"), flat[ragged(begins[rest], lengths[rest])]]
         out.append(np.concatenate([*parts, [end]]).astype(np.uint32))
     return out
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from catalog_engine.llm.packing import load_encoding, opens_word, pack_documents, tokenize
 
-TEXTS = [None, "", " ", "a", "two words", "  leading and   inner\n\n space \n", "word " * 9000, "<|endoftext|> is text", "x" * 5000,
+TEXTS = [None, "", " ", "a", "two words", "  leading and   inner\n\n space \n", "word " * 9000, "<|endoftext|>", "one<|endoftext|> two <|endoftext|>three  <|endoftext|> <|endoftext", "x" * 5000,
          *[f"document {i} " * (i % 97) for i in range(400)]]
 
 
@@ -20,7 +20,6 @@ def reference_ids(texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [[*e.ids, 1] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
