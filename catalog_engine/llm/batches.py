@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from catalog_engine.session import work_dir
 
 SLICE_BYTES = 8 << 20
 BROADCAST_IDS = 4_000_000
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go as soon as a query ends, instead of when the session notices that nothing refers to them any more.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,23 +25,25 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(frame: DataFrame, job: str, settings: dict[str, str] | None = None) -> DataFrame:
-    """The frame written to the job's part of the working folder, under the given session settings, and read back.
-
-    Shuffle files of the write are freed as soon as it ends, instead of when the
-    session happens to notice that nothing refers to them any more.
-    """
-    spark = frame.sparkSession
-    path = f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
-    settings = {FREE_SHUFFLES: "true"} | (settings or {})
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Run what stands within a ``with`` block under other session settings."""
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
-        frame.write.parquet(path)
+        yield
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def stored(frame: DataFrame, job: str, settings: dict[str, str] | None = None) -> DataFrame:
+    """The frame written to the job's part of the working folder, under the given session settings, and read back."""
+    spark = frame.sparkSession
+    path = f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+    with session_settings(spark, FREE_SHUFFLES | (settings or {})):
+        frame.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -34,11 +34,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pandas.util import hash_array
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_engine.llm.batches import Scratch, encode_words, sized, stored, table, text_slices, texts, without
+from catalog_engine.llm.batches import FREE_SHUFFLES, Scratch, encode_words, session_settings, sized, stored, table, text_slices, texts, without
 
 COMMON_WORDS = 1 << 19
 COMMON_PAIRS = 1 << 19
@@ -160,18 +160,15 @@ def key_filter(keys: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-# A row of packed numbers for a shard: part 0 holds table entries, part 1 what documents ask for, part 2 what is known of them.
-PACKED = "shard int, part int, ids binary, counts binary, keys binary, numbers binary"
+# A row of packed numbers for a shard: part 0 holds table entries, part 1 what the documents of a slice ask for, part 2 what is known of them.
+PACKED = "shard int, part int, slice long, ids binary, counts binary, keys binary, numbers binary"
+SUMS = "slice long, ids binary, counts binary, numbers binary"  # one number for each document of a slice
 
 
-def packed_row(shard: int, part: int, ids: bytes = b"", counts: bytes = b"", keys: bytes = b"", numbers: bytes = b"") -> tuple:
-    return shard, part, ids, counts, keys, numbers
-
-
-def packed_rows(rows: list[tuple]) -> pa.RecordBatch:
-    names = [field.split()[0] for field in PACKED.split(", ")]
-    kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
-    return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
+def packed_rows(rows: list[dict], schema: str = PACKED) -> pa.RecordBatch:
+    fields = [field.split() for field in schema.split(", ")]
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    return pa.record_batch([pa.array([row.get(name) for row in rows], kinds[kind]) for name, kind in fields], [name for name, _ in fields])
 
 
 def shards_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -202,7 +199,8 @@ def packed_tables(entries: DataFrame, shards: int) -> DataFrame:
             low, high = bounds[shard:shard + 2]
             tags = hashes[low:high].astype(np.uint32)
             sort = np.argsort(tags)
-            out.append(packed_row(shard, 0, keys=planes(np.diff(tags[sort], prepend=np.uint32(0)), 4), numbers=planes(values[low:high][sort], 3)))
+            out.append({"shard": shard, "part": 0, "keys": planes(np.diff(tags[sort], prepend=np.uint32(0)), 4),
+                        "numbers": planes(values[low:high][sort], 3)})
         return packed_rows(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,7 +252,7 @@ def with_word(pairs: DataFrame, column: str, words: DataFrame, value: str) -> Da
 def train(trusted: DataFrame, common_words: int = COMMON_WORDS, common_pairs: int = COMMON_PAIRS, shard_keys: int = SHARD_KEYS) -> Model:
     """A bigram model of the texts; the sizes bound what a task holds, not what is learned."""
     context = trusted.sparkSession.sparkContext
-    with Scratch(trusted.sparkSession, "quality") as keep:
+    with session_settings(trusted.sparkSession, FREE_SHUFFLES), Scratch(trusted.sparkSession, "quality") as keep:
         counts = keep(count_words(trusted))
         known = np.sort(counts.filter(common(counts, common_words)).select("word").toArrow()["word"].to_numpy())
         pairs = keep(count_pairs(trusted, context.broadcast(known)))
@@ -300,16 +298,15 @@ def requests(documents: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at_hand = common_at.value
-        for number, batch in enumerate(text_slices(batches, max_bytes=SLICE_BYTES)):
+        for number, batch in enumerate(text_slices(batches, max_bytes=SLICE_BYTES), TaskContext.get().partitionId() << 32):
             firsts, seconds, owners, n_words = word_pairs(texts(batch), at_hand["words"])
             logs = np.where(seconds < 0, at_hand["unseen"], at_hand["lower"][np.maximum(seconds, 0)])
             logs += np.where(firsts < 0, 0, at_hand["left"][np.maximum(firsts, 0)])
             keys = pair_keys(firsts, seconds)
             at, found = positions(keys, at_hand["pairs"])
             logs[found] += at_hand["corrections"][at[found]]
-            doc_ids = batch.column("doc_id").to_numpy()
-            sums = np.bincount(owners, logs, minlength=len(n_words))
-            out = [packed_row((int(doc_ids[0]) + number) % shards, 2, doc_ids.tobytes(), n_words.astype(np.int64).tobytes(), numbers=sums.tobytes())]
+            out = [{"shard": number % shards, "part": 2, "slice": number, "ids": batch.column("doc_id").to_numpy().tobytes(),
+                    "counts": n_words.astype(np.int64).tobytes(), "numbers": np.bincount(owners, logs, minlength=len(n_words)).tobytes()}]
 
             rare, last = seconds < 0, np.diff(owners, append=-1) != 0
             keys = np.concatenate([keys[~found], seconds[rare], ~seconds[rare & last]])
@@ -323,47 +320,66 @@ def requests(documents: DataFrame, model: Model) -> DataFrame:
             bounds = np.searchsorted(shard[order], np.arange(shards + 1))
             for at in np.flatnonzero(np.diff(bounds)).tolist():
                 low, high = bounds[at:at + 2]
-                first = np.flatnonzero(np.diff(of[low:high], prepend=-1))
-                out.append(packed_row(at, 1, doc_ids[of[low:high][first]].tobytes(), np.diff(first, append=high - low).astype(np.uint32).tobytes(),
-                                      tags[low:high].tobytes()))
+                out.append({"shard": at, "part": 1, "slice": number, "keys": tags[low:high].tobytes(),
+                            "counts": planes(np.bincount(of[low:high], minlength=len(n_words)), 4)})
             yield packed_rows(out)
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PACKED)
 
 
 def answers(rows: DataFrame) -> DataFrame:
-    """(doc_id, log_prob, n_words): a part of each document's sum from every shard; rows come sorted by shard and part."""
+    """For every slice, a part of each document's sum from every shard; rows come sorted by shard and part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, tables, tags, values = None, [], np.zeros(0, np.uint32), np.zeros(0)
         for batch in batches:
-            for at, part, ids, counts, keys, numbers in zip(*[column.to_pylist() for column in batch.columns]):
-                if at != shard:
-                    shard, tables, tags, values = at, [], np.zeros(0, np.uint32), np.zeros(0)
-                if part == 0:
-                    tables.append((np.cumsum(from_planes(keys, 4), dtype=np.uint32), from_planes(numbers, 3) / STEPS - 32))
+            out = []
+            for row in batch.to_pylist():
+                if row["shard"] != shard:
+                    shard, tables, tags, values = row["shard"], [], np.zeros(0, np.uint32), np.zeros(0)
+                if row["part"] == 0:
+                    tables.append((np.cumsum(from_planes(row["keys"], 4), dtype=np.uint32), from_planes(row["numbers"], 3) / STEPS - 32))
                     continue
                 if tables:
                     tags, values = (np.concatenate(side) for side in zip(*tables))
                     order, tables = np.argsort(tags), []
                     tags, values = tags[order], values[order]
-                ids = np.frombuffer(ids, np.int64)
-                if part == 2:
-                    found, n_words = np.frombuffer(numbers), np.frombuffer(counts, np.int64)
-                else:
-                    where, held = positions(np.frombuffer(keys, np.uint32), tags)
-                    owners = np.repeat(np.arange(len(ids)), np.frombuffer(counts, np.uint32))
-                    found = np.bincount(owners[held], values[where[held]], minlength=len(ids))
-                    n_words = np.zeros(len(ids), np.int64)
-                yield pa.record_batch([pa.array(ids), pa.array(found), pa.array(n_words)], ["doc_id", "log_prob", "n_words"])
+                if row["part"] == 1:
+                    where, held = positions(np.frombuffer(row["keys"], np.uint32), tags)
+                    counts = from_planes(row["counts"], 4)
+                    owners = np.repeat(np.arange(len(counts)), counts)
+                    sums = np.bincount(owners[held], values[where[held]], minlength=len(counts))
+                    row |= {"counts": None, "numbers": sums.astype(np.float32).tobytes()}
+                out.append(row)
+            if out:
+                yield packed_rows(out, SUMS)
+
+    return rows.mapInArrow(run, SUMS)
+
+
+def added_up(sums: DataFrame) -> DataFrame:
+    """(doc_id, log_prob, n_words) from the parts of each slice, which come sorted: first the row that names its documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, n_words, total = (np.zeros(0, kind) for kind in (np.int64, np.int64, float))
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["ids"] is None:
+                    total = total + np.frombuffer(row["numbers"], np.float32)
+                    continue
+                yield pa.record_batch([pa.array(ids), pa.array(total), pa.array(n_words)], ["doc_id", "log_prob", "n_words"])
+                ids, n_words = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["counts"], np.int64)
+                total = np.frombuffer(row["numbers"])
+        yield pa.record_batch([pa.array(ids), pa.array(total), pa.array(n_words)], ["doc_id", "log_prob", "n_words"])
 
-    return rows.mapInArrow(run, "doc_id long, log_prob double, n_words long")
+    return sums.mapInArrow(run, "doc_id long, log_prob double, n_words long")
 
 
 def perplexities(documents: DataFrame, model: Model) -> DataFrame:
     """(doc_id, n_words, perplexity) of every document; null without words."""
-    rows = model.rare.unionAll(requests(documents, model)).repartition("shard").sortWithinPartitions("shard", "part")
-    found = answers(rows).groupBy("doc_id").agg(F.sum("log_prob").alias("log_prob"), F.sum("n_words").alias("n_words"))
+    asked = model.rare.unionAll(requests(documents, model)).repartition("shard").sortWithinPartitions("shard", "part")
+    sums = answers(asked).repartition("slice").sortWithinPartitions("slice", F.col("ids").isNull())
+    found = added_up(sums).groupBy("doc_id").agg(F.sum("log_prob").alias("log_prob"), F.sum("n_words").alias("n_words"))
     return found.select("doc_id", "n_words", F.exp(-F.col("log_prob") / F.nullif("n_words", F.lit(0))).alias("perplexity"))
 
 
