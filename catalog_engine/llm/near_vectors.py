@@ -8,12 +8,12 @@ the error: for a cosine c it is at most sqrt(1 - c^2) * sqrt(1 - f^2) / f.  So a
 pair whose estimate is further below the threshold than that is no link for
 certain; the cosines of all other pairs are computed exactly.
 
-Only pairs that agree in some bits of their codes meet.  Each of several tables
-groups the vectors of a label by other bits; the number of bits grows with the
-logarithm of the largest label and the number of tables with it, such that a pair
-at the threshold is missed by all tables with a probability of at most ``miss``, and
-closer pairs far less often.  For small labels that is one table without bits, in
-which all pairs meet.  A pair counts in the first table in which it agrees.  Equal
+Only pairs that lie on the same side of some random planes meet.  Each of several
+tables groups the vectors of a label by planes of its own; the number of planes grows
+with the logarithm of the largest label and the number of tables with it, such that a
+pair at the threshold is missed by all tables with a probability of at most ``miss``,
+and closer pairs far less often.  For small labels, and for all if ``miss`` is 0, that is
+one table without planes, in which all pairs meet.  A pair counts in the first table in which it agrees.  Equal
 vectors are one row until the end, groups that are too large are dealt to pairs
 of parts, and a group hands on counts and one link per vector, not its pairs.
 
@@ -46,8 +46,8 @@ SEED = 7
 
 
 def plan_tables(largest: int, threshold: float, miss: float) -> tuple[int, int]:
-    """Bits per table and number of tables for labels of up to ``largest`` distinct vectors."""
-    bits = max(0, round(math.log2(max(1, largest) / GROUP_ROWS)))
+    """Planes per table and number of tables for labels of up to ``largest`` distinct vectors."""
+    bits = 0 if miss <= 0 else max(0, round(math.log2(max(1, largest) / GROUP_ROWS)))
     agree = (1 - math.acos(threshold) / math.pi) ** bits
     return bits, 1 if agree == 1 else math.ceil(math.log(miss) / math.log(1 - agree))
 
@@ -58,11 +58,10 @@ def rotations(width: int) -> np.ndarray:
     return np.hstack([np.linalg.qr(rng.standard_normal((width, width)))[0] for _ in range(ROTATIONS)])
 
 
-def table_bits(width: int, bits: int, tables: int) -> np.ndarray:
-    """For every table the places of its bits in a code."""
+def planes(width: int, bits: int, tables: int) -> np.ndarray:
+    """Whole-numbered normals of all tables' planes, side by side; the same in every task."""
     rng = np.random.default_rng([SEED, width, bits])
-    size = ROTATIONS * width
-    return np.array([rng.choice(size, bits, replace=bits > size) for _ in range(tables)], np.int64).reshape(tables, bits)
+    return np.round(1024 * rng.standard_normal((width, tables * bits))).astype(np.int64)
 
 
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,16 +71,17 @@ def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rotated > 0, factors
 
 
-def table_keys(codes: np.ndarray, width: int, bits: int, tables: int) -> np.ndarray:
-    """For every vector and table, the number that the table's bits make."""
-    places = table_bits(width, bits, tables)
-    keys = np.zeros((len(codes), tables), np.int64)
-    for bit in range(bits):
-        keys = keys * 2 + codes[:, places[:, bit]]
-    return keys
+def table_keys(vectors: np.ndarray, bits: int, tables: int, first: int | None = None) -> np.ndarray:
+    """For every unit vector and table, or only the ``first`` ones, the number that the sides of its planes make.
 
+    Sums of whole numbers, so that a vector gets the same keys wherever they are computed.
+    """
+    first = tables if first is None else first
+    sides = np.round(vectors * (1 << 30)).astype(np.int64) @ planes(vectors.shape[1], bits, tables)[:, :first * bits] > 0
+    return sides.reshape(len(vectors), first, bits) @ (np.int64(1) << np.arange(bits))
 
-def linked_pairs(vectors: np.ndarray, codes: np.ndarray, factors: np.ndarray, keys: np.ndarray, at: int, parts: np.ndarray,
+
+def linked_pairs(vectors: np.ndarray, codes: np.ndarray, factors: np.ndarray, parts: np.ndarray, at: int, bits: int, tables: int,
                  threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a group whose cosine reaches the threshold, and which meet in table ``at`` first."""
     width = vectors.shape[1]
@@ -95,8 +95,13 @@ def linked_pairs(vectors: np.ndarray, codes: np.ndarray, factors: np.ndarray, ke
     for start in range(0, len(a), 1 << 16):
         cut = slice(start, start + (1 << 16))
         near[cut] = np.einsum("ij,ij->i", vectors[a[cut]], vectors[b[cut]]) >= threshold
-        near[cut] &= ~(keys[a[cut], :at] == keys[b[cut], :at]).any(axis=1)
-    return a[near], b[near]
+    a, b = a[near], b[near]
+    if at and len(a):
+        used, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+        keys = table_keys(vectors[used], bits, tables, at)
+        new = ~(keys[places[:len(a)]] == keys[places[len(a):]]).any(axis=1)
+        a, b = a[new], b[new]
+    return a, b
 
 
 def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, miss: float = MISS) -> DataFrame:
@@ -122,8 +127,9 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, miss: float =
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                codes, factors = encode(unit(batch.column("vector")))
-                keys = table_keys(codes, width, bits, tables)
+                values = unit(batch.column("vector"))
+                codes, factors = encode(values)
+                keys = table_keys(values, bits, tables)
                 yield pa.record_batch(
                     [*(batch.column(c) for c in ("node", "label", "copies", "vector")), pa.array(factors),
                      pa.array([code.tobytes() for code in np.packbits(codes, axis=1)], pa.binary()), pa.array(keys.tolist(), pa.list_(pa.int64()))],
@@ -149,7 +155,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, miss: float =
                 codes = np.unpackbits(codes, axis=1, count=ROTATIONS * width).astype(bool)
                 own = slice(low, high)
                 a, b = linked_pairs(unit(pa.concat_arrays(part.column("vector").chunks)), codes, factors[own],
-                                    table_keys(codes, width, bits, tables), int(at[low]), parts[own], threshold)
+                                    parts[own], int(at[low]), bits, tables, threshold)
                 if len(a):
                     links = np.zeros(high - low, np.int64)
                     np.add.at(links, a, copies[own][b])

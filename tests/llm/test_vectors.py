@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalog_engine.llm.exact_top_k import nearest_vectors, shard_top_k, top_k
-from catalog_engine.llm.near_vectors import encode, near_vectors, plan_tables, rotations, ROTATIONS
+from catalog_engine.llm.near_vectors import encode, near_vectors, plan_tables, planes, rotations, table_keys, ROTATIONS
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
 
@@ -103,3 +103,15 @@ def test_empty_table(spark):
     assert near_vectors(empty).collect() == []
     whole = empty.select("vec_id", F.col("embedding").cast("array<long>").alias("vector"))
     assert top_k(whole, whole).collect() == []
+
+
+def test_tables_miss_as_few_pairs_as_planned():
+    assert plan_tables(1_000_000, 0.93, 0) == (0, 1)
+    bits, tables = plan_tables(1_000_000, 0.93, 0.02)
+    rng = np.random.default_rng(5)
+    a, other = rng.standard_normal((2, 20_000, 32))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    other -= (other * a).sum(axis=1, keepdims=True) * a
+    b = 0.93 * a + np.sqrt(1 - 0.93**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    missed = ~(table_keys(a, bits, tables) == table_keys(b, bits, tables)).any(axis=1)
+    assert planes(32, bits, tables).shape == (32, bits * tables) and missed.mean() < 0.03
