@@ -1,13 +1,13 @@
 """Exact top-k search by inner product, reading sorted lists without random access.
 
 For every dimension the candidates of a shard are a list sorted by that component.
-A query reads each list from the end that its own component favours.  After some
-depth a candidate's score lies between two bounds: components that were read count
-as they are, the others at most as much as the list's next entry and at least as
-much as its last one.  Reading stops for a query when the candidates whose upper
-bound reaches its k-th highest lower bound are few; all others cannot qualify, and
-the scores of the few are resolved exactly.  The bounds of a block of queries are
-two matrix products.
+A query reads each list from the end that its own component favours.  What was read of
+a candidate adds up to its lower bound, with a list's last entry standing for each
+component not read yet; its upper bound takes the entry that the list has reached
+instead.  Reading stops for a query when the candidates whose upper bound reaches its
+k-th highest lower bound are few; all others cannot qualify, and the scores of the few
+are resolved exactly.  A block of queries reads together: each step adds the entries
+that are new to it, as a matrix product.
 
 Shards and blocks of queries have a fixed size, so no task holds more for more
 data; each pair of them gives at most k rows a query, and the best k of these are
@@ -21,6 +21,7 @@ to the smaller id, an empty table gives no rows, and other columns are ignored.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ QUERY_EVERY = 20
 QUERY_ROWS = 512
 SHARD_ROWS = 8192
 RESOLVED = 16  # times k candidates may be left when reading stops
+STEPS = (0.5, 0.75, 1)  # shares of the lists after which bounds are compared
 
 
 def usable(vector: str) -> Column:
@@ -44,47 +46,62 @@ def usable(vector: str) -> Column:
 
 
 def exact_type(queries: np.ndarray, rows: np.ndarray) -> type:
-    """The fastest number type in which every sum of products is exact."""
-    bound = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * rows.shape[1]
+    """The fastest number type in which every sum of products, and of differences between them, is exact."""
+    bound = 4 * float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * rows.shape[1]
     return np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else np.int64
 
 
+def read_lists(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray,
+               k: int) -> Iterator[tuple[int, np.ndarray, int]]:
+    """(number of a query, candidates that can be among its k best, entries read of each list) for every query."""
+    n, kind = len(rows), queries.dtype
+    order = np.argsort(rows, axis=0, kind="stable").T
+    lists = np.take_along_axis(rows.T, order, axis=1)
+    least, most = lists[:, :1], lists[:, -1:]
+    lowest = np.iinfo(np.int64).min if kind == np.int64 else -np.inf
+    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+    active = np.arange(len(queries))
+    lower = up @ least + down @ most + np.zeros(n, kind)
+    unread = np.ones((2, *lists.shape), kind)
+    depth = 0
+    # Numbers too large for exact bounds are read to the end at once.
+    for share in STEPS if kind != np.int64 else STEPS[-1:]:
+        begin, depth = depth, min(n, max(math.ceil(share * n), RESOLVED * k))
+        new = np.zeros_like(unread)
+        for side, part, end in ((0, slice(n - depth, n - begin), least), (1, slice(begin, depth), most)):
+            np.put_along_axis(new[side], order[:, part], lists[:, part] - end, axis=1)
+            np.put_along_axis(unread[side], order[:, part], 0, axis=1)
+        lower += up[active] @ new[0] + down[active] @ new[1]
+        own = query_ids[active][:, None] == ids
+        lower[own] = lowest
+        upper = lower
+        if depth < n:
+            upper = lower + (up[active] * (lists[:, n - depth] - least[:, 0])) @ unread[0]
+            upper += (down[active] * (lists[:, depth - 1] - most[:, 0])) @ unread[1]
+        take = n - min(k, n)
+        left = (upper >= np.partition(lower, take, axis=1)[:, take, None]) & ~own
+        done = (left.sum(axis=1) <= RESOLVED * k) | (depth == n)
+        for i in np.flatnonzero(done):
+            yield active[i], np.flatnonzero(left[i]), depth
+        active, lower = active[~done], lower[~done]
+        if not len(active):
+            break
+
+
 def shard_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray,
                 k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query id, id, score) of each query's k best candidates of a shard, its own id left out."""
+    if not len(ids) or not len(query_ids):
+        return (np.zeros(0, np.int64),) * 3
     width = max(queries.shape[1], rows.shape[1])
     queries, rows = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (queries, rows))
     kind = exact_type(queries, rows)
     queries, rows = queries.astype(kind), rows.astype(kind)
-    lists = np.sort(rows, axis=0)  # of one component each, ascending
-    lowest = np.iinfo(np.int64).min if kind is np.int64 else -np.inf
-    signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
-    out: list[tuple] = []
-    active = np.arange(len(queries))
-    depth = max(len(rows) // 2, min(len(rows), RESOLVED * k))
-    while len(active):
-        from_top, from_end = lists[len(rows) - depth], lists[depth - 1]  # the last entries that were read
-        upper = signed[active] @ np.hstack([np.maximum(rows, from_top), np.minimum(rows, from_end)]).T
-        if depth < len(rows):
-            lower = signed[active] @ np.hstack([np.where(rows >= from_top, rows, lists[0]),
-                                                np.where(rows <= from_end, rows, lists[-1])]).T
-        else:
-            lower = upper
-        own = query_ids[active][:, None] == ids
-        upper[own] = lower[own] = lowest
-        take = min(k, len(rows))
-        bar = np.partition(lower, len(rows) - take, axis=1)[:, len(rows) - take]
-        left = (upper >= bar[:, None]) & ~own
-        done = left.sum(axis=1) <= RESOLVED * k if depth < len(rows) else np.ones(len(active), bool)
-        for i in np.flatnonzero(done):
-            few = np.flatnonzero(left[i])
-            scores = rows[few] @ queries[active[i]]
-            best = np.lexsort((ids[few], -scores))[:k]
-            out.append((np.full(len(best), query_ids[active[i]]), ids[few[best]], scores[best].astype(np.int64)))
-        active = active[~done]
-        depth = len(rows) if depth * 4 > len(rows) * 3 else depth + len(rows) // 4
-    if not out:
-        return (np.zeros(0, np.int64),) * 3
+    out = []
+    for i, few, _ in read_lists(query_ids, queries, ids, rows, k):
+        scores = rows[few] @ queries[i]
+        best = np.lexsort((ids[few], -scores))[:k]
+        out.append((np.full(len(best), query_ids[i]), ids[few[best]], scores[best].astype(np.int64)))
     return tuple(np.concatenate(part) for part in zip(*out))
 
 

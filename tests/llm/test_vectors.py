@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from catalog_engine.llm.exact_top_k import nearest_vectors, shard_top_k, top_k
+from catalog_engine.llm.exact_top_k import nearest_vectors, read_lists, shard_top_k, top_k
 from catalog_engine.llm.near_vectors import encode, near_vectors, plan_tables, planes, rotations, table_keys, ROTATIONS
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
@@ -91,6 +91,21 @@ def test_top_k_over_many_shards(spark, vectors):
     assert sorted(map(tuple, found)) == sorted(brute_force(rows[:1200], 5))
 
 
+@pytest.mark.parametrize("fall, most", [(0.5, 0.5), (1.0, 1.0)])
+def test_lists_are_read_only_as_far_as_needed(fall, most):
+    """Where few components decide, most entries stay unread; nothing that can qualify is left out."""
+    rng = np.random.default_rng(5)
+    rows = np.floor(64 * rng.standard_normal((4000, 24)) * fall ** np.arange(24))
+    ids, chosen = np.arange(4000), np.arange(0, 4000, 200)
+    depths = []
+    for i, few, depth in read_lists(chosen, rows[chosen], ids, rows, 20):
+        others = ids != chosen[i]
+        scores = rows @ rows[chosen[i]]
+        assert set(np.flatnonzero(others & (scores >= np.sort(scores[others])[-20]))) <= set(few)
+        depths.append(depth)
+    assert len(depths) == len(chosen) and 0 < np.mean(depths) <= most * len(rows)
+
+
 def test_few_candidates_and_large_numbers():
     ids = np.arange(3)
     rows = np.array([[2**40, 1], [2**20, 3], [-5, 2]])
