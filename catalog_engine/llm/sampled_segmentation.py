@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from catalog_engine.llm.unigram import SPACE, Lattice, Vocabulary, build_lattice
 SAMPLES = 2
 SEED = 17
 SLICE_BYTES = 2 << 20
-SCHEMA = "doc_id long, sample int, n_tokens long, log_prob double, log_inclusion double, ids array<int>"
+SCHEMA = "doc_id long, sample int, n_tokens long, log_prob double, log_inclusion double, ids array<int>, decodes boolean"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -231,11 +232,51 @@ def log_inclusion(phi: np.ndarray, threshold: np.ndarray) -> np.ndarray:
         return np.where(x < -30, x, np.log(-np.expm1(-np.exp(np.maximum(x, -30)))))
 
 
-def decode(ids: list[int], pieces: list[str], byte_ids: np.ndarray) -> str:
-    """The text that a segmentation stands for."""
-    lowest = int(byte_ids[0])
-    raw = b"".join(bytes([i - lowest]) if lowest <= i < lowest + 256 else pieces[i].encode() for i in ids)
-    return raw.decode("utf-8", "surrogatepass").replace(SPACE, " ")[1:]
+def spelled(vocabulary: Vocabulary) -> pa.LargeBinaryArray:
+    """The bytes that each id stands for."""
+    parts = [piece.replace(SPACE, " ").encode() for piece in vocabulary.pieces]
+    for value, i in enumerate(vocabulary.byte_ids):
+        parts[i] = bytes([value])
+    return pa.array(parts, pa.large_binary())
+
+
+def decode(lists: pa.ListArray, spelling: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+    """The UTF-8 text that each list of ids stands for, without the space that starts its first word."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    if not sizes.any():
+        return pc.if_else(lists.is_valid(), pa.scalar(b"", pa.large_binary()), None)
+    joined = spelling.take(lists.flatten())
+    _, ends, data = joined.buffers()
+    bounds = np.frombuffer(ends, np.int64)[np.concatenate([[0], np.cumsum(sizes)])]
+    data = np.delete(np.frombuffer(data, np.uint8), bounds[:-1][sizes > 0])
+    bounds = bounds - np.concatenate([[0], np.cumsum(sizes > 0)])
+    whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    return pc.if_else(lists.is_valid(), whole, None)
+
+
+def decode_segmentations(segmentations: DataFrame, model_file: str | None = None) -> DataFrame:
+    """(doc_id, sample, text): the texts of stored segmentations (doc_id, sample, ids).
+
+    NULL ids give a NULL text, no ids an empty one.  Bytes that are no text, which only
+    ids from elsewhere can give, become replacement characters.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelling = spelled(Vocabulary(model_file))
+        for batch in batches:
+            sizes = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False)
+            slices = np.cumsum(sizes) // SLICE_BYTES  # of rows with about so many ids together
+            for begin, end in pairwise([0, *(np.flatnonzero(np.diff(slices)) + 1), len(sizes)]):
+                part = batch.slice(begin, end - begin)
+                found = decode(part.column("ids"), spelling)
+                try:
+                    text = found.cast(pa.large_string()).cast(pa.string())
+                except pa.ArrowInvalid:
+                    text = pa.array([None if t is None else t.decode(errors="replace") for t in found.to_pylist()], pa.string())
+                yield pa.record_batch([part.column("doc_id"), part.column("sample"), text], ["doc_id", "sample", "text"])
+
+    return segmentations.select("doc_id", "sample", "ids").mapInArrow(run, "doc_id long, sample int, text string")
 
 
 def sample_segmentations(documents: DataFrame, k: int = SAMPLES, seed: int = SEED, model_file: str | None = None) -> DataFrame:
@@ -243,11 +284,14 @@ def sample_segmentations(documents: DataFrame, k: int = SAMPLES, seed: int = SEE
 
     ``log_prob`` is a segmentation's own probability, ``log_inclusion`` the
     logarithm of its probability of being among the samples, given the threshold.
+    ``decodes`` says whether the ids give back the text; a text that holds the
+    vocabulary's own mark for a space comes back with a space instead.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model_file)
+        spelling = spelled(vocabulary)
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             batch = batch.filter(pc.greater(pc.binary_length(texts(batch)), 0))
             if not batch.num_rows:
@@ -255,6 +299,7 @@ def sample_segmentations(documents: DataFrame, k: int = SAMPLES, seed: int = SEE
             codes, starts, words = encode_words(pc.split_pattern(texts(batch), " "))
             lattice = build_lattice(words, vocabulary)
             doc_ids = batch.column("doc_id").to_numpy()
+            source = texts(batch).cast(pa.large_binary())
             seeds = mix(doc_ids.astype(np.uint64) + mix(np.array([seed], np.uint64)))
             paths, phis, keys, threshold = sample_slice(lattice, codes, starts, seeds, k)
             for sample, (path, phi, key) in enumerate(zip(paths, phis, keys), 1):
@@ -264,8 +309,8 @@ def sample_segmentations(documents: DataFrame, k: int = SAMPLES, seed: int = SEE
                                                  pa.array(ids, pa.int32()))
                 rows = pa.record_batch(
                     [pa.array(doc_ids), pa.array(np.full(len(doc_ids), sample), pa.int32()), pa.array(n_tokens), pa.array(phi),
-                     pa.array(log_inclusion(phi, threshold)), lists],
-                    ["doc_id", "sample", "n_tokens", "log_prob", "log_inclusion", "ids"])
+                     pa.array(log_inclusion(phi, threshold)), lists, pc.equal(decode(lists, spelling), source)],
+                    ["doc_id", "sample", "n_tokens", "log_prob", "log_inclusion", "ids", "decodes"])
                 yield rows.filter(pa.array(np.isfinite(key)))
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, SCHEMA)

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from catalog_engine.llm.sampled_segmentation import decode, log_inclusion, mix, path_ids, sample_segmentations, sample_slice
+from catalog_engine.llm.sampled_segmentation import (decode_segmentations, log_inclusion, mix, path_ids, sample_segmentations,
+                                                       sample_slice)
 from catalog_engine.llm.token_counts import MODEL, count_tokens
 from catalog_engine.llm.unigram import SPACE, Vocabulary, best_paths, build_lattice, total_scores
 
@@ -64,13 +65,15 @@ def test_counts_of_texts(documents, vocabulary):
 
 
 def test_samples_are_distinct_and_decode_to_the_text(documents, vocabulary):
-    rows = sample_segmentations(documents(TEXTS, extra=["ids"]), k=4).collect()
+    sampled = sample_segmentations(documents(TEXTS, extra=["ids"]), k=4)
+    rows = sampled.collect()
+    decoded = {(r.doc_id, r.sample): r.text for r in decode_segmentations(sampled).collect()}
     again = sample_segmentations(documents(TEXTS).repartition(1), k=4).collect()
     assert sorted(map(tuple, ((r.doc_id, r.sample, tuple(r.ids)) for r in rows))) == sorted(
         map(tuple, ((r.doc_id, r.sample, tuple(r.ids)) for r in again)))
     by_text: dict[int, list] = {}
     for r in rows:
-        assert decode(r.ids, vocabulary.pieces, vocabulary.byte_ids) == TEXTS[r.doc_id] and r.n_tokens == len(r.ids)
+        assert decoded[r.doc_id, r.sample] == TEXTS[r.doc_id] and r.decodes and r.n_tokens == len(r.ids)
         assert r.log_inclusion <= 0 and r.log_prob <= 1e-9
         by_text.setdefault(r.doc_id, []).append(tuple(r.ids))
     assert set(by_text) == {i for i, t in enumerate(TEXTS) if t}
@@ -79,6 +82,14 @@ def test_samples_are_distinct_and_decode_to_the_text(documents, vocabulary):
         assert len(set(samples)) == len(samples) == min(4, every)
 
 
+def test_decoding_odd_rows(spark, vocabulary):
+    the, byte = vocabulary.pieces.index(SPACE + "the"), int(vocabulary.byte_ids[0xFF])
+    rows = [(1, 1, None), (2, 1, []), (3, 1, [the, the]), (4, 1, [the, byte])]
+    found = decode_segmentations(spark.createDataFrame(rows, "doc_id long, sample int, ids array<int>").coalesce(1)).collect()
+    assert [r.text for r in found] == [None, "", "the the", "the\ufffd"]
+    assert not sample_segmentations(spark.createDataFrame([(1, f"a{SPACE}b")], "doc_id long, text string"), k=1).first().decodes
+
+
 def test_samples_follow_the_distribution(vocabulary):
     """Two texts' worth of words; how often each pair of samples comes up, against the exact chances."""
     words, n, k = ["the", "in"], 40_000, 2
