@@ -85,6 +85,44 @@ def test_blocks_do_not_change_the_result(spark, data_root):
     assert {(q, k, c) for q, k, c, _, _ in one} == expected
 
 
+def test_vectors_are_copied_to_few_blocks():
+    from catalog_engine.operators.similarity import block_counts
+
+    users, titles = block_counts(900_000, 1_000_000)
+    assert titles <= 4 and users <= 16
+
+
+def test_tiles_give_the_best_of_all_pairs(monkeypatch):
+    import pandas as pd
+
+    from catalog_engine.operators import similarity as S
+
+    rng = np.random.default_rng(3)
+    for name, value in (("TILE_QUERIES", 7), ("TILE_CANDIDATES", 16), ("FIRST_TILE", 12), ("MANY", 5)):
+        monkeypatch.setattr(S, name, value)
+
+    def vectors(n):
+        # Few different weights make many ties; every fifth vector is empty, and every term but the first three is rare.
+        held = rng.random((n, 40)) < np.where(np.arange(40) < 3, 0.7, 0.03)
+        held[::5] = False
+        return held * rng.integers(1, 3, (n, 40)) / 4
+
+    def sparse(dense):
+        return S.Sparse(np.concatenate([[0], np.cumsum((dense > 0).sum(1))]), np.nonzero(dense)[1], dense[dense > 0])
+
+    queries, candidates = vectors(30), vectors(200)
+    out = np.unique(np.stack([rng.integers(0, 30, 900), rng.integers(0, 200, 900)], 1), axis=0)
+    out = np.concatenate([out[out[:, 0] != 4], [(4, c) for c in range(195)]])
+    for common in (0.0, 0.05, 2.0):
+        monkeypatch.setattr(S, "COMMON", common)
+        places, scores = S.best_candidates(sparse(queries), sparse(candidates), pd.DataFrame(out, columns=["q", "c"]), 10)
+        products = queries @ candidates.T
+        products[out[:, 0], out[:, 1]] = -np.inf
+        for q, row in enumerate(products):
+            best = [c for c in np.argsort(-row, kind="stable")[:10] if np.isfinite(row[c])]
+            assert places[q][places[q] >= 0].tolist() == best and scores[q][:len(best)].tolist() == row[best].tolist()
+
+
 def test_vectors_have_unit_norm(spark, data_root):
     from catalog_engine.plans.recommend import Features
 
