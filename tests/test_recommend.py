@@ -156,6 +156,17 @@ def test_approximate_top_k_guarantees(spark, data_root, folder, window):
     assert recall >= 0.9
 
 
+def test_many_windows_share_tasks(spark):
+    import re
+
+    from catalog_engine.operators.approx_similarity import MOST_TASKS, approx_top_k_cosine
+
+    items = spark.range(240).selectExpr("id AS cid", "string(id) AS name", "array(int(id % 7)) AS idx", "array(1.0D) AS val")
+    plan = approx_top_k_cosine(items, k=2, window=8, tables=50)._jdf.queryExecution().optimizedPlan().toString()
+    counts = [int(n) for n in re.findall(r"RepartitionByExpression \[t#\d+, w#\d+\], (\d+)", plan)]
+    assert counts and max(counts) <= MOST_TASKS < 50 * 30
+
+
 def test_approximate_watchers_are_close(spark, data_root):
     from catalog_engine.plans.recommend import approx_title_watchers
     from catalog_engine.sources.tables import read_table
