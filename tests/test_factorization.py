@@ -54,6 +54,12 @@ def test_small_table_with_a_title_on_every_list(spark, tmp_path):
     assert reported == pytest.approx(loss(entries, *found)) and reported <= 1.01 * plain_loss(entries)
 
 
+def test_rounds_leave_no_copies(spark, tmp_path):
+    pairs = spark.createDataFrame([(u, u * i % 7, 1) for u in range(1, 20) for i in range(1, 4)], "user_id long, item_id long, entries long").distinct()
+    factorize(pairs, str(tmp_path))
+    assert [len(os.listdir(tmp_path / side)) for side in ("users", "items")] == [1, 1]
+
+
 def test_stored_watch_lists(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     rows = learn_watch_factors(spark, base).collect()
