@@ -180,3 +180,13 @@ def test_approximate_watchers_are_close(spark, data_root):
     close = joined.filter(F.abs(F.col("users_estimate") - F.col("n")) <= 0.05 * F.col("n")).count()
     assert close / total >= 0.95
     assert joined.filter((F.col("n") < 10) & (F.col("users_estimate") != F.col("n"))).count() == 0
+
+
+def test_features_are_made_when_needed(spark, data_root):
+    from catalog_engine.plans.recommend import Features
+    from catalog_engine.sources.sinks import latest_version
+
+    feats = Features(spark, os.path.join(data_root, "sf0.001"), max_features=77)
+    feats.title_index().count()
+    assert latest_version(spark, f"{feats._root}/items/fp={feats._fingerprint}")
+    assert not latest_version(spark, f"{feats._root}/vectors/fp={feats._fingerprint}")
