@@ -197,6 +197,11 @@ def _write_scratch(df: DataFrame, path: str) -> str:
     return path
 
 
+def not_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows whose name was not inserted before; the names grow, so they are never collected to be broadcast."""
+    return rows.join(seen.hint("merge"), "name", "left_anti")
+
+
 def run_insert_new_stream(spark: SparkSession, source_dir: str, schema: T.StructType, output_dir: str,
                           seen_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Insert arriving rows only for titles never inserted before, across micro-batches and restarts.
@@ -212,7 +217,7 @@ def run_insert_new_stream(spark: SparkSession, source_dir: str, schema: T.Struct
         first = C.pick_per_key(named, ["name"], ["load_batch", "crawled_at", "item_id"])
         if _has_data(spark, seen_dir):
             seen = (spark.read.parquet(seen_dir).filter(F.col("batch_id") < batch_id).select("name"))
-            first = first.join(seen, "name", "left_anti")
+            first = not_seen(first, seen)
         inserted = first.unionByName(batch.filter(F.col("name").isNull())).withColumn("batch_id", F.lit(batch_id))
         _overwrite_partitions(inserted, output_dir, ["batch_id"])
         stored = spark.read.parquet(output_dir).filter(F.col("batch_id") == batch_id)
