@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 
-from catalog_engine.operators.close_texts import close_pairs
+from catalog_engine.operators.close_texts import close_pairs, pairs_to_compare
 from catalog_engine.plans.recommend import collapsed_catalog, suggest_catalog_titles
 from catalog_engine.sources.tables import read_table
 
@@ -41,3 +41,11 @@ def test_suggestions_equal_brute_force(spark, data_root):
         expected[title] = (item, name, distance, typed.count(title)) if distance <= 2 else (None, None, None, typed.count(title))
     found = {r.title: tuple(r)[1:] for r in suggest_catalog_titles(spark, folder).collect()}
     assert found == expected and any(row[0] for row in found.values())
+
+
+def test_a_common_word_does_not_make_texts_meet(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=8))
+    texts = spark.createDataFrame([(f"{word()} summer {word()}",) for _ in range(300)], "text string").cache()
+    compared = pairs_to_compare(texts, texts, 2).distinct().count()
+    assert 300 <= compared < 600
