@@ -190,3 +190,19 @@ def test_features_are_made_when_needed(spark, data_root):
     feats.title_index().count()
     assert latest_version(spark, f"{feats._root}/items/fp={feats._fingerprint}")
     assert not latest_version(spark, f"{feats._root}/vectors/fp={feats._fingerprint}")
+
+
+def test_sums_of_counted_terms_equal_sums_of_vectors(spark, tiny):
+    items, vectors, _ = tiny
+    idf = [r[0] for r in V.fit_vocabulary(V.tokenize(items)).orderBy("rank").select(V.inverse_frequency(F.lit(items.count()))).collect()]
+    # More users than are summed at a time; user u lists one title u % 3 + 1 times and another once.
+    listed = spark.range(700).selectExpr("id AS user", "explode(array(struct(id % 4 + 1 AS item_id, id % 3 + 1 AS times), struct(5 AS item_id, 1L AS times))) AS e").select("user", "e.*")
+    lists = (listed.join(V.count_terms(vectors, "item_id", len(idf)), "item_id").groupBy("user")
+             .agg(F.collect_list(F.struct((F.col("times") * F.col("scale")).alias("scale"), "terms")).alias("lists")))
+    found = {r.user: dict(zip(r.s.idx, r.s.val)) for r in lists.select("user", V.sum_counted("lists", idf).alias("s")).collect()}
+    of = {}
+    for r in vectors.collect():
+        of.setdefault(r.item_id, {})[r.term_index] = r.weight
+    assert len(found) == 700
+    for user, sums in found.items():
+        assert sums == pytest.approx({t: w * (user % 3 + 1) for t, w in of[user % 4 + 1].items()})
