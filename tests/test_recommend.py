@@ -206,3 +206,14 @@ def test_sums_of_counted_terms_equal_sums_of_vectors(spark, tiny):
     assert len(found) == 700
     for user, sums in found.items():
         assert sums == pytest.approx({t: w * (user % 3 + 1) for t, w in of[user % 4 + 1].items()})
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_of_vectors_are_not_sorted(tiny):
+    _, _, cands = tiny
+    plan = plan_of(top_k_cosine(cands.select(F.col("cid").alias("qid"), "idx", "val"), cands, k=2))
+    copied = plan[plan.index("MapInArrow"):]
+    assert "Sort" not in copied[:copied.index("Exchange")]
