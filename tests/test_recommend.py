@@ -217,3 +217,9 @@ def test_copies_of_vectors_are_not_sorted(tiny):
     plan = plan_of(top_k_cosine(cands.select(F.col("cid").alias("qid"), "idx", "val"), cands, k=2))
     copied = plan[plan.index("MapInArrow"):]
     assert "Sort" not in copied[:copied.index("Exchange")]
+
+
+def test_candidates_are_cut_into_two_blocks():
+    from catalog_engine.operators.similarity import block_counts
+
+    assert [block_counts(900_000, n)[1] for n in (1_000, 100_000, 1_000_000)] == [1, 2, 2]
