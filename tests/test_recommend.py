@@ -182,14 +182,21 @@ def test_approximate_watchers_are_close(spark, data_root):
     assert joined.filter((F.col("n") < 10) & (F.col("users_estimate") != F.col("n"))).count() == 0
 
 
-def test_features_are_made_when_needed(spark, data_root):
-    from catalog_engine.plans.recommend import Features
-    from catalog_engine.sources.sinks import latest_version
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
 
-    feats = Features(spark, os.path.join(data_root, "sf0.001"), max_features=77)
-    feats.title_index().count()
-    assert latest_version(spark, f"{feats._root}/items/fp={feats._fingerprint}")
-    assert not latest_version(spark, f"{feats._root}/vectors/fp={feats._fingerprint}")
+
+def test_copies_of_vectors_are_not_sorted(tiny):
+    _, _, cands = tiny
+    plan = plan_of(top_k_cosine(cands.select(F.col("cid").alias("qid"), "idx", "val"), cands, k=2))
+    copied = plan[plan.index("MapInArrow"):]
+    assert "Sort" not in copied[:copied.index("Exchange")]
+
+
+def test_candidates_are_cut_into_two_blocks():
+    from catalog_engine.operators.similarity import block_counts
+
+    assert [block_counts(900_000, n)[1] for n in (1_000, 100_000, 1_000_000)] == [1, 2, 2]
 
 
 def test_sums_of_counted_terms_equal_sums_of_vectors(spark, tiny):
@@ -208,18 +215,17 @@ def test_sums_of_counted_terms_equal_sums_of_vectors(spark, tiny):
         assert sums == pytest.approx({t: w * (user % 3 + 1) for t, w in of[user % 4 + 1].items()})
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
+def test_features_are_made_when_needed(spark, data_root):
+    from catalog_engine.plans.recommend import Features
+    from catalog_engine.sources.sinks import latest_version
 
-def test_copies_of_vectors_are_not_sorted(tiny):
-    _, _, cands = tiny
-    plan = plan_of(top_k_cosine(cands.select(F.col("cid").alias("qid"), "idx", "val"), cands, k=2))
-    copied = plan[plan.index("MapInArrow"):]
-    assert "Sort" not in copied[:copied.index("Exchange")]
+    feats = Features(spark, os.path.join(data_root, "sf0.001"), max_features=77)
+    feats.title_index().count()
+    assert latest_version(spark, f"{feats._root}/items/fp={feats._fingerprint}")
+    assert not latest_version(spark, f"{feats._root}/vectors/fp={feats._fingerprint}")
 
 
-def test_candidates_are_cut_into_two_blocks():
-    from catalog_engine.operators.similarity import block_counts
+def test_coverage_makes_recommendations_once(spark, data_root):
+    from catalog_engine.plans.recommend import recommendation_coverage
 
-    assert [block_counts(900_000, n)[1] for n in (1_000, 100_000, 1_000_000)] == [1, 2, 2]
+    assert "MapInArrow" not in plan_of(recommendation_coverage(spark, os.path.join(data_root, "sf0.001")))
