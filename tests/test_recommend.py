@@ -123,6 +123,38 @@ def test_tiles_give_the_best_of_all_pairs(monkeypatch):
             assert places[q][places[q] >= 0].tolist() == best and scores[q][:len(best)].tolist() == row[best].tolist()
 
 
+def test_large_blocks_multiply_only_pairs_that_can_be_chosen(monkeypatch):
+    import pandas as pd
+
+    from catalog_engine.operators import similarity as S
+
+    rng = np.random.default_rng(4)
+    n_q, n_c, groups = 300, 4000, 40
+    # Titles of 40 groups with a telling term each, and common terms that say little; many are equal.
+    def vectors(n):
+        dense = np.zeros((n, groups + 12))
+        dense[np.arange(n), rng.integers(0, groups, n)] = 4
+        dense[:, groups:] = rng.random((n, 12)) < 0.3
+        dense[::50] = 0
+        dense[1::50, :groups] = 0
+        return dense / np.maximum(np.sqrt((dense ** 2).sum(1)), 1)[:, None]
+
+    def sparse(dense):
+        return S.Sparse(np.concatenate([[0], np.cumsum((dense > 0).sum(1))]), np.nonzero(dense)[1], dense[dense > 0])
+
+    queries, candidates = vectors(n_q), vectors(n_c)
+    out = np.unique(np.stack([rng.integers(0, n_q, 20_000), rng.integers(0, n_c, 20_000)], 1), axis=0)
+    multiplied, all_pairs = [], S.best_of_all
+    monkeypatch.setattr(S, "GROUP_PAIRS", 0)
+    monkeypatch.setattr(S, "best_of_all", lambda q, c, *rest: multiplied.append((len(q.starts) - 1) * (len(c.starts) - 1)) or all_pairs(q, c, *rest))
+    places, scores = S.best_candidates(sparse(queries), sparse(candidates), pd.DataFrame(out, columns=["q", "c"]), 10)
+    products = np.round(queries @ candidates.T, 9)
+    products[out[:, 0], out[:, 1]] = -np.inf
+    best = np.argsort(-products, axis=1, kind="stable")[:, :10]
+    assert (places == best).all() and (scores == np.take_along_axis(products, best, 1)).all()
+    assert sum(multiplied) < 0.15 * n_q * n_c
+
+
 def test_vectors_have_unit_norm(spark, data_root):
     from catalog_engine.plans.recommend import Features
 
